@@ -3,8 +3,8 @@
 A plain ``row_number()`` or running ``last()`` over ``Window.partitionBy(key)`` sends every
 row of a key to one task. The helpers here split such work by range instead:
 
-* ``number_rows`` numbers rows per group through a range-partitioned sort and a small table
-  of per-partition offsets, so a hot group is spread over many tasks.
+* ``number_rows`` numbers rows inside each (group, bucket) and adds per-bucket offsets from
+  a small table, so a hot group is spread over many tasks.
 * ``fill_forward`` and ``running_max`` cut each group's order axis into buckets, work inside
   each (group, bucket), then carry each bucket's result forward through a small per-bucket
   table. Only that table is ordered per group.
@@ -17,9 +17,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_ID_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
-
-
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     if not keys:
         raise ValueError("join keys required")
@@ -30,30 +27,27 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     return out
 
 
-def number_rows(df: DataFrame, order: list[str], group: list[str] | tuple = (), name: str = "idx",
-                num_partitions: int | None = None) -> DataFrame:
+def number_rows(df: DataFrame, order: list[str], bucket: Column, group: list[str] | tuple = (),
+                name: str = "idx") -> DataFrame:
     """Add ``name``: 1, 2, ... per ``group`` in ``order``.
 
-    ``group + order`` must identify each row (a total order), so the numbering is the same
-    whenever a task is re-run. The rows are range-partitioned and sorted on ``group + order``;
-    inside a partition the rows of one group are contiguous, so their position is the row id
-    minus the group's first id there, plus the rows of that group in earlier partitions.
+    ``bucket`` cuts each group's order axis into ranges (it must not decrease along
+    ``order``, e.g. the day of a timestamp). Rows are numbered inside each (group, bucket),
+    which a task holds at once; each bucket then adds the sizes of the group's earlier
+    buckets, read from a small per-bucket table. ``group + order`` must identify each row so
+    that the numbering is the same whenever a task is re-run.
     """
     group = list(group)
-    keys = group + list(order)
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (df.repartitionByRange(n, *keys)
-              .sortWithinPartitions(*keys)
-              .withColumn("_rid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright(F.col("_rid"), _ID_BITS)))
-    stats = tagged.groupBy("_part", *group).agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = stats.select("_part", *group, "_first",
-                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    out = _null_safe_join(tagged, offsets, ["_part", *group])
-    return (out.withColumn(name, F.col("_rid") - F.col("_first") + F.col("_before") + F.lit(1))
-            .drop("_rid", "_part", "_first", "_before"))
+    df = df.withColumn("_bkt", bucket)
+    inside = Window.partitionBy(*group, "_bkt")
+    df = (df.withColumn("_local", F.row_number().over(inside.orderBy(*order)))
+          .withColumn("_n", F.count(F.lit(1)).over(inside)))
+    sizes = df.groupBy(*group, "_bkt").agg(F.max("_n").alias("_size"))
+    earlier = Window.partitionBy(*group).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*group, "_bkt", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    out = _null_safe_join(df, offsets, [*group, "_bkt"])
+    return out.withColumn(name, (F.col("_local") + F.col("_before")).cast("bigint")).drop(
+        "_bkt", "_local", "_n", "_before")
 
 
 def fill_forward(df: DataFrame, group: list[str] | tuple, order: Column, bucket: Column,

@@ -57,7 +57,8 @@ def verdicts(lines: DataFrame, peers: DataFrame, keep_value: bool = True) -> Dat
         F.when(kept, F.col("_peer")).alias("peer"),
         F.when(kept, F.col("tone")).alias("tone"),
     )
-    return out.dropDuplicates(["file", "line_no"]).withColumn("status", L.status_of(F.col("reason")))
+    # Copies of a line within one landing are identical rows, so a hash distinct removes them.
+    return out.distinct().withColumn("status", L.status_of(F.col("reason")))
 
 
 def classify_lines(lines: DataFrame, peers: DataFrame, strict: bool = False) -> DataFrame:
@@ -107,7 +108,7 @@ def cap_lines(lines: DataFrame, n: int = 1_000_000) -> DataFrame:
     if n < 1:
         raise ValueError("n must be at least 1")
     capped = lines.where(F.col("line_no") <= F.lit(n))
-    return first_landing(capped).select("file", "line_no", "value").dropDuplicates(["file", "line_no"])
+    return first_landing(capped).select("file", "line_no", "value").distinct()
 
 
 def news_items(lines: DataFrame) -> DataFrame:
@@ -128,7 +129,7 @@ def news_items(lines: DataFrame) -> DataFrame:
         F.when(has_loc, F.col("loc_country")).alias("country"),
         F.col("source").alias("src"),
         F.col("url"),
-    ).dropDuplicates(["file", "line_no"]))
+    ).distinct())
 
 
 def file_landings(lines: DataFrame, max_delay: int = 240) -> DataFrame:
