@@ -59,6 +59,26 @@ def _rows_duck(con, sql):
     return cols, [tuple(_norm(x) for x in r) for r in cur.fetchall()]
 
 
+def _coarse(row):
+    return tuple(float(f"{v:.4g}") if isinstance(v, float) else (v is None, str(v)) for v in row)
+
+
+def _close_value(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close_value(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _close(got, expected, ordered: bool) -> bool:
+    """Rows equal up to a relative 1e-6 on floats (sums of doubles depend on their order)."""
+    if not ordered:
+        got = sorted(got, key=lambda r: tuple(map(str, _coarse(r))))
+        expected = sorted(expected, key=lambda r: tuple(map(str, _coarse(r))))
+    return all(_close_value(a, b) for a, b in zip(got, expected))
+
+
 def compare(df, sql: str, tables_dir: str, ordered: bool = False) -> tuple[bool, str]:
     """True when the Spark rows equal the DuckDB rows as a multiset (or list when ordered)."""
     con = duck(tables_dir)
@@ -70,6 +90,8 @@ def compare(df, sql: str, tables_dir: str, ordered: bool = False) -> tuple[bool,
         same = got == expected
     else:
         same = Counter(got) == Counter(expected)
+    if not same and len(got) == len(expected):
+        same = _close(got, expected, ordered)
     if same:
         return True, f"{len(got)} rows"
     g, e = Counter(got), Counter(expected)
