@@ -205,25 +205,38 @@ def recent_grids(tones: DataFrame, limit: int = 5000, n: int = 1000, k: int = LE
             .select("peer", "block", "min", "max", level_grid(F.col("min"), F.col("max"), k).alias("grid")))
 
 
-def network_aggregates(quantized: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
+def network_aggregates(quantized: DataFrame, bucket_seconds: int = 86400, since_epoch: int | None = None) -> DataFrame:
     """Exact network-wide ``sum, avg, min, max, count`` of the peers' current states.
 
     An observation's epoch is the slot of its record id. At each epoch e where some
     observation was emitted, a peer's current state is that of its highest-numbered
     observation with epoch <= e; peers with none are left out. Each peer's best observation
     is carried forward along the epoch axis with bucketed running maxima.
+
+    With ``since_epoch`` only epochs from there on are produced; observations before it
+    enter as one seed row per peer, so a refresh reads all observations once but builds
+    the epoch-by-peer table only for the new epochs.
     """
     em = (quantized.withColumn("epoch", epoch_seconds(slot_ts(F.col("gkgrecordid"))))
           .where(F.col("epoch").isNotNull()))
-    per_epoch = em.groupBy("peer", "epoch").agg(F.max("obs").alias("_obs"),
-                                                F.max_by("state", "obs").alias("_state"))
     # The distinct peers (one per country) as a scalar subquery; each epoch gets a row per peer.
     peers = em.select(F.collect_set("peer")).scalar()
-    grid = em.select("epoch").distinct().select("epoch", F.explode(peers).alias("peer"))
-    filled = grid.join(per_epoch, ["peer", "epoch"], "left").withColumn(
+    recent = em if since_epoch is None else em.where(F.col("epoch") >= F.lit(since_epoch))
+    per_epoch = recent.groupBy("peer", "epoch").agg(F.max("obs").alias("_obs"),
+                                                    F.max_by("state", "obs").alias("_state"))
+    grid = recent.select("epoch").distinct().select("epoch", F.explode(peers).alias("peer"))
+    filled = grid.join(per_epoch, ["peer", "epoch"], "left")
+    if since_epoch is not None:
+        seed = (em.where(F.col("epoch") < F.lit(since_epoch)).groupBy("peer")
+                .agg(F.max("obs").alias("_obs"), F.max_by("state", "obs").alias("_state"))
+                .select("peer", F.lit(since_epoch - 1).cast("bigint").alias("epoch"), "_obs", "_state"))
+        filled = filled.unionByName(seed)
+    filled = filled.withColumn(
         "_best", F.when(F.col("_obs").isNotNull(), F.struct(F.col("_obs").alias("obs"), F.col("_state").alias("state"))))
     current = running_max(filled, ["peer"], F.col("epoch"), F.floor(F.col("epoch") / F.lit(bucket_seconds)),
                           "_best", "_current")
+    if since_epoch is not None:
+        current = current.where(F.col("epoch") >= F.lit(since_epoch))
     s = F.col("_current.state")
     return (current.where(F.col("_current").isNotNull()).groupBy("epoch")
             .agg(F.sum(s).alias("sum"), F.avg(s).alias("avg"), F.min(s).alias("min"), F.max(s).alias("max"),

@@ -14,6 +14,18 @@ def parse_update_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _parse(read_table(spark, tables_dir, "update_messages"))
 
 
+def drop_replays(spark: SparkSession, tables_dir: str, delay: int = 240) -> DataFrame:
+    """Each update once, first received, dropping those received after their slot end plus ``delay``."""
+    from newsflow.operators.feed import drop_replays as _drop
+    return _drop(_parse(read_table(spark, tables_dir, "update_messages"), keep_text=True), delay)
+
+
+def dropped_replays(spark: SparkSession, tables_dir: str, delay: int = 240) -> DataFrame:
+    """How many messages the replay policy drops, per reason (late, duplicate)."""
+    from newsflow.operators.feed import dropped_by_reason
+    return dropped_by_reason(_parse(read_table(spark, tables_dir, "update_messages"), keep_text=True), delay)
+
+
 def quantize_count_updates(spark: SparkSession, tables_dir: str, n: int = Q.COUNT_BLOCK, k: int = Q.LEVELS) -> DataFrame:
     """Nine-level quantizer over each country's article-count messages, relearned every 96."""
     return Q.quantize_feed(read_table(spark, tables_dir, "update_messages"), "count", n, k)
@@ -96,6 +108,17 @@ SELECT received_ts, dt, peer, gkgrecordid, globaleventid, sqldate, country, tone
 """
 
 
+DROP_REPLAYS_SQL = PARSED_MESSAGES_SQL + """
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY peer, gkgrecordid, kind ORDER BY received_ts, message) AS r,
+         try_strptime(substr(gkgrecordid, 1, 14), '%Y%m%d%H%M%S') + INTERVAL 1140 SECOND AS deadline
+  FROM parsed
+)
+SELECT received_ts, dt, peer, gkgrecordid, sqldate, country, tone, event_count, kind
+FROM ranked WHERE r = 1 AND received_ts <= deadline AND regexp_full_match(substr(gkgrecordid, 1, 14), '[0-9]{14}')
+"""
+
+
 def _quantize_sql(obs_cte: str, n: int, k: int) -> str:
     return f"""
 , obs AS ({obs_cte})
