@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsflow.functions.text import float_text
 from newsflow.functions.timecols import SLOT_SECONDS, slot_ts
 
 _COUNT_TEMPLATE = ("{'dt': '%s', 'peer': %d, 'gkgrecordid': '%s', 'sqldate': %d, "
@@ -25,15 +26,16 @@ def count_messages(counts: DataFrame) -> DataFrame:
 def tone_messages(tones: DataFrame) -> DataFrame:
     """``file, peer, country, message``: the last-tone message of each file and country."""
     msg = F.format_string(_TONE_TEMPLATE, F.date_format("dt", "yyyy-MM-dd HH:mm:ss"), F.col("peer"),
-                          F.col("gkgrecordid"), F.col("sqldate"), F.col("country"), F.col("tone").cast("string"))
+                          F.col("gkgrecordid"), F.col("sqldate"), F.col("country"), float_text(F.col("tone")))
     return tones.select("file", "peer", "country", msg.alias("message"))
 
 
-def event_messages(events: DataFrame, dt) -> DataFrame:
-    """``globaleventid, peer, country, message`` for events published by the incremental job."""
-    msg = F.format_string(_EVENT_TEMPLATE, F.date_format(dt, "yyyy-MM-dd HH:mm:ss"), F.col("peer"),
-                          F.col("globaleventid"), F.col("sqldate"), F.col("country"), F.col("tone").cast("string"))
-    return events.select("globaleventid", "peer", "country", msg.alias("message"))
+def event_messages(events: DataFrame, run_ts) -> DataFrame:
+    """``country, peer, globaleventid, message`` for events published by the incremental job
+    at ``run_ts`` (a timestamp column)."""
+    msg = F.format_string(_EVENT_TEMPLATE, F.date_format(run_ts, "yyyy-MM-dd HH:mm:ss"), F.col("peer"),
+                          F.col("globaleventid"), F.col("sqldate"), F.col("country"), float_text(F.col("tone")))
+    return events.select("country", "peer", "globaleventid", msg.alias("message"))
 
 
 def replay_verdicts(parsed: DataFrame, delay: int = 240) -> DataFrame:

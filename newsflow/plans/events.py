@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow.operators import events as V
+from newsflow.functions.timecols import slot_ts
 from newsflow.operators.feed import event_messages
 from newsflow.sources.tables import read_table
 
@@ -35,12 +36,16 @@ def latest_event_per_country(spark: SparkSession, tables_dir: str, lb: int | Non
 
 
 def publish_event_updates(spark: SparkSession, tables_dir: str, lb: int | None = None,
-                          stored_max: int | None = None) -> DataFrame:
-    """One update message per listed country with its newest fetched event."""
+                          stored_max: int | None = None, run_ts=None) -> DataFrame:
+    """One update message per listed country with its newest fetched event, stamped with
+    ``run_ts`` (by default the time the newest event was added)."""
     latest = latest_event_per_country(spark, tables_dir, lb, stored_max)
-    added = read_table(spark, tables_dir, "event_records").select(
-        "globaleventid", F.to_timestamp_ntz(F.col("dateadded").cast("string"), F.lit("yyyyMMddHHmmss")).alias("_dt"))
-    return event_messages(latest.join(added, "globaleventid", "left"), F.col("_dt"))
+    if run_ts is None:
+        newest_added = read_table(spark, tables_dir, "event_records").select(F.max("dateadded")).scalar()
+        stamp = slot_ts(newest_added.cast("string"))
+    else:
+        stamp = F.lit(run_ts).cast("timestamp_ntz")
+    return event_messages(latest, stamp)
 
 
 def country_event_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,3 +85,16 @@ SELECT actiongeo_countrycode AS country, min(avgtone) AS min_tone, max(avgtone)
 FROM event_records WHERE actiongeo_countrycode IS NOT NULL GROUP BY actiongeo_countrycode
 """
 PURGE_EVENTS_SQL = "SELECT * FROM event_records WHERE actiongeo_countrycode IS NOT NULL"
+
+PUBLISH_EVENT_UPDATES_SQL = _V1 + """
+, latest AS (
+  SELECT * FROM ranked r WHERE globaleventid = (SELECT max(globaleventid) FROM ranked x WHERE x.country = r.country)
+), run AS (
+  SELECT strptime(CAST(max(dateadded) AS VARCHAR), '%Y%m%d%H%M%S') AS t FROM event_records
+)
+SELECT country, peer, globaleventid,
+       '{''dt'': ''' || strftime(run.t, '%Y-%m-%d %H:%M:%S') || ''', ''peer'': ' || peer ||
+       ', ''globaleventid'': ' || globaleventid || ', ''sqldate'': ' || sqldate ||
+       ', ''ActionGeo_CountryCode'': ''' || country || ''', ''AvgTone'': ' || CAST(tone AS VARCHAR) || '}' AS message
+FROM latest, run
+"""
