@@ -50,33 +50,35 @@ def read_landed_lines(spark: SparkSession, landing_dir: str, files_per_trigger:
 
 def process_batch(spark: SparkSession, batch: DataFrame, peers: DataFrame, targets: IngestTargets) -> None:
     """Run one micro-batch of landed lines through validation, counting and both sinks."""
-    landings = batch.groupBy("file").agg(F.min("landed_ts").alias("landed_ts"))
-    fresh_files = new_rows(spark, landings, targets.ledger, ["file"]).persist()
+    batch = batch.persist()
     try:
-        if fresh_files.isEmpty():
-            return
+        landings = batch.groupBy("file").agg(F.min("landed_ts").alias("landed_ts"))
+        fresh_files = new_rows(spark, landings, targets.ledger, ["file"])
         lines = batch.join(fresh_files, ["file", "landed_ts"], "left_semi")
         verdicts = I.verdicts(lines, peers).persist()
-        try:
-            kept = verdicts.where(F.col("reason").isNull())
-            if targets.kind == "count":
-                rows = C.batch_counts(kept)
-                messages = count_messages(rows)
-            else:
-                rows = C.batch_last_tone(kept)
-                messages = tone_messages(rows)
-            if targets.table:
-                append_with_seq_id(spark, rows, targets.table, ["file", "country"], ["dt", "file", "country"],
-                                   F.col("dt"))
-            if targets.feed:
-                append_once(spark, messages, targets.feed, ["file", "country"])
-            if targets.quarantine:
-                append_once(spark, I.quarantine(verdicts), targets.quarantine, ["file", "line_no"])
-        finally:
-            verdicts.unpersist()
+        kept = verdicts.where(F.col("reason").isNull())
+        if targets.kind == "count":
+            rows = C.batch_counts(kept)
+            messages = count_messages(rows)
+        else:
+            rows = C.batch_last_tone(kept)
+            messages = tone_messages(rows)
+        if targets.table or targets.feed:
+            rows = rows.persist()
+        if targets.table:
+            append_with_seq_id(spark, rows, targets.table, ["file", "country"], ["dt", "file", "country"],
+                               F.col("dt"))
+        if targets.feed:
+            append_once(spark, messages, targets.feed, ["file", "country"])
+        if targets.quarantine:
+            append_once(spark, I.quarantine(verdicts), targets.quarantine, ["file", "line_no"])
+        # The ledger is written last: a batch that fails before this point is redone in full,
+        # and the keyed appends above skip what it had already stored.
         append_once(spark, fresh_files, targets.ledger, ["file"])
+        rows.unpersist()
+        verdicts.unpersist()
     finally:
-        fresh_files.unpersist()
+        batch.unpersist()
 
 
 def start_ingest(spark: SparkSession, lines: DataFrame, peers: DataFrame, targets: IngestTargets,
