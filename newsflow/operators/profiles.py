@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.sources.tables import MEASURES
@@ -38,10 +38,12 @@ def peer_country_map(counts: DataFrame, n: int = 1000) -> DataFrame:
 
 
 def history_window(estimates: DataFrame, start, end) -> DataFrame:
-    """Rows whose date of ``dt`` lies in ``[start, end]`` (times in the bounds are ignored),
-    ascending by epoch with NULL epochs last."""
+    """Rows whose date of ``dt`` lies in ``[start, end]`` (dates, times or columns; times in
+    the bounds are ignored), ascending by epoch with NULL epochs last."""
     day = F.to_date("dt")
-    return (estimates.where((day >= F.to_date(F.lit(start))) & (day <= F.to_date(F.lit(end))))
+    lo = F.to_date(start if isinstance(start, Column) else F.lit(start))
+    hi = F.to_date(end if isinstance(end, Column) else F.lit(end))
+    return (estimates.where((day >= lo) & (day <= hi))
             .orderBy(F.col("epoch").asc_nulls_last(), "seq_id"))
 
 

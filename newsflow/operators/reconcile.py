@@ -35,10 +35,12 @@ def estimate_tail(estimates: DataFrame, network: int = 0, rows: int = 50000) ->
     return mine.where(F.col("seq_id") >= top - F.lit(rows - 1))
 
 
-def estimate_tail_as_of(estimates: DataFrame, network: int, rows: int, last_epoch: int) -> DataFrame:
+def estimate_tail_as_of(estimates: DataFrame, network: int, rows: int, last_epoch) -> DataFrame:
     """As ``estimate_tail``, anchored at the highest ``seq_id`` among rows with epoch <=
-    ``last_epoch`` (over the whole table), with no upper bound. No anchor, no rows."""
-    anchor = estimates.where(F.col("epoch") <= F.lit(last_epoch)).select(F.max("seq_id")).scalar()
+    ``last_epoch`` (a number or a column; over the whole table), with no upper bound.
+    No anchor, no rows."""
+    bound = last_epoch if isinstance(last_epoch, Column) else F.lit(last_epoch)
+    anchor = estimates.where(F.col("epoch") <= bound).select(F.max("seq_id")).scalar()
     mine = estimates.where((F.col("network") == F.lit(network)) & anchor.isNotNull())
     if rows == -1:
         return mine

@@ -38,12 +38,9 @@ def newest_estimates(spark: SparkSession, tables_dir: str, n: int = 1000) -> Dat
 def history_window(spark: SparkSession, tables_dir: str, start=None, end=None, days: int = 7) -> DataFrame:
     """Estimate rows dated between two dates (default: the last ``days`` dates up to the newest row)."""
     est = read_table(spark, tables_dir, "peer_estimates")
-    if start is None or end is None:
-        newest_day = est.agg(F.to_date(F.max("dt"))).first()[0]
-        if newest_day is None:
-            return est.limit(0)
-        end = end or newest_day
-        start = start or (newest_day - __import__("datetime").timedelta(days=days - 1))
+    newest_day = est.select(F.to_date(F.max("dt"))).scalar()
+    end = newest_day if end is None else end
+    start = F.date_sub(newest_day, days - 1) if start is None else start
     return P.history_window(est, start, end)
 
 

@@ -227,3 +227,16 @@ NETWORK_AGGREGATES_SQL = QUANTIZE_COUNT_UPDATES_SQL.replace(_QUANTIZED_COLUMNS,
 SELECT epoch, sum(state) AS sum, avg(state) AS avg, min(state) AS min, max(state) AS max, count(*) AS count
 FROM current GROUP BY epoch
 """
+
+DROPPED_REPLAYS_SQL = PARSED_MESSAGES_SQL + """
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY peer, gkgrecordid, kind ORDER BY received_ts, message) AS r,
+         CASE WHEN regexp_full_match(substr(gkgrecordid, 1, 14), '[0-9]{14}')
+              THEN try_strptime(substr(gkgrecordid, 1, 14), '%Y%m%d%H%M%S') + INTERVAL 1140 SECOND END AS deadline
+  FROM parsed
+), verdicts AS (
+  SELECT CASE WHEN deadline IS NULL OR received_ts > deadline THEN 'late' WHEN r > 1 THEN 'duplicate' END AS drop_reason
+  FROM ranked
+)
+SELECT drop_reason, count(*) AS messages FROM verdicts WHERE drop_reason IS NOT NULL GROUP BY drop_reason
+"""

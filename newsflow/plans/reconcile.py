@@ -29,10 +29,7 @@ def estimate_tail_as_of(spark: SparkSession, tables_dir: str, network: int = NET
     before the newest epoch), with no upper bound."""
     est = read_table(spark, tables_dir, "peer_estimates")
     if last_epoch is None:
-        last_epoch = est.agg(F.max("epoch")).first()[0]
-        last_epoch = None if last_epoch is None else last_epoch - 86400
-    if last_epoch is None:
-        return est.limit(0)
+        last_epoch = est.select(F.max("epoch") - F.lit(86400)).scalar()
     return R.estimate_tail_as_of(est, network, rows, last_epoch)
 
 
