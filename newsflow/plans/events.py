@@ -98,3 +98,31 @@ SELECT country, peer, globaleventid,
        ', ''ActionGeo_CountryCode'': ''' || country || ''', ''AvgTone'': ' || CAST(tone AS VARCHAR) || '}' AS message
 FROM latest, run
 """
+
+
+def store_incremental_events(spark: SparkSession, tables_dir: str, events_root: str, lb: int | None = None) -> DataFrame:
+    """Fetch events newer than those stored at ``events_root`` and append them with a rising
+    ``seq_id``. A rerun after a stop resumes from the stored maximum id. Returns the rows fetched."""
+    from newsflow.sinks.facts import append_with_seq_id, stored_max
+    fetched = event_incremental(spark, tables_dir, lb, stored_max(spark, events_root, "globaleventid"))
+    append_with_seq_id(spark, fetched, events_root, ["globaleventid"], ["globaleventid"],
+                       F.floor(F.col("globaleventid") / F.lit(1_000_000)))
+    return fetched
+
+
+def store_backfill_events(spark: SparkSession, tables_dir: str, events_root: str, date_lb: int, date_ub: int,
+                          dates_per_commit: int = 7) -> None:
+    """Backfill listed-country events dated ``date_lb..date_ub`` into ``events_root``, one
+    commit per ``dates_per_commit`` dates, so a stop keeps every committed range and a
+    rerun skips stored ids. Peers are ranked over the whole range."""
+    import datetime as _dt
+    from newsflow.sinks.facts import append_with_seq_id
+    ranked = event_backfill(spark, tables_dir, date_lb, date_ub)
+    day = _dt.datetime.strptime(str(date_lb), "%Y%m%d").date()
+    last = _dt.datetime.strptime(str(date_ub), "%Y%m%d").date()
+    while day <= last:
+        end = min(last, day + _dt.timedelta(days=dates_per_commit - 1))
+        chunk = ranked.where(F.col("sqldate").between(int(day.strftime("%Y%m%d")), int(end.strftime("%Y%m%d"))))
+        append_with_seq_id(spark, chunk, events_root, ["globaleventid"], ["globaleventid"],
+                           F.floor(F.col("globaleventid") / F.lit(1_000_000)))
+        day = end + _dt.timedelta(days=1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsflow.operators import quantize as Q
+from newsflow.session import checkpoint_root
 from newsflow.sources.messages import parse_update_messages as _parse
 from newsflow.sources.tables import read_table
 
@@ -72,8 +73,13 @@ def recent_grids(spark: SparkSession, tables_dir: str, limit: int = 5000, n: int
 
 
 def network_aggregates(spark: SparkSession, tables_dir: str, n: int = Q.COUNT_BLOCK, k: int = Q.LEVELS) -> DataFrame:
-    """Exact sum, mean, minimum, maximum and count of the peers' current states per epoch."""
-    return Q.network_aggregates(quantize_count_updates(spark, tables_dir, n, k))
+    """Exact sum, mean, minimum, maximum and count of the peers' current states per epoch.
+
+    The quantized states feed several branches of the aggregate plan, so they are written
+    once to the shared checkpoint folder and read from there."""
+    checkpoint_root(spark)
+    states = quantize_count_updates(spark, tables_dir, n, k).checkpoint(eager=True)
+    return Q.network_aggregates(states)
 
 
 # Reference statements (DuckDB dialect). The grid is written lo, lo+s, lo+s+s, ... so that
