@@ -37,3 +37,22 @@ def pending_batches(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     landed = lines.select("file").distinct()
     missing = listed.join(landed, "file", "left_anti")
     return missing.select("file", slot_ts(F.col("file")).alias("slot_ts"), "first_listed_ts", "listings")
+
+
+def missing_slots(lines: DataFrame, step: int = 900, chunk: int = 4096) -> DataFrame:
+    """Quarter-hour slots between the first and the last landed slot with no landed file.
+
+    The expected slots are generated in chunks spread over tasks (a year is 35,040 slots),
+    then anti-joined with the slots that landed."""
+    from newsflow.functions.timecols import epoch_seconds, from_epoch
+
+    landed = lines.select(epoch_seconds(slot_ts(F.col("file"))).alias("epoch")).where(F.col("epoch").isNotNull()) \
+        .distinct()
+    bounds = landed.agg(F.min("epoch").alias("lo"), F.max("epoch").alias("hi"))
+    starts = bounds.select("hi", F.explode(F.when(F.col("lo") <= F.col("hi"), F.sequence(
+        F.col("lo"), F.col("hi"), F.lit(step * chunk).cast("bigint")))).alias("start"))
+    expected = starts.repartition("start").select(F.explode(F.sequence(
+        F.col("start"), F.least(F.col("hi"), F.col("start") + F.lit(step * (chunk - 1))),
+        F.lit(step).cast("bigint"))).alias("epoch"))
+    gaps = expected.join(landed, "epoch", "left_anti")
+    return gaps.select(from_epoch(F.col("epoch")).alias("slot_ts"), "epoch")

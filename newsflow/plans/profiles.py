@@ -60,6 +60,20 @@ def pending_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
                              read_table(spark, tables_dir, "news_lines"))
 
 
+def missing_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarter-hour slots inside the landed range for which no article file landed."""
+    return M.missing_slots(read_table(spark, tables_dir, "news_lines"))
+
+
+MISSING_SLOTS_SQL = """
+WITH landed AS (
+  SELECT DISTINCT CAST(epoch(strptime(substr(file, 1, 14), '%Y%m%d%H%M%S')) AS BIGINT) AS epoch FROM news_lines
+  WHERE regexp_full_match(substr(file, 1, 14), '[0-9]{14}')
+), expected AS (
+  SELECT unnest(range(min(epoch), max(epoch) + 1, 900)) AS epoch FROM landed
+)
+SELECT make_timestamp(epoch * 1000000) AS slot_ts, epoch FROM expected WHERE epoch NOT IN (SELECT epoch FROM landed)
+"""
 HOURLY_PROFILE_SQL = """
 SELECT CAST(hour(dt) AS INTEGER) AS hour, count(*) AS articles, avg(tone) AS mean_tone FROM article_tones GROUP BY 1
 """

@@ -55,6 +55,24 @@ def scan_archives(spark: SparkSession, folder: str, listed_files: DataFrame | No
     return archives.select("content").mapInPandas(unzip_lines, LINES_SCHEMA)
 
 
+def _unzip_landed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for content, landed in zip(batch["content"], batch["landed_ts"]):
+            for part in unzip_lines(iter([pd.DataFrame({"content": [content]})])):
+                yield part.assign(landed_ts=landed)[["file", "line_no", "landed_ts", "value"]]
+
+
+def read_landed_archives(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of landed lines from zip archives dropped into ``folder``: each archive is
+    one landing, stamped with its modification time (``file, line_no, landed_ts, value``)."""
+    binary = "path string, modificationTime timestamp, length long, content binary"
+    reader = spark.readStream.format("binaryFile").schema(binary).option("pathGlobFilter", "*.zip")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
+    raw = reader.load(folder).select("content", F.col("modificationTime").cast("timestamp_ntz").alias("landed_ts"))
+    return raw.mapInPandas(_unzip_landed, "file string, line_no long, landed_ts timestamp_ntz, value string")
+
+
 def scan_text(spark: SparkSession, folder: str) -> DataFrame:
     """Numbered raw lines of plain text files: ``file`` (base name), ``line_no``, ``value``.
 

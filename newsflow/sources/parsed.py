@@ -25,7 +25,8 @@ NEWS_FILE = T.StructType([
     T.StructField("url", T.StringType()),
 ])
 _TS_FORMAT = "yyyy-MM-dd HH:mm:ss"
-_CSV = {"sep": "\t", "header": "true", "quote": "", "escape": "", "timestampNTZFormat": _TS_FORMAT}
+_CSV = {"sep": "\t", "header": "true", "quote": "", "escape": "", "timestampNTZFormat": _TS_FORMAT,
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_parsed(kept: DataFrame, path: str) -> None:

@@ -24,7 +24,7 @@ JOBS = [
     (events, ["event_backfill", "event_incremental", "latest_event_per_country", "publish_event_updates",
               "country_event_profile", "purge_events"]),
     (profiles, ["hourly_profile", "country_volume", "ingest_progress", "peer_country_map", "newest_estimates",
-                "history_window", "refresh_plot_cache", "manifest_batches", "pending_batches"]),
+                "history_window", "refresh_plot_cache", "manifest_batches", "pending_batches", "missing_slots"]),
 ]
 CASES = [(m, n) for m, names in JOBS for n in names]
 
