@@ -140,6 +140,14 @@ def warm_start_sample(counts: DataFrame, n: int = COUNT_BLOCK) -> DataFrame:
     return _warm_tail(counts, n).drop("dt")
 
 
+def warm_start_observations(counts: DataFrame, n: int = COUNT_BLOCK) -> DataFrame:
+    """The warm-start sample as observations that precede the feed: ``peer, src = 0, pos,
+    received_ts`` (the row's ``dt``), ``message = ''``, ``gkgrecordid, value``."""
+    return _warm_tail(counts, n).select(
+        "peer", F.lit(0).alias("src"), F.col("pos").cast("bigint").alias("pos"), F.col("dt").alias("received_ts"),
+        F.lit("").alias("message"), "gkgrecordid", F.col("event_count").cast("double").alias("value"))
+
+
 def warm_start_quantize(counts: DataFrame, messages: DataFrame, n: int = COUNT_BLOCK, k: int = LEVELS) -> DataFrame:
     """Quantize the count feed after seeding each peer with its warm-start sample.
 
@@ -147,15 +155,13 @@ def warm_start_quantize(counts: DataFrame, messages: DataFrame, n: int = COUNT_B
     ``dt``); the peer's count messages follow. A full sample (m = n) emits its grid and
     state at once, on observation n; a short one pre-fills the first block.
     """
-    seeded = _warm_tail(counts, n).select(
-        "peer", F.lit(0).alias("_src"), F.col("pos").cast("bigint").alias("_pos"), F.col("dt").alias("received_ts"),
-        F.lit("").alias("message"), "gkgrecordid", F.col("event_count").cast("double").alias("value"))
+    seeded = warm_start_observations(counts, n)
     feed = feed_observations(messages, "count").select(
-        "peer", F.lit(1).alias("_src"), F.lit(0).cast("bigint").alias("_pos"), "received_ts", "message",
+        "peer", F.lit(1).alias("src"), F.lit(0).cast("bigint").alias("pos"), "received_ts", "message",
         "gkgrecordid", "value")
     numbered = number_observations(
-        seeded.unionByName(feed), ["_src", "_pos", "received_ts", "message"],
-        bucket=F.when(F.col("_src") == 0, F.lit(None).cast("timestamp_ntz"))
+        seeded.unionByName(feed), ["src", "pos", "received_ts", "message"],
+        bucket=F.when(F.col("src") == 0, F.lit(None).cast("timestamp_ntz"))
         .otherwise(F.date_trunc("day", F.col("received_ts"))))
     return quantize(numbered, n, k).select(*OUTPUT)
 

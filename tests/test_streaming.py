@@ -77,3 +77,50 @@ def test_quantizer_stream_equals_batch_across_restart(spark, scratch):
     got = sorted(map(tuple, spark.read.schema(SQ.OUTPUT_SCHEMA).parquet(out).collect()))
     want = sorted(map(tuple, Q.quantize_feed(spark.createDataFrame(msgs, schema), "count", 7, 5).collect()))
     assert got == want and len(got) == 2 * (40 - 6)
+
+
+COUNTS = ("seq_id long, dt timestamp_ntz, epoch long, peer int, gkgrecordid string, sqldate int, "
+          "country string, event_count long")
+
+
+def _count_message(ts, peer, rid, country, count):
+    # Made-up wire message in the peers' dict format.
+    return (ts, "{'dt': '%s', 'peer': %d, 'gkgrecordid': '%s', 'globaleventid': 0, 'sqldate': %s, "
+                "'ActionGeo_CountryCode': '%s', 'AvgTone': 0.0, 'EventCount': %d}"
+            % (ts.strftime("%Y-%m-%d %H:%M:%S"), peer, rid, rid[:8], country, count))
+
+
+def test_warm_started_stream_equals_batch_warm_start(spark, scratch):
+    n, k = 5, 4
+    t0 = dt.datetime(2024, 3, 1)
+    history = []
+    # Peer 3 has a full sample (more than n stored rows, only the newest n by record id are
+    # taken) and sends no message; peer 9 has a short sample; peer 28 has no history.
+    for j, (peer, country) in enumerate([(3, "DE")] * 8 + [(9, "FR")] * 2):
+        ts = t0 + dt.timedelta(minutes=15 * j)
+        rid = ts.strftime("%Y%m%d%H%M%S") + f"-{j}"
+        history.append((j + 1, ts, int(ts.timestamp()), peer, rid, int(rid[:8]), country, (7 * j) % 11))
+    history.append((11, t0, int(t0.timestamp()), 9, "20240301000000-9", 20240301, "FR", 4))   # repeated record id
+    msgs = []
+    for j in range(12):
+        ts = dt.datetime(2024, 3, 4) + dt.timedelta(minutes=15 * j)
+        rid = ts.strftime("%Y%m%d%H%M%S") + f"-{j}"
+        msgs.append(_count_message(ts, 9, rid, "FR", j % 6))
+        msgs.append(_count_message(ts + dt.timedelta(seconds=3), 28, rid, "UK", (j * j) % 9))
+    msgs.append(msgs[4])            # received twice
+    schema = "received_ts timestamp_ntz, message string"
+    stored = spark.createDataFrame(history, COUNTS)
+    landing = os.path.join(scratch, "messages")
+    out, ckpt, seeds = (os.path.join(scratch, d) for d in ("states", "ckpt", "seeds"))
+    cut = [0, 9, 17, len(msgs)]
+    for i in range(3):
+        _landing_file(spark, sorted(msgs[cut[i]:cut[i + 1]]), schema, landing, f"m{i}", 1_700_000_000 + i)
+        SQ.start_quantizer(spark, SQ.read_messages(spark, landing, 1), out, ckpt, n=n, k=k,
+                           history=stored, seed_dir=seeds).awaitTermination()
+    got = sorted(map(tuple, spark.read.schema(SQ.OUTPUT_SCHEMA).parquet(out).collect()))
+    want = sorted(map(tuple, Q.warm_start_quantize(stored, spark.createDataFrame(msgs, schema), n, k).collect()))
+    assert got == want
+    per_peer = {p: sum(1 for r in got if r[0] == p) for p in (3, 9, 28)}
+    # Peer 3 emits once, on its n-th (seeded) observation. Peer 9 has 3 seeds (two record ids
+    # and a repeated one) and 10 count messages; peer 28 has 8. A zero count is a tone message.
+    assert per_peer == {3: 1, 9: 3 + 10 - n + 1, 28: 8 - n + 1}
