@@ -53,11 +53,12 @@ def feed_observations(messages: DataFrame, kind: str = "count") -> DataFrame:
     return obs.select("peer", "received_ts", "message", "gkgrecordid", "value")
 
 
-def stored_observations(counts: DataFrame) -> DataFrame:
-    """Observations from stored counts, in ``seq_id`` order: ``peer, seq_id, received_ts, gkgrecordid, value``."""
-    return counts.where(F.col("peer").isNotNull() & F.col("event_count").isNotNull()).select(
-        "peer", "seq_id", F.col("dt").alias("received_ts"), "gkgrecordid",
-        F.col("event_count").cast("double").alias("value"))
+def stored_observations(stored: DataFrame, value: str = "event_count") -> DataFrame:
+    """Observations from a stored table (counts or tones), in ``seq_id`` order:
+    ``peer, seq_id, received_ts, gkgrecordid, value``; NULL or NaN values are left out."""
+    v = F.col(value).cast("double")
+    return stored.where(F.col("peer").isNotNull() & v.isNotNull() & ~F.isnan(v)).select(
+        "peer", "seq_id", F.col("dt").alias("received_ts"), "gkgrecordid", v.alias("value"))
 
 
 def number_observations(obs: DataFrame, order: list[str], bucket=None) -> DataFrame:
@@ -102,9 +103,10 @@ def quantize_feed(messages: DataFrame, kind: str = "count", n: int = COUNT_BLOCK
     return quantize(numbered, n, k).select(*OUTPUT)
 
 
-def quantize_stored(counts: DataFrame, n: int = COUNT_BLOCK, k: int = LEVELS) -> DataFrame:
-    """Quantized stored count history, ordered by ``seq_id``."""
-    numbered = number_observations(stored_observations(counts), ["seq_id"],
+def quantize_stored(stored: DataFrame, n: int = COUNT_BLOCK, k: int = LEVELS, value: str = "event_count") -> DataFrame:
+    """Quantized stored history of ``value`` (``event_count`` of the counts, ``tone`` of the
+    tones), ordered by ``seq_id``."""
+    numbered = number_observations(stored_observations(stored, value), ["seq_id"],
                                    bucket=F.floor(F.col("seq_id") / F.lit(SEQ_BUCKET)))
     return quantize(numbered, n, k).select(*OUTPUT)
 

@@ -47,6 +47,11 @@ def quantize_stored_counts(spark: SparkSession, tables_dir: str, n: int = Q.COUN
     return Q.quantize_stored(read_table(spark, tables_dir, "country_counts"), n, k)
 
 
+def quantize_stored_tones(spark: SparkSession, tables_dir: str, n: int = Q.TONE_BLOCK, k: int = Q.LEVELS) -> DataFrame:
+    """The quantizer over each country's stored article tones, in sequence order, relearned every 27."""
+    return Q.quantize_stored(read_table(spark, tables_dir, "article_tones"), n, k, value="tone")
+
+
 def warm_start_sample(spark: SparkSession, tables_dir: str, n: int = Q.COUNT_BLOCK) -> DataFrame:
     """Each peer's last n stored counts by record id (text order), oldest first."""
     return Q.warm_start_sample(read_table(spark, tables_dir, "country_counts"), n)
@@ -172,6 +177,10 @@ QUANTIZE_STORED_COUNTS_SQL = "WITH parsed AS (SELECT 1)" + _quantize_sql(
     "SELECT peer, seq_id AS o1, 0 AS o2, 0 AS o3, dt AS received_ts, gkgrecordid, "
     "CAST(event_count AS DOUBLE) AS value FROM country_counts", 96, 9) + _QUANTIZED_COLUMNS
 
+QUANTIZE_STORED_TONES_SQL = "WITH parsed AS (SELECT 1)" + _quantize_sql(
+    "SELECT peer, seq_id AS o1, 0 AS o2, 0 AS o3, dt AS received_ts, gkgrecordid, "
+    "CAST(tone AS DOUBLE) AS value FROM article_tones WHERE NOT isnan(tone)", 27, 9) + _QUANTIZED_COLUMNS
+
 WARM_START_SAMPLE_SQL = """
 WITH ranked AS (
   SELECT *, row_number() OVER (PARTITION BY peer ORDER BY gkgrecordid DESC, seq_id DESC) AS rn

@@ -107,3 +107,22 @@ def test_warm_start_sample_text_order(spark):
     rows = [(i, dt.datetime(2018, 3, 27), 0, 9, g, 20180327, "FR", i) for i, g in enumerate(ids)]
     sample = Q.warm_start_sample(spark.createDataFrame(rows, schema), n=3).orderBy("pos").collect()
     assert [r.gkgrecordid for r in sample] == ["20180327164500-2348", "20180327164500-236", "20180327164500-2410"]
+
+
+def test_stored_tones_follow_sequence_ids(spark):
+    rng = random.Random(7)
+    rows = []
+    for peer in (3, 9):
+        for s in range(1, 41):
+            tone = rng.choice([float("nan"), -2.5, 0.0, 1.25]) if s % 9 == 0 else rng.uniform(-10, 10)
+            rows.append((s * 10 + peer, dt.datetime(2024, 3, 4), peer, f"20240304000000-{s}", 20240304, "FR", tone))
+    rng.shuffle(rows)
+    tones = spark.createDataFrame(
+        rows, "seq_id long, dt timestamp_ntz, peer int, gkgrecordid string, sqldate int, country string, tone double")
+    got = sorted((r.peer, r.obs, r.block, r.state_id, r.state)
+                 for r in Q.quantize_stored(tones, n=6, k=5, value="tone").collect())
+    want = []
+    for peer in (3, 9):
+        series = [t for s, _, p, _, _, _, t in sorted(rows) if p == peer and t == t]
+        want += [(peer, *r) for r in brute_quantize(series, 6, 5)]
+    assert got == sorted(want)
