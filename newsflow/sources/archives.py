@@ -12,9 +12,11 @@ import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsflow.functions.ordering import number_rows
+
 LINES_SCHEMA = "file string, line_no long, value string"
 CHUNK_LINES = 50_000
 
@@ -76,12 +78,12 @@ def read_landed_archives(spark: SparkSession, folder: str, files_per_trigger: in
 def scan_text(spark: SparkSession, folder: str) -> DataFrame:
     """Numbered raw lines of plain text files: ``file`` (base name), ``line_no``, ``value``.
 
-    Lines are numbered per file from the position of their file split and their order in
-    it, so the numbering holds across splits of one large file."""
-    raw = spark.read.format("text").load(folder).select(
+    Lines end at ``\n`` only, as in the archives. A large file is read in several splits;
+    each split numbers its own lines in read order, and splits add the line counts of the
+    file's earlier splits (a small per-split table), so no task holds a whole file."""
+    raw = spark.read.format("text").option("lineSep", "\n").load(folder).select(
         F.substring_index(F.col("_metadata.file_path"), "/", -1).alias("file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"), "value")
-    # Within a split, rows keep their read order; splits are ordered by their start offset.
-    w = Window.partitionBy("file").orderBy("_block", "_pos")
-    return raw.select("file", F.row_number().over(w).cast("bigint").alias("line_no"), "value")
+    numbered = number_rows(raw, ["_block", "_pos"], F.col("_block"), group=["file"], name="line_no")
+    return numbered.select("file", "line_no", "value")
