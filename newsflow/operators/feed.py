@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions.text import float_text
@@ -38,30 +38,52 @@ def event_messages(events: DataFrame, run_ts) -> DataFrame:
     return events.select("country", "peer", "globaleventid", msg.alias("message"))
 
 
-def replay_verdicts(parsed: DataFrame, delay: int = 240) -> DataFrame:
-    """Parsed messages (with their raw ``message`` text) with ``drop_reason``: NULL when kept, ``late`` when received after the
-    slot end plus ``delay`` seconds (or without a slot), ``duplicate`` when an earlier copy of
-    the same ``(peer, gkgrecordid, kind)`` was received first.
+REPLAY_KEY = ["peer", "gkgrecordid", "kind"]
+KEPT_COLUMNS = ["received_ts", "dt", "peer", "gkgrecordid", "sqldate", "country", "tone", "event_count", "kind"]
 
-    The duplicate check is a window over that key; a key holds the few copies of one update,
-    so no key is large.
-    """
+
+def on_time(delay: int = 240) -> Column:
+    """True when a message was received by its slot end plus ``delay`` seconds; false when
+    it came later or its record id names no slot."""
     slot_end = F.timestamp_add("SECOND", F.lit(SLOT_SECONDS + delay), slot_ts(F.col("gkgrecordid")))
-    on_time = F.coalesce(F.col("received_ts") <= slot_end, F.lit(False))
-    first = Window.partitionBy("peer", "gkgrecordid", "kind").orderBy("received_ts", "message")
-    ranked = parsed.withColumn("_rank", F.row_number().over(first))
-    reason = F.when(~on_time, F.lit("late")).when(F.col("_rank") > 1, F.lit("duplicate"))
-    return ranked.withColumn("drop_reason", reason).drop("_rank")
+    return F.coalesce(F.col("received_ts") <= slot_end, F.lit(False))
+
+
+def replay_keys(parsed: DataFrame, delay: int = 240) -> DataFrame:
+    """One row per ``(peer, gkgrecordid, kind)``: its first received copy (lowest
+    ``received_ts``, then message text) as the kept columns, with ``_late`` and ``_on_time``
+    copy counts.
+
+    This is an aggregate rather than a window over the key: copies are combined in each task
+    before the shuffle, so an update replayed millions of times still sends one row per task.
+    A key's slot end is fixed, so its first copy is on time whenever any copy is.
+    """
+    rest = [c for c in KEPT_COLUMNS if c not in REPLAY_KEY and c != "received_ts"]
+    ok = on_time(delay)
+    return (parsed.groupBy(*REPLAY_KEY).agg(
+        F.min(F.struct("received_ts", "message", *rest)).alias("_first"),
+        F.count_if(~ok).alias("_late"),
+        F.count_if(ok).alias("_on_time"))
+        .select(*REPLAY_KEY, "_first.received_ts", *[F.col(f"_first.{c}").alias(c) for c in rest],
+                "_late", "_on_time"))
 
 
 def drop_replays(parsed: DataFrame, delay: int = 240) -> DataFrame:
     """Each update once, first received, and only when it arrived in time."""
-    kept = replay_verdicts(parsed, delay).where(F.col("drop_reason").isNull())
-    return kept.select("received_ts", "dt", "peer", "gkgrecordid", "sqldate", "country", "tone",
-                       "event_count", "kind")
+    return replay_keys(parsed, delay).where(F.col("_on_time") > 0).select(*KEPT_COLUMNS)
+
+
+def reason_rows(late: Column, duplicate: Column) -> list[Column]:
+    """``drop_reason, messages`` columns from two per-reason totals (use in ``select`` then
+    keep ``messages > 0``)."""
+    return [F.inline(F.array(F.struct(F.lit("late").alias("drop_reason"), late.alias("messages")),
+                             F.struct(F.lit("duplicate").alias("drop_reason"), duplicate.alias("messages"))))]
 
 
 def dropped_by_reason(parsed: DataFrame, delay: int = 240) -> DataFrame:
-    """How many messages the policy dropped, per reason."""
-    return (replay_verdicts(parsed, delay).where(F.col("drop_reason").isNotNull())
-            .groupBy("drop_reason").agg(F.count(F.lit(1)).alias("messages")))
+    """How many messages the policy dropped, per reason: ``late`` (received after the slot end
+    plus ``delay``, or without a slot) and ``duplicate`` (an on-time copy after the first)."""
+    per_key = replay_keys(parsed, delay)
+    totals = per_key.agg(F.sum("_late").alias("late"),
+                         F.sum(F.greatest(F.col("_on_time") - F.lit(1), F.lit(0))).alias("duplicate"))
+    return totals.select(*reason_rows(F.col("late"), F.col("duplicate"))).where(F.col("messages") > 0)

@@ -1,10 +1,13 @@
 """The late and duplicate policy on the live message stream.
 
-Each micro-batch is parsed, judged with the batch policy (``operators.feed``), and its kept
-messages are appended once per ``(peer, gkgrecordid, kind)``: a key already stored by an
-earlier batch makes the message a duplicate. Dropped messages are stored with their reason
-(keyed by receipt time and text), so the drop counts survive restarts. With messages
-arriving in receipt order the stored result equals the batch policy over the whole log.
+Each micro-batch is parsed and reduced to one row per ``(peer, gkgrecordid, kind)`` with the
+batch policy's aggregate (``operators.feed.replay_keys``). A key's first on-time copy is kept
+unless an earlier batch already stored the key, in which case all its on-time copies are
+duplicates. The batch's drop counts are stored under its batch id before the kept rows are
+appended, and both writes skip what is already stored, so a micro-batch replayed after a
+failure changes nothing. The drop table belongs with the stream's checkpoint (batch ids
+restart with a new checkpoint). With messages arriving in receipt order the stored result
+equals the batch policy over the whole log.
 """
 
 from __future__ import annotations
@@ -13,34 +16,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from newsflow.operators.feed import replay_verdicts
-from newsflow.sinks.facts import append_once, new_rows
+from newsflow.operators.feed import KEPT_COLUMNS as KEPT
+from newsflow.operators.feed import REPLAY_KEY as KEY
+from newsflow.operators.feed import reason_rows, replay_keys
+from newsflow.sinks.facts import append_once
 from newsflow.sinks.tables import read_current
 from newsflow.sources.messages import parse_update_messages
 
-KEY = ["peer", "gkgrecordid", "kind"]
-KEPT = ["received_ts", "dt", "peer", "gkgrecordid", "sqldate", "country", "tone", "event_count", "kind"]
 
-
-def process_batch(spark: SparkSession, batch: DataFrame, kept_root: str, dropped_root: str, delay: int) -> None:
-    judged = replay_verdicts(parse_update_messages(batch, keep_text=True), delay).persist()
+def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, kept_root: str, dropped_root: str,
+                  delay: int) -> None:
+    per_key = replay_keys(parse_update_messages(batch, keep_text=True), delay)
+    stored = read_current(spark, kept_root)
+    if stored is None:
+        flagged = per_key.withColumn("_stored", F.lit(False))
+    else:
+        seen = stored.select(*KEY).distinct().withColumn("_stored", F.lit(True))
+        flagged = per_key.join(seen, KEY, "left").withColumn("_stored", F.coalesce("_stored", F.lit(False)))
+    flagged = flagged.persist()
     try:
-        candidates = judged.where(F.col("drop_reason").isNull())
-        fresh = new_rows(spark, candidates, kept_root, KEY)
-        repeats = candidates.join(fresh.select(*KEY, "received_ts", "message"), [*KEY, "received_ts", "message"],
-                                  "left_anti").withColumn("drop_reason", F.lit("duplicate"))
-        dropped = judged.where(F.col("drop_reason").isNotNull()).unionByName(repeats)
-        append_once(spark, dropped.select("received_ts", "message", "drop_reason"), dropped_root,
-                    ["received_ts", "message"])
-        append_once(spark, fresh.select(*KEPT), kept_root, KEY)
+        repeats = F.when(F.col("_stored"), F.col("_on_time")).otherwise(
+            F.greatest(F.col("_on_time") - F.lit(1), F.lit(0)))
+        totals = flagged.agg(F.coalesce(F.sum("_late"), F.lit(0)).alias("late"),
+                             F.coalesce(F.sum(repeats), F.lit(0)).alias("duplicate"))
+        drops = totals.select(*reason_rows(F.col("late"), F.col("duplicate"))) \
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        # Drop counts first: if the run fails before the kept rows are stored, the replayed
+        # batch skips these counts and still stores its kept rows.
+        append_once(spark, drops.select("batch_id", "drop_reason", "messages"), dropped_root,
+                    ["batch_id", "drop_reason"])
+        fresh = flagged.where((F.col("_on_time") > 0) & ~F.col("_stored")).select(*KEPT)
+        append_once(spark, fresh, kept_root, KEY)
     finally:
-        judged.unpersist()
+        flagged.unpersist()
 
 
 def start_replay_policy(spark: SparkSession, messages: DataFrame, kept_root: str, dropped_root: str,
                         checkpoint: str, delay: int = 240, available_now: bool = True) -> StreamingQuery:
     def each(batch: DataFrame, batch_id: int) -> None:
-        process_batch(spark, batch, kept_root, dropped_root, delay)
+        process_batch(spark, batch, batch_id, kept_root, dropped_root, delay)
 
     writer = messages.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     if available_now:
@@ -49,7 +63,9 @@ def start_replay_policy(spark: SparkSession, messages: DataFrame, kept_root: str
 
 
 def dropped_counts(spark: SparkSession, dropped_root: str) -> DataFrame | None:
+    """Messages dropped so far, per reason."""
     stored = read_current(spark, dropped_root)
     if stored is None:
         return None
-    return stored.groupBy("drop_reason").agg(F.count(F.lit(1)).alias("messages"))
+    return (stored.groupBy("drop_reason").agg(F.sum("messages").alias("messages"))
+            .where(F.col("messages") > 0))

@@ -126,3 +126,51 @@ def test_stored_tones_follow_sequence_ids(spark):
         series = [t for s, _, p, _, _, _, t in sorted(rows) if p == peer and t == t]
         want += [(peer, *r) for r in brute_quantize(series, 6, 5)]
     assert got == sorted(want)
+
+
+def test_replay_policy_with_a_hot_key_matches_brute_force(spark):
+    # Made-up wire log: one update replayed 600 times (exact copies, later copies and late
+    # ones), a few ordinary updates, one without a slot and one received late.
+    from newsflow.operators.feed import drop_replays, dropped_by_reason
+    from newsflow.sources.messages import parse_update_messages
+
+    def msg(peer, rid, count, tag=""):
+        return (f"{{'dt': '2024-03-04 00:15:00', 'peer': {peer}, 'gkgrecordid': '{rid}', "
+                f"'sqldate': 20240304, 'ActionGeo_CountryCode': 'FR', 'EventCount': {count}}}{tag}")
+
+    base = dt.datetime(2024, 3, 4, 0, 16, 0)
+    rows = []
+    for i in range(600):
+        rows.append((base + dt.timedelta(seconds=i % 7), msg(9, "20240304000000-1", 5, " " * (i % 3))))
+    rows += [(base + dt.timedelta(hours=1), msg(9, "20240304000000-1", 5))]          # late copy
+    rows += [(base, msg(p, f"20240304001500-{p}", p)) for p in range(1, 5)]
+    rows += [(base, msg(5, "nodate-5", 3)), (base + dt.timedelta(hours=3), msg(6, "20240304000000-6", 2))]
+    parsed = parse_update_messages(spark.createDataFrame(rows, "received_ts timestamp_ntz, message string"),
+                                   keep_text=True)
+    local = parsed.collect()
+
+    def deadline(rid):
+        try:
+            return dt.datetime.strptime(rid[:14], "%Y%m%d%H%M%S") + dt.timedelta(seconds=900 + 240)
+        except ValueError:
+            return None
+
+    groups = {}
+    for r in local:
+        groups.setdefault((r.peer, r.gkgrecordid, r.kind), []).append(r)
+    kept, late, dup = [], 0, 0
+    for key, copies in groups.items():
+        copies.sort(key=lambda r: (r.received_ts, r.message))
+        limit = deadline(key[1])
+        for j, r in enumerate(copies):
+            if limit is None or r.received_ts > limit:
+                late += 1
+            elif j > 0:
+                dup += 1
+            else:
+                kept.append((r.received_ts, r.peer, r.gkgrecordid, r.event_count))
+    got = sorted((r.received_ts, r.peer, r.gkgrecordid, r.event_count) for r in drop_replays(parsed).collect())
+    assert got == sorted(kept)
+    drops = {r.drop_reason: r.messages for r in dropped_by_reason(parsed).collect()}
+    assert drops == {"late": late, "duplicate": dup}
+    assert dup == 599 and late == 3
