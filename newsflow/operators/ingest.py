@@ -30,10 +30,18 @@ def _codes(peers: DataFrame) -> DataFrame:
     return F.broadcast(peers.select(F.col("country").alias("_code"), F.col("peer").alias("_peer")))
 
 
-def verdicts(lines: DataFrame, peers: DataFrame, keep_value: bool = True) -> DataFrame:
+# Parsed pieces the counting jobs read (per-file counts, last tones, tone facts, parsed files).
+COUNTED = ["batch_ts", "gkgrecordid", "sqldate", "country", "peer", "tone"]
+
+
+def verdicts(lines: DataFrame, peers: DataFrame, keep_value: bool = True,
+             columns: list[str] | None = None) -> DataFrame:
     """One row per distinct line of each file's first landing with ``status``, ``reason``
     and the parsed pieces: ``gkgrecordid, serial, batch_ts, sqldate, source, url,
     location_type, country, peer, tone`` (typed pieces are NULL unless the line is kept).
+
+    ``columns`` limits the parsed pieces to those named, before copies are removed, so the
+    shuffle that removes them carries only what the caller reads.
     """
     p = L.parse_columns(F.col("value"))
     parsed = first_landing(lines).select("file", "line_no", "value", *[c.alias(k) for k, c in p.items()])
@@ -57,6 +65,8 @@ def verdicts(lines: DataFrame, peers: DataFrame, keep_value: bool = True) -> Dat
         F.when(kept, F.col("_peer")).alias("peer"),
         F.when(kept, F.col("tone")).alias("tone"),
     )
+    if columns is not None:
+        out = out.select("file", "line_no", *(["value"] if keep_value else []), "reason", *columns)
     # Copies of a line within one landing are identical rows, so a hash distinct removes them.
     return out.distinct().withColumn("status", L.status_of(F.col("reason")))
 

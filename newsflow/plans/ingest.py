@@ -19,7 +19,7 @@ def _lines(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def _kept(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines, peers = _lines(spark, tables_dir)
-    return I.verdicts(lines, peers, keep_value=False).where(F.col("reason").isNull())
+    return I.verdicts(lines, peers, keep_value=False, columns=I.COUNTED).where(F.col("reason").isNull())
 
 
 def classify_lines(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
@@ -37,7 +37,7 @@ def extract_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-file line accounting: read, warnings, missing locations, rejected, filtered, kept."""
     lines, peers = _lines(spark, tables_dir)
-    return I.parse_report(I.verdicts(lines, peers, keep_value=False))
+    return I.parse_report(I.verdicts(lines, peers, keep_value=False, columns=[]))
 
 
 def country_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

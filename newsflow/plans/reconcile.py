@@ -95,9 +95,10 @@ def _series(spark: SparkSession, tables_dir: str, network: int, rows: int) -> Da
 
 def comparison_series(spark: SparkSession, tables_dir: str, network: int = NETWORK, rows: int = ROWS,
                       out_dir: str | None = None) -> DataFrame:
-    """The daily comparison report as a long table, written as a report table and read back."""
+    """The daily comparison report as a long table, written as a report table (``out_dir``,
+    which must not exist yet, or a fresh folder under the checkpoint root) and read back."""
     target = out_dir or scratch_path(spark, "comparison")
-    _series(spark, tables_dir, network, rows).write.mode("overwrite").parquet(target)
+    _series(spark, tables_dir, network, rows).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

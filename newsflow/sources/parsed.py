@@ -30,18 +30,20 @@ _CSV = {"sep": "\t", "header": "true", "quote": "", "escape": "", "timestampNTZF
 
 
 def write_parsed(kept: DataFrame, path: str) -> None:
-    """One tab-separated file with header per input file, its kept articles in file order.
+    """Tab-separated files with header under ``file=<name>``, one folder per input file, its
+    kept articles in file order.
 
-    Rows of one input file go to one task (a file is one 15-minute batch), which writes
-    them sorted by line number under ``file=<name>``.
+    Rows are range-partitioned by ``(file, line_no)``, so a very large input file is split
+    into several ordered part files rather than written by one task. ``path`` must not exist
+    yet; nothing already there is replaced.
     """
     rows = kept.select(
         "file", "line_no",
         F.col("batch_ts").alias("dt"), "peer", "gkgrecordid", "sqldate",
         F.col("country").alias("ActionGeo_CountryCode"), F.col("tone").alias("AvgTone"),
     )
-    (rows.repartition("file").sortWithinPartitions("file", "line_no").drop("line_no")
-     .write.mode("overwrite").partitionBy("file").options(**_CSV).csv(path))
+    (rows.repartitionByRange("file", "line_no").sortWithinPartitions("file", "line_no").drop("line_no")
+     .write.mode("errorifexists").partitionBy("file").options(**_CSV).csv(path))
 
 
 def read_parsed(spark: SparkSession, path: str) -> DataFrame:
@@ -60,6 +62,6 @@ def read_news(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_news(items: DataFrame, path: str) -> None:
-    """Write an article listing per slot, missing countries as ``NULL``."""
+    """Write an article listing, missing countries as ``NULL``; ``path`` must not exist yet."""
     (items.select("dt", "gkgrecordid", "sqldate", "country", "src", "url")
-     .write.mode("overwrite").options(**_CSV).option("nullValue", "NULL").csv(path))
+     .write.mode("errorifexists").options(**_CSV).option("nullValue", "NULL").csv(path))

@@ -55,7 +55,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, peers: DataFrame, targe
         landings = batch.groupBy("file").agg(F.min("landed_ts").alias("landed_ts"))
         fresh_files = new_rows(spark, landings, targets.ledger, ["file"])
         lines = batch.join(fresh_files, ["file", "landed_ts"], "left_semi")
-        verdicts = I.verdicts(lines, peers).persist()
+        verdicts = I.verdicts(lines, peers, columns=I.COUNTED).persist()
         kept = verdicts.where(F.col("reason").isNull())
         if targets.kind == "count":
             rows = C.batch_counts(kept)

@@ -78,3 +78,33 @@ def test_archives_round_trip(spark, scratch):
                    ("20240304001500.s00.articles.csv", 1, "only")]
     listed = spark.createDataFrame([("20240304001500.s00.articles.csv",)], "file string")
     assert scan_archives(spark, folder, listed).count() == 1
+
+
+def test_parsed_files_split_a_large_input_file(spark, scratch):
+    import datetime as dt
+    import pytest
+    # Made-up kept articles: one input file holding most rows, one small file.
+    ts = dt.datetime(2024, 3, 4, 0, 15)
+    rows = [("big.csv", i, ts, 9, f"20240304001500-{i}", 20240304, "FR", float(i) / 7) for i in range(1, 4001)]
+    rows += [("small.csv", 1, ts, 3, "20240304001500-x", 20240304, "DE", -1.5)]
+    kept = spark.createDataFrame(rows, "file string, line_no long, batch_ts timestamp_ntz, peer int, "
+                                       "gkgrecordid string, sqldate int, country string, tone double")
+    target = os.path.join(scratch, "parsed")
+    # Keep the range partitions as planned; adaptive execution would merge them at this size.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_parsed(kept, target)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    big = os.path.join(target, "file=big.csv")
+    parts = sorted(f for f in os.listdir(big) if f.endswith(".csv"))
+    assert len(parts) > 1
+    ids = []
+    for part in parts:
+        with open(os.path.join(big, part)) as fh:
+            assert fh.readline().startswith("dt\tpeer\t")
+            ids.extend(int(line.split("\t")[2].split("-")[1]) for line in fh)
+    assert ids == list(range(1, 4001))
+    assert read_parsed(spark, target).count() == 4001
+    with pytest.raises(Exception):
+        write_parsed(kept, target)
