@@ -29,20 +29,26 @@ _CSV = {"sep": "\t", "header": "true", "quote": "", "escape": "", "timestampNTZF
         "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def write_parsed(kept: DataFrame, path: str) -> None:
+def write_parsed(kept: DataFrame, path: str, lines_per_part: int = 100_000) -> None:
     """Tab-separated files with header under ``file=<name>``, one folder per input file, its
     kept articles in file order.
 
-    Rows are range-partitioned by ``(file, line_no)``, so a very large input file is split
-    into several ordered part files rather than written by one task. ``path`` must not exist
-    yet; nothing already there is replaced.
+    Rows are hash-partitioned by file and by runs of ``lines_per_part`` line numbers, so a
+    very large input file is written by several tasks, each a part file of consecutive
+    lines in order. ``path`` must not exist yet; nothing already there is replaced.
     """
+    if lines_per_part < 1:
+        raise ValueError("lines_per_part must be at least 1")
     rows = kept.select(
         "file", "line_no",
         F.col("batch_ts").alias("dt"), "peer", "gkgrecordid", "sqldate",
         F.col("country").alias("ActionGeo_CountryCode"), F.col("tone").alias("AvgTone"),
     )
-    (rows.repartitionByRange("file", "line_no").sortWithinPartitions("file", "line_no").drop("line_no")
+    run = F.floor((F.col("line_no") - 1) / F.lit(lines_per_part))
+    # One writer per shuffle partition: every output folder is a file of its own, so the
+    # writers are not merged into fewer tasks by size.
+    writers = int(kept.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (rows.repartition(writers, "file", run).sortWithinPartitions("file", "line_no").drop("line_no")
      .write.mode("errorifexists").partitionBy("file").options(**_CSV).csv(path))
 
 

@@ -90,21 +90,23 @@ def test_parsed_files_split_a_large_input_file(spark, scratch):
     kept = spark.createDataFrame(rows, "file string, line_no long, batch_ts timestamp_ntz, peer int, "
                                        "gkgrecordid string, sqldate int, country string, tone double")
     target = os.path.join(scratch, "parsed")
-    # Keep the range partitions as planned; adaptive execution would merge them at this size.
+    # Keep the planned partitions; adaptive execution would merge them at this size.
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        write_parsed(kept, target)
+        write_parsed(kept, target, lines_per_part=500)
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     big = os.path.join(target, "file=big.csv")
     parts = sorted(f for f in os.listdir(big) if f.endswith(".csv"))
     assert len(parts) > 1
-    ids = []
+    runs = []
     for part in parts:
         with open(os.path.join(big, part)) as fh:
             assert fh.readline().startswith("dt\tpeer\t")
-            ids.extend(int(line.split("\t")[2].split("-")[1]) for line in fh)
-    assert ids == list(range(1, 4001))
+            ids = [int(line.split("\t")[2].split("-")[1]) for line in fh]
+        assert ids == sorted(ids)
+        runs.append(ids)
+    assert sorted(i for run in runs for i in run) == list(range(1, 4001))
     assert read_parsed(spark, target).count() == 4001
     with pytest.raises(Exception):
         write_parsed(kept, target)
