@@ -21,28 +21,31 @@ LINES_SCHEMA = "file string, line_no long, value string"
 CHUNK_LINES = 50_000
 
 
-def _split_lines(text: str) -> list[str]:
-    lines = text.split("\n")
-    if lines and lines[-1] == "":
-        lines.pop()
-    return lines
+def _member_lines(archive: zipfile.ZipFile, member: str) -> Iterator[str]:
+    """Lines of one archive member, split at ``\n`` only and decoded as they are read."""
+    with archive.open(member) as raw:
+        for line in io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="\n"):
+            yield line[:-1] if line.endswith("\n") else line
 
 
 def unzip_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``(path, content)`` rows of zip archives -> ``(file, line_no, value)`` in chunks."""
+    """``(path, content)`` rows of zip archives -> ``(file, line_no, value)`` in chunks of
+    ``CHUNK_LINES`` lines; an archive is decompressed as it is read, never whole."""
     for batch in batches:
         for content in batch["content"]:
             with zipfile.ZipFile(io.BytesIO(content)) as archive:
                 for member in archive.namelist():
-                    text = archive.read(member).decode("utf-8", errors="replace")
-                    lines = _split_lines(text)
-                    for start in range(0, len(lines), CHUNK_LINES):
-                        part = lines[start:start + CHUNK_LINES]
-                        yield pd.DataFrame({
-                            "file": member,
-                            "line_no": range(start + 1, start + 1 + len(part)),
-                            "value": part,
-                        })
+                    part, first = [], 1
+                    for line in _member_lines(archive, member):
+                        part.append(line)
+                        if len(part) == CHUNK_LINES:
+                            yield pd.DataFrame({"file": member, "line_no": range(first, first + len(part)),
+                                                "value": part})
+                            first += len(part)
+                            part = []
+                    if part:
+                        yield pd.DataFrame({"file": member, "line_no": range(first, first + len(part)),
+                                            "value": part})
 
 
 def scan_archives(spark: SparkSession, folder: str, listed_files: DataFrame | None = None) -> DataFrame:

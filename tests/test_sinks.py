@@ -110,3 +110,21 @@ def test_parsed_files_split_a_large_input_file(spark, scratch):
     assert read_parsed(spark, target).count() == 4001
     with pytest.raises(Exception):
         write_parsed(kept, target)
+
+
+def test_unzip_lines_in_chunks(monkeypatch):
+    import io
+    import zipfile
+    import pandas as pd
+    from newsflow.sources import archives
+    monkeypatch.setattr(archives, "CHUNK_LINES", 2)
+    buf = io.BytesIO()
+    # Made-up raw lines: a carriage return kept in the text, an empty line, bytes that are not
+    # UTF-8 (one split multi-byte character) and no final newline.
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("a.csv", b"one\r\n\ncaf\xc3\xa9\nbad\xff\nlast")
+    parts = list(archives.unzip_lines(iter([pd.DataFrame({"content": [buf.getvalue()]})])))
+    assert [len(p) for p in parts] == [2, 2, 1]
+    rows = [tuple(r) for p in parts for r in p.itertuples(index=False)]
+    assert rows == [("a.csv", 1, "one\r"), ("a.csv", 2, ""), ("a.csv", 3, "café"),
+                    ("a.csv", 4, "bad�"), ("a.csv", 5, "last")]
