@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from newsflow.operators import reconcile as R
 from newsflow.session import scratch_path
+from newsflow.sinks.reports import replace_table
+from newsflow.sinks.tables import read_current
 from newsflow.sources.tables import read_table
 
 NETWORK = 0
@@ -93,19 +95,27 @@ def _series(spark: SparkSession, tables_dir: str, network: int, rows: int) -> Da
     return R.comparison_series(means, truth, carried)
 
 
+def _refreshed(spark: SparkSession, rows: DataFrame, out_dir: str | None, purpose: str) -> DataFrame:
+    # A refresh commits the report as the table's next version (readers keep the previous
+    # one until it commits) and returns what was stored.
+    root = out_dir or scratch_path(spark, purpose)
+    replace_table(spark, rows, root)
+    return read_current(spark, root)
+
+
 def comparison_series(spark: SparkSession, tables_dir: str, network: int = NETWORK, rows: int = ROWS,
                       out_dir: str | None = None) -> DataFrame:
-    """The daily comparison report as a long table, written as a report table (``out_dir``,
-    which must not exist yet, or a fresh folder under the checkpoint root) and read back."""
-    target = out_dir or scratch_path(spark, "comparison")
-    _series(spark, tables_dir, network, rows).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    """The daily comparison report as a long table, stored as the next version of the report
+    table at ``out_dir`` (by default a fresh table under the checkpoint root) and read back."""
+    return _refreshed(spark, _series(spark, tables_dir, network, rows), out_dir, "comparison")
 
 
 def plot_table(spark: SparkSession, tables_dir: str, network: int = NETWORK, rows: int = ROWS,
-               days: float | None = None, as_of_epoch: int | None = None) -> DataFrame:
-    """One wide row per axis epoch with the three totals and a column per peer."""
-    return R.plot_table(_series(spark, tables_dir, network, rows), days, as_of_epoch)
+               days: float | None = None, as_of_epoch: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """One wide row per axis epoch with the three totals and a column per peer, stored as the
+    next version of the plot table at ``out_dir`` (by default a fresh table) and read back."""
+    wide = R.plot_table(_series(spark, tables_dir, network, rows), days, as_of_epoch)
+    return _refreshed(spark, wide, out_dir, "plot")
 
 
 def average_baseline(spark: SparkSession, tables_dir: str, network: int = NETWORK, rows: int = ROWS) -> DataFrame:

@@ -1,5 +1,6 @@
 """Axes, forward fill, as-of lookup and report edge cases on small built series."""
 
+import os
 import random
 
 from pyspark.sql import functions as F
@@ -70,3 +71,19 @@ def test_estimate_tail_range_spans_all_networks(spark):
     assert sorted(r.seq_id for r in R.estimate_tail(est, 1, -1).collect()) == [1, 3, 5, 7, 9]
     assert sorted(r.seq_id for r in R.estimate_tail_as_of(est, 0, 2, 900 * 4).collect()) == [4, 6, 8, 10]
     assert R.estimate_tail_as_of(est, 0, 2, 0).count() == 0
+
+
+def test_report_tables_are_replaced_on_refresh(spark, scratch, sf001):
+    from newsflow.plans import reconcile as RP
+    from newsflow.sinks.tables import read_current
+    root = os.path.join(scratch, "plot")
+    first = RP.plot_table(spark, sf001, out_dir=root)
+    newest, rows_first = first.agg(F.max("epoch"), F.count(F.lit(1))).first()
+    second = RP.plot_table(spark, sf001, out_dir=root, days=1, as_of_epoch=newest).count()
+    assert 0 < second <= rows_first
+    assert read_current(spark, root).count() == second
+    assert sorted(d for d in os.listdir(root) if d.startswith("version=")) == ["version=00000001", "version=00000002"]
+    series_root = os.path.join(scratch, "series")
+    RP.comparison_series(spark, sf001, out_dir=series_root)
+    RP.comparison_series(spark, sf001, out_dir=series_root)
+    assert read_current(spark, series_root).count() == RP.comparison_series(spark, sf001).count()
