@@ -249,3 +249,17 @@ def network_aggregates(quantized: DataFrame, bucket_seconds: int = 86400, since_
     return (current.where(F.col("_current").isNotNull()).groupBy("epoch")
             .agg(F.sum(s).alias("sum"), F.avg(s).alias("avg"), F.min(s).alias("min"), F.max(s).alias("max"),
                  F.count(F.lit(1)).alias("count")))
+
+
+def quantization_error(quantized: DataFrame) -> DataFrame:
+    """Per peer, how far the selected states lie from the observed values: emitted
+    observations, mean and largest absolute difference, and the total absolute difference
+    over the total absolute value (NULL when every value is 0). One aggregation with a
+    map-side partial step, so a busy peer is combined before the shuffle."""
+    err = F.abs(F.col("value") - F.col("state"))
+    return quantized.groupBy("peer").agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.avg(err).alias("mean_abs_error"),
+        F.max(err).alias("max_abs_error"),
+        F.try_divide(F.sum(err), F.sum(F.abs(F.col("value")))).alias("relative_error"),
+    )

@@ -55,6 +55,11 @@ def slot_activity_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.slot_totals(C.batch_counts(_kept(spark, tables_dir)))
 
 
+def country_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's share of all kept articles in each 15-minute slot."""
+    return C.country_shares(C.batch_counts(_kept(spark, tables_dir)))
+
+
 def store_article_tones(spark: SparkSession, tables_dir: str, first_seq_id: int = 1) -> DataFrame:
     """Tone fact rows of every kept article with a rising sequence id."""
     return C.tone_facts(_kept(spark, tables_dir), first_seq_id=first_seq_id)
@@ -172,6 +177,14 @@ SELECT epoch, sum(event_count)::BIGINT AS articles, count(DISTINCT country) AS c
 FROM batch_counts GROUP BY epoch
 """
 
+COUNTRY_SHARE_SQL = KEPT_LINES_SQL + _BATCH_COUNTS_BODY + """
+, per_country AS (SELECT epoch, peer, country, sum(event_count)::BIGINT AS articles FROM batch_counts
+                  GROUP BY epoch, peer, country)
+, per_slot AS (SELECT epoch, sum(event_count)::BIGINT AS slot_articles FROM batch_counts GROUP BY epoch)
+SELECT c.epoch, c.peer, c.country, c.articles, s.slot_articles, c.articles / s.slot_articles AS share
+FROM per_country c JOIN per_slot s USING (epoch)
+"""
+
 PUBLISH_COUNTRY_UPDATES_SQL = KEPT_LINES_SQL + _BATCH_COUNTS_BODY + """
 SELECT file, peer, country,
        '{''dt'': ''' || strftime(dt, '%Y-%m-%d %H:%M:%S') || ''', ''peer'': ' || peer ||

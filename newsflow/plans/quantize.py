@@ -37,6 +37,11 @@ def quantize_tone_updates(spark: SparkSession, tables_dir: str, n: int = Q.TONE_
     return Q.quantize_feed(read_table(spark, tables_dir, "update_messages"), "tone", n, k)
 
 
+def quantization_error(spark: SparkSession, tables_dir: str, n: int = Q.COUNT_BLOCK, k: int = Q.LEVELS) -> DataFrame:
+    """Per country, how far the nine-level states of its count feed lie from the counts."""
+    return Q.quantization_error(quantize_count_updates(spark, tables_dir, n, k))
+
+
 def state_grids(spark: SparkSession, tables_dir: str, n: int = Q.COUNT_BLOCK, k: int = Q.LEVELS) -> DataFrame:
     """Grid of every full block of count observations per peer."""
     return Q.feed_grids(read_table(spark, tables_dir, "update_messages"), "count", n, k)
@@ -169,6 +174,13 @@ _QUANTIZED_COLUMNS = "SELECT peer, obs, received_ts, gkgrecordid, value, block,
 QUANTIZE_COUNT_UPDATES_SQL = PARSED_MESSAGES_SQL + _quantize_sql(_COUNT_OBS, 96, 9) + _QUANTIZED_COLUMNS
 QUANTIZE_TONE_UPDATES_SQL = PARSED_MESSAGES_SQL + _quantize_sql(_TONE_OBS, 27, 9) + _QUANTIZED_COLUMNS
 
+QUANTIZATION_ERROR_SQL = QUANTIZE_COUNT_UPDATES_SQL.replace(_QUANTIZED_COLUMNS, "") + """
+SELECT peer, count(*) AS observations, avg(abs(value - state)) AS mean_abs_error,
+       max(abs(value - state)) AS max_abs_error,
+       sum(abs(value - state)) / nullif(sum(abs(value)), 0) AS relative_error
+FROM quantized GROUP BY peer
+"""
+
 STATE_GRIDS_SQL = PARSED_MESSAGES_SQL + _quantize_sql(_COUNT_OBS, 96, 9) + """
 SELECT peer, block, lo AS min, hi AS max, grid FROM grids
 """

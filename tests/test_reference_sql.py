@@ -9,10 +9,10 @@ from tests.oracle import compare
 
 JOBS = [
     (ingest, ["classify_lines", "extract_articles", "parse_report", "country_batch_counts",
-              "country_batch_last_tone", "slot_activity_totals", "store_article_tones",
+              "country_batch_last_tone", "slot_activity_totals", "country_share", "store_article_tones",
               "publish_country_updates", "cap_lines", "news_items", "file_landings", "parsed_file_round_trip"]),
     (quantize, ["parse_update_messages", "drop_replays", "dropped_replays", "quantize_count_updates", "quantize_tone_updates",
-                "state_grids", "quantize_stored_counts", "quantize_stored_tones", "warm_start_sample", "warm_start_quantize",
+                "state_grids", "quantization_error", "quantize_stored_counts", "quantize_stored_tones", "warm_start_sample", "warm_start_quantize",
                 "state_change_feed", "recent_grids", "network_aggregates"]),
     (reconcile, ["estimate_tail", "estimate_tail_as_of", "observed_scaffold", "dense_scaffold", "observed_peers",
                  "peer_epoch_means", "align_peers", "forward_fill_peers", "carried_totals", "true_totals",
