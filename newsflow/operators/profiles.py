@@ -40,10 +40,13 @@ def peer_country_map(counts: DataFrame, n: int = 1000) -> DataFrame:
 def history_window(estimates: DataFrame, start, end) -> DataFrame:
     """Rows whose date of ``dt`` lies in ``[start, end]`` (dates, times or columns; times in
     the bounds are ignored), ascending by epoch with NULL epochs last."""
-    day = F.to_date("dt")
     lo = F.to_date(start if isinstance(start, Column) else F.lit(start))
     hi = F.to_date(end if isinstance(end, Column) else F.lit(end))
-    return (estimates.where((day >= lo) & (day <= hi))
+    # The date test as a time range (midnight of the first day up to midnight after the last),
+    # which reaches the Parquet scan when the bounds are values.
+    after = F.col("dt") >= lo.cast("timestamp_ntz")
+    before = F.col("dt") < F.date_add(hi, 1).cast("timestamp_ntz")
+    return (estimates.where(after & before)
             .orderBy(F.col("epoch").asc_nulls_last(), "seq_id"))
 
 

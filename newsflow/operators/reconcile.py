@@ -25,14 +25,26 @@ def _all_null_safe_mean(c: Column) -> Column:
     return F.when(F.count(c) == F.count(F.lit(1)), F.avg(c))
 
 
-def estimate_tail(estimates: DataFrame, network: int = 0, rows: int = 50000) -> DataFrame:
-    """Rows of ``network`` with ``seq_id >= max(seq_id) - (rows - 1)``, the maximum taken over
-    the whole table (all networks); ``rows = -1`` keeps all the network's rows."""
+def _id_range(estimates: DataFrame, network: int, rows: int, anchor: int | None) -> DataFrame:
+    # The bound enters as a literal, so it reaches the Parquet scan and an append-ordered
+    # table is read only near its tail (row groups below the bound are skipped).
     mine = estimates.where(F.col("network") == F.lit(network))
+    if anchor is None:
+        return mine.where(F.lit(False))
     if rows == -1:
         return mine
-    top = estimates.select(F.max("seq_id")).scalar()
-    return mine.where(F.col("seq_id") >= top - F.lit(rows - 1))
+    return mine.where(F.col("seq_id") >= F.lit(anchor - (rows - 1)))
+
+
+def estimate_tail(estimates: DataFrame, network: int = 0, rows: int = 50000) -> DataFrame:
+    """Rows of ``network`` with ``seq_id >= max(seq_id) - (rows - 1)``, the maximum taken over
+    the whole table (all networks); ``rows = -1`` keeps all the network's rows.
+
+    The maximum is computed first, as one aggregated value, so the id bound is pushed down."""
+    if rows == -1:
+        return estimates.where(F.col("network") == F.lit(network))
+    top = estimates.agg(F.max("seq_id")).first()[0]
+    return _id_range(estimates, network, rows, top)
 
 
 def estimate_tail_as_of(estimates: DataFrame, network: int, rows: int, last_epoch) -> DataFrame:
@@ -40,11 +52,8 @@ def estimate_tail_as_of(estimates: DataFrame, network: int, rows: int, last_epoc
     ``last_epoch`` (a number or a column; over the whole table), with no upper bound.
     No anchor, no rows."""
     bound = last_epoch if isinstance(last_epoch, Column) else F.lit(last_epoch)
-    anchor = estimates.where(F.col("epoch") <= bound).select(F.max("seq_id")).scalar()
-    mine = estimates.where((F.col("network") == F.lit(network)) & anchor.isNotNull())
-    if rows == -1:
-        return mine
-    return mine.where(F.col("seq_id") >= anchor - F.lit(rows - 1))
+    anchor = estimates.where(F.col("epoch") <= bound).agg(F.max("seq_id")).first()[0]
+    return _id_range(estimates, network, rows, anchor)
 
 
 def observed_scaffold(sample: DataFrame) -> DataFrame:

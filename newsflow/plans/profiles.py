@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,9 +40,13 @@ def newest_estimates(spark: SparkSession, tables_dir: str, n: int = 1000) -> Dat
 def history_window(spark: SparkSession, tables_dir: str, start=None, end=None, days: int = 7) -> DataFrame:
     """Estimate rows dated between two dates (default: the last ``days`` dates up to the newest row)."""
     est = read_table(spark, tables_dir, "peer_estimates")
-    newest_day = est.select(F.to_date(F.max("dt"))).scalar()
-    end = newest_day if end is None else end
-    start = F.date_sub(newest_day, days - 1) if start is None else start
+    if start is None or end is None:
+        # The newest date is read first, as one value, so the window's bounds push down.
+        newest_day = est.agg(F.to_date(F.max("dt"))).first()[0]
+        if newest_day is None:
+            return P.history_window(est.where(F.lit(False)), "1970-01-01", "1970-01-01")
+        end = newest_day if end is None else end
+        start = newest_day - datetime.timedelta(days=days - 1) if start is None else start
     return P.history_window(est, start, end)
 
 

@@ -87,3 +87,16 @@ def test_report_tables_are_replaced_on_refresh(spark, scratch, sf001):
     RP.comparison_series(spark, sf001, out_dir=series_root)
     RP.comparison_series(spark, sf001, out_dir=series_root)
     assert read_current(spark, series_root).count() == RP.comparison_series(spark, sf001).count()
+
+
+def test_history_window_keeps_whole_days(spark):
+    import datetime as dt
+    from newsflow.operators import profiles as P
+    from newsflow.sources.tables import PEER_ESTIMATES
+    # Made-up estimate rows around the window's edges, one without a time.
+    times = [dt.datetime(2024, 3, 3, 23, 59, 59), dt.datetime(2024, 3, 4, 0, 0), dt.datetime(2024, 3, 5, 23, 59, 59, 999999),
+             dt.datetime(2024, 3, 6, 0, 0), None]
+    rows = [(i, t, 0, 1, 1000 - i, True, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0) for i, t in enumerate(times)]
+    est = spark.createDataFrame(rows, PEER_ESTIMATES)
+    got = [r.seq_id for r in P.history_window(est, "2024-03-04 18:00:00", dt.date(2024, 3, 5)).collect()]
+    assert got == [2, 1]
