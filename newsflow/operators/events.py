@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsflow.operators.lookups import broadcast_if_small
+
 EXTRA_EVENT_COUNTRIES = ["DK"]  # listed for events in addition to the peer countries
 
 OUTPUT = ["globaleventid", "sqldate", "country", "tone", "peer"]
@@ -21,8 +23,8 @@ def event_countries(peers: DataFrame) -> DataFrame:
 
 
 def _listed(events: DataFrame, peers: DataFrame) -> DataFrame:
-    # A few dozen codes: broadcast for the semi join.
-    codes = F.broadcast(event_countries(peers).withColumnRenamed("country", "actiongeo_countrycode"))
+    # A few dozen codes: broadcast for the semi join once the size is checked.
+    codes = broadcast_if_small(event_countries(peers).withColumnRenamed("country", "actiongeo_countrycode"))
     return events.join(codes, "actiongeo_countrycode", "left_semi")
 
 
@@ -33,6 +35,7 @@ def rank_peers(rows: DataFrame) -> DataFrame:
     joined back."""
     present = rows.select("country").distinct()
     ranked = present.select("country", F.dense_rank().over(Window.orderBy("country")).cast("int").alias("peer"))
+    # At most one row per listed code, a list whose size was checked when it filtered ``rows``.
     return rows.join(F.broadcast(ranked), "country", "inner")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from newsflow.functions import lines as L
 from newsflow.functions.timecols import SLOT_SECONDS, epoch_seconds, seconds_between, slot_ts
+from newsflow.operators.lookups import broadcast_if_small
 
 
 def first_landing(lines: DataFrame) -> DataFrame:
@@ -26,8 +27,8 @@ def first_landing(lines: DataFrame) -> DataFrame:
 
 
 def _codes(peers: DataFrame) -> DataFrame:
-    # The country lookup is a fixed list of a few dozen codes, so it is always broadcast.
-    return F.broadcast(peers.select(F.col("country").alias("_code"), F.col("peer").alias("_peer")))
+    # The country lookup: a few dozen codes, broadcast once its size is checked.
+    return broadcast_if_small(peers.select(F.col("country").alias("_code"), F.col("peer").alias("_peer")))
 
 
 # Parsed pieces the counting jobs read (per-file counts, last tones, tone facts, parsed files).

@@ -1,0 +1,17 @@
+"""Joins with small lookup tables (the country list)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_MAX_ROWS = 10_000  # a lookup with more rows is joined by measured size instead
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``lookup`` marked for broadcast when it holds at most ``max_rows`` rows; otherwise
+    unchanged, so adaptive execution chooses a broadcast or a shuffle join from its measured
+    size. Counting stops after ``max_rows + 1`` rows."""
+    if lookup.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(lookup)
+    return lookup

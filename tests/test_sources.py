@@ -57,3 +57,14 @@ def test_landed_archive_stream(spark, scratch):
     got = spark.read.parquet(out)
     assert got.count() == 4
     assert got.select("file", "landed_ts").distinct().count() == 2
+
+
+def test_lookup_broadcast_only_when_small(spark):
+    from newsflow.operators.lookups import broadcast_if_small
+    small = spark.range(5).withColumnRenamed("id", "k")
+    big = spark.range(50).withColumnRenamed("id", "k")
+    facts = spark.range(1000).select((F.col("id") % 50).alias("k"))
+    hinted = facts.join(broadcast_if_small(small, max_rows=10), "k")._jdf.queryExecution().optimizedPlan().toString()
+    plain = facts.join(broadcast_if_small(big, max_rows=10), "k")._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" in hinted.lower() and "broadcast" not in plain.lower()
+    assert facts.join(broadcast_if_small(big, max_rows=10), "k").count() == 1000
