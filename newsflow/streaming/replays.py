@@ -12,10 +12,13 @@ equals the batch policy over the whole log.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from newsflow.functions.timecols import SLOT_SECONDS
 from newsflow.operators.feed import KEPT_COLUMNS as KEPT
 from newsflow.operators.feed import REPLAY_KEY as KEY
 from newsflow.operators.feed import reason_rows, replay_keys
@@ -28,10 +31,16 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, kept_roo
                   delay: int) -> None:
     per_key = replay_keys(parse_update_messages(batch, keep_text=True), delay)
     stored = read_current(spark, kept_root)
-    if stored is None:
+    earliest = batch.agg(F.min("received_ts")).first()[0] if stored is not None else None
+    if stored is None or earliest is None:
         flagged = per_key.withColumn("_stored", F.lit(False))
     else:
-        seen = stored.select(*KEY).distinct().withColumn("_stored", F.lit(True))
+        # Only keys whose slot ends (plus the delay) at or after the batch's earliest receipt
+        # can make an on-time copy a duplicate; record ids start with the slot time as
+        # fixed-width digits, so the bound is a text range that reaches the Parquet scan.
+        oldest_slot = earliest - datetime.timedelta(seconds=SLOT_SECONDS + delay)
+        recent = stored.where(F.col("gkgrecordid") >= F.lit(oldest_slot.strftime("%Y%m%d%H%M%S")))
+        seen = recent.select(*KEY).distinct().withColumn("_stored", F.lit(True))
         flagged = per_key.join(seen, KEY, "left").withColumn("_stored", F.coalesce("_stored", F.lit(False)))
     flagged = flagged.persist()
     try:

@@ -72,3 +72,33 @@ def test_replay_stream_equals_batch_policy(spark, scratch, sf001):
     want_drops = {r.drop_reason: r.messages for r in FD.dropped_by_reason(parsed).collect()}
     got_drops = {r.drop_reason: r.messages for r in RP.dropped_counts(spark, os.path.join(scratch, "dropped")).collect()}
     assert got_drops == want_drops
+
+
+def test_replay_stream_counts_copies_across_batches(spark, scratch):
+    import datetime as dt
+    # Made-up wire log in two arrival batches: key A kept in the first and copied on time in
+    # the second (twice, exact copies); key B kept in the first and copied in the second after
+    # its deadline (older than the stored keys the second batch looks up); key C with a record
+    # id that names no slot.
+    def msg(peer, rid, count):
+        return (f"{{'dt': '2024-03-04 00:15:00', 'peer': {peer}, 'gkgrecordid': '{rid}', "
+                f"'sqldate': 20240304, 'ActionGeo_CountryCode': 'FR', 'EventCount': {count}}}")
+    t = dt.datetime(2024, 3, 4, 0, 16)
+    first = [(t, msg(1, "20240304000000-1", 4)), (dt.datetime(2024, 3, 3, 23, 46), msg(2, "20240303233000-2", 5))]
+    second = [(t + dt.timedelta(minutes=2), msg(1, "20240304000000-1", 4))] * 2 + \
+             [(t + dt.timedelta(hours=2), msg(2, "20240303233000-2", 5)),
+              (t + dt.timedelta(hours=2), msg(3, "late-id-3", 1))]
+    landing = os.path.join(scratch, "landing")
+    kept, dropped = os.path.join(scratch, "kept"), os.path.join(scratch, "dropped")
+    for i, rows in enumerate([first, second]):
+        _landing_file(spark, rows, "received_ts timestamp_ntz, message string", landing, f"m{i}", 1_700_000_000 + i)
+        RP.start_replay_policy(spark, SQ.read_messages(spark, landing, 1), kept, dropped,
+                               os.path.join(scratch, "ckpt")).awaitTermination()
+    everything = spark.createDataFrame(first + second, "received_ts timestamp_ntz, message string")
+    parsed = parse_update_messages(everything, keep_text=True)
+    assert sorted(map(tuple, read_current(spark, kept).select(*RP.KEPT).collect())) == \
+        sorted(map(tuple, FD.drop_replays(parsed).collect()))
+    got = {r.drop_reason: r.messages for r in RP.dropped_counts(spark, dropped).collect()}
+    assert got == {r.drop_reason: r.messages for r in FD.dropped_by_reason(parsed).collect()}
+    assert got == {"duplicate": 2, "late": 2}
+    assert read_current(spark, kept).count() == 2
