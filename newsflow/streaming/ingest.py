@@ -53,7 +53,14 @@ def process_batch(spark: SparkSession, batch: DataFrame, peers: DataFrame, targe
     batch = batch.persist()
     try:
         landings = batch.groupBy("file").agg(F.min("landed_ts").alias("landed_ts"))
-        fresh_files = new_rows(spark, landings, targets.ledger, ["file"])
+        fresh_files = new_rows(spark, landings, targets.ledger, ["file"]).persist()
+        first, last = fresh_files.agg(F.min("file"), F.max("file")).first()
+        if first is None:
+            fresh_files.unpersist()
+            return
+        # Rows of these files can be stored already only by an earlier attempt at this batch;
+        # the outputs are looked up within the batch's range of file names.
+        within = {"file": (first, last)}
         lines = batch.join(fresh_files, ["file", "landed_ts"], "left_semi")
         verdicts = I.verdicts(lines, peers, columns=I.COUNTED).persist()
         kept = verdicts.where(F.col("reason").isNull())
@@ -67,16 +74,17 @@ def process_batch(spark: SparkSession, batch: DataFrame, peers: DataFrame, targe
             rows = rows.persist()
         if targets.table:
             append_with_seq_id(spark, rows, targets.table, ["file", "country"], ["dt", "file", "country"],
-                               F.col("dt"))
+                               F.col("dt"), within=within)
         if targets.feed:
-            append_once(spark, messages, targets.feed, ["file", "country"])
+            append_once(spark, messages, targets.feed, ["file", "country"], within=within)
         if targets.quarantine:
-            append_once(spark, I.quarantine(verdicts), targets.quarantine, ["file", "line_no"])
+            append_once(spark, I.quarantine(verdicts), targets.quarantine, ["file", "line_no"], within=within)
         # The ledger is written last: a batch that fails before this point is redone in full,
         # and the keyed appends above skip what it had already stored.
         append_once(spark, fresh_files, targets.ledger, ["file"])
         rows.unpersist()
         verdicts.unpersist()
+        fresh_files.unpersist()
     finally:
         batch.unpersist()
 
