@@ -116,10 +116,10 @@ def choose_cutoffs(labelled: DataFrame, cutoffs: dict[str, list[float]] = CUTOFF
     beyond = F.filter("cells", lambda c: c["passed"] >= F.size("steps") - F.col("i"))
     total = lambda name: F.aggregate(beyond, F.lit(0).cast("long"), lambda a, c: a + c[name])
     table = table.select("stratum", "rule", "i", "cutoff", "n", total("good").alias("good"), total("bad").alias("bad"))
-    strata = table.agg(F.count_distinct("stratum").alias("strata"))
-    level = error / (F.greatest("strata", F.lit(1)) * len(cutoffs))
+    strata = labelled.agg(F.count_distinct("stratum")).first()[0]
+    level = error / (max(1, strata) * len(cutoffs))
     order = Window.partitionBy("stratum", "rule").orderBy("i")
-    certified = table.crossJoin(F.broadcast(strata)).withColumn("holds", F.min(binomial_tail(F.col("good"), F.col("n"), risk) <= level).over(order))
+    certified = table.withColumn("holds", F.min(binomial_tail(F.col("good"), F.col("n"), risk) <= level).over(order))
     gain = F.col("bad") - GOOD_WEIGHT * F.col("good")
     return certified.filter("holds").groupBy("stratum", "rule").agg(F.max_by(
         F.struct("cutoff", "good", "bad"), F.struct(gain, -F.col("i"))).alias("best")).select("stratum", "rule", "best.*").filter(
