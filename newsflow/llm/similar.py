@@ -4,8 +4,7 @@ Jaccard distance is a metric, but unrelated texts are all at distance 1 from any
 pivots alone can't part them. The join therefore works in two steps:
 
 1. *Regions.* A few minima of hashed shingles are the pivots of each text. Texts that share a pivot form a region
-   around its smallest member; distances to that member are computed exactly. This links near copies in time
-   linear in the size of a group.
+   and are compared exactly until they are connected. This joins near copies in time about linear in their number.
 2. *Windows.* Two texts within reach of each other must also share one of their first shingles, in one fixed
    order of all shingles, because only a fifth of them may differ. Each text is replicated to the regions
    of those shingles. Only pairs that step 1 left in different groups meet there, sizes and places in the order
@@ -28,7 +27,8 @@ from newsflow.llm.stage import stored
 
 WORDS = 5  # per shingle
 PERCENT = 80  # least Jaccard similarity
-PIVOTS = 6  # per text, in step 1
+PIVOTS = 3  # per text, in step 1; each is made of two minima, which unrelated texts rarely share
+REGION = 256  # sets of a region that are compared in one place
 BUCKETS = 128  # of the profile that bounds distances
 FREQUENT = 40  # documents with a shingle that make it frequent
 FREQUENT_HERE = 3  # documents of one run that make it worth reporting
@@ -42,7 +42,7 @@ _byte = _random.integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(
 _byte[65:91] = _byte[97:123]  # A-Z as a-z
 _blank = np.isin(np.arange(256), [32, *range(9, 14)])
 _place = _random.integers(1, 1 << 63, WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
-_salts = _random.integers(1, 1 << 63, PIVOTS, np.uint64)
+_salts = _random.integers(1, 1 << 63, (PIVOTS, 2), np.uint64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -130,7 +130,8 @@ def describe(texts: DataFrame) -> DataFrame:
                     rows.append((0, None, None, None))
                     continue
                 key = set_id(x)
-                pivots = [int(mix(x ^ s).min().astype(np.int64)) for s in _salts]
+                least = np.array([[mix(x ^ salt).min() for salt in pair] for pair in _salts])
+                pivots = mix(least[:, 0] + mix(least[:, 1])).view(np.int64).tolist()
                 profile = np.minimum(np.bincount((x >> np.uint64(20)).astype(np.int64) % BUCKETS, minlength=BUCKETS), 255).astype(np.uint8)
                 rows.append((len(x), key, pivots, profile.tobytes()))
                 if key not in seen:  # copies count once
@@ -175,7 +176,7 @@ def windows(texts: DataFrame, common: np.ndarray) -> DataFrame:
             shingles, keys, places = [], [], []
             for key, x in sets:
                 may = np.flatnonzero(bits[(x >> np.uint64(44)).astype(np.int64)])
-                late = may[np.isin(x[may], common)] if len(may) else may
+                late = may[common[np.searchsorted(common, x[may]) % len(common)] == x[may]] if len(may) else may
                 if len(late):
                     x = np.concatenate([np.delete(x, late), x[late]])
                 n = len(x)
@@ -228,41 +229,72 @@ def within_reach(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").filter(100 * F.least("na", "nb") >= PERCENT * F.greatest("na", "nb")).mapInArrow(run, "a long, b long")
 
 
-def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) of set ids whose sets are similar, compared shingle by shingle.
+def gathered(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """The sets whose ids are in ``ids`` (id), hashed anew from the texts: id, shingles.
 
-    A bitmap of fixed size tells which texts to hash for it; a false hit costs a row, no more."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(F.pmod("id", F.lit(FILTER_BITS)).alias("bit"))
-    blocks = ids.groupBy((F.col("bit") / 64).cast("int").alias("block")).agg(
+    A bitmap of fixed size tells which to return; a false hit costs a row, no more."""
+    blocks = ids.select(F.pmod("id", F.lit(FILTER_BITS)).alias("bit")).groupBy((F.col("bit") / 64).cast("int").alias("block")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bit") % 64).cast("int"))).alias("bits")).collect()
-    if not blocks:
-        return pairs.limit(0)
     bitmap = np.zeros(FILTER_BITS // 64, np.int64)
     bitmap[[r["block"] for r in blocks]] = [r["bits"] for r in blocks]
     wanted = texts.sparkSession.sparkContext.broadcast(bitmap.view(np.uint8))
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = wanted.value
         for found in first_seen(batches):
             found = [(k, x) for k, x in found if bits[(k % FILTER_BITS) >> 3] >> (k & 7) & 1]
             yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.int64()), pa.array([x.tobytes() for _, x in found], pa.binary())],
                                              names=["id", "shingles"])
 
+    return (texts if blocks else texts.limit(0)).mapInArrow(run, "id long, shingles binary").dropDuplicates(["id"])
+
+
+def similar(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether two sorted sets are at least ``PERCENT`` similar."""
+    if 100 * min(len(x), len(y)) < PERCENT * max(len(x), len(y)):
+        return False
+    both = np.sort(np.concatenate([x, y]))
+    common = int((both[1:] == both[:-1]).sum())
+    return 100 * common >= PERCENT * (len(both) - common)
+
+
+def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) of set ids whose sets are similar, compared shingle by shingle."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for p, q in zip(batch.column("p"), batch.column("q")):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (p, q))
-                both = np.sort(np.concatenate([x, y]))
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= PERCENT * (len(both) - common))
+            keep = [similar(*(np.frombuffer(v.as_buffer(), np.uint64) for v in pair)) for pair in zip(batch.column("p"), batch.column("q"))]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sets = texts.mapInArrow(gather, "id long, shingles binary").dropDuplicates(["id"])
+    sets = gathered(pairs.select(F.explode(F.array("a", "b")).alias("id")), texts)
     side = lambda key, value: sets.select(F.col("id").alias(key), F.col("shingles").alias(value))
     return pairs.join(side("a", "p"), "a").join(side("b", "q"), "b").select("a", "b", "p", "q").mapInArrow(compare, "a long, b long")
 
 
+def region_links(sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) that connect similar sets with a common pivot.
+
+    Regions of more than ``REGION`` sets are dealt into parts, by another deal for each pivot. In a part, sets
+    that are already connected are not compared, so a group of near copies takes about one comparison each."""
+    members = sets.select("set_id", F.explode("pivots").alias("pivot"))
+    sizes = members.groupBy("pivot").agg(F.count("*").alias("size")).filter("size > 1")
+    part = F.pmod(F.xxhash64("set_id", "pivot"), F.ceil(F.col("size") / REGION)).alias("part")
+    members = stored(members.join(sizes, "pivot").select(F.col("set_id").alias("id"), "pivot", part), "regions")
+
+    def link(region: pa.Table) -> pa.Table:
+        ids = region.column("id").to_pylist()
+        shingles = [np.frombuffer(v.as_buffer(), np.uint64) for v in region.column("shingles")]
+        group, links = list(range(len(ids))), []
+        for i in range(len(ids)):
+            for j in range(i):
+                if group[i] != group[j] and similar(shingles[i], shingles[j]):
+                    old, new = group[i], group[j]
+                    group = [new if g == old else g for g in group]
+                    links.append((ids[i], ids[j]))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return members.join(gathered(members, texts), "id").groupBy("pivot", "part").applyInArrow(link, "a long, b long")
+
+
 def cross_pairs(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs (a, b) of sets in different ``groups`` that share a first shingle and may be similar by size and by
     the places of what they share."""
@@ -297,11 +329,7 @@ def join_similar(docs: DataFrame) -> DataFrame:
     sets = stored(every.filter("n > 0").groupBy("set_id", "n").agg(
         F.min("doc_id").alias("doc_id"), F.any_value("pivots").alias("pivots"), F.any_value("profile").alias("profile")), "distinct-sets")
 
-    members = sets.select("set_id", F.explode("pivots").alias("pivot"))
-    centres = members.groupBy("pivot").agg(F.min("set_id").alias("a"), F.max("set_id").alias("z")).filter("a < z")
-    near = members.join(centres, "pivot").filter("set_id <> a").select("a", F.col("set_id").alias("b")).distinct()
-    links = verified(stored(within_reach(near, sets), "region-pairs"), texts)
-    groups = connected(links)
+    groups = connected(region_links(sets, texts))
 
     pairs = stored(within_reach(cross_pairs(stored(shared(windows(texts, common)), "windows"), groups), sets), "window-pairs")
     group_of = lambda c: F.coalesce(F.col(f"{c}.component"), F.col(c + "_id"))
