@@ -32,8 +32,9 @@ from pyspark.sql import types as T
 
 WORD_END = "</w>"
 END = "\0"  # stands for the word end inside the automaton; byte-level characters never include it
-UNIT_LIMIT = 1_200_000  # units that a worker remembers before it starts afresh
-PAIR_LIMIT = 2_000_000
+UNIT_LIMIT = 400_000  # units that a worker remembers before it starts afresh
+PAIR_LIMIT = 500_000
+SLICE = 2_000_000  # characters that are encoded at a time
 BYTE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
@@ -68,11 +69,13 @@ class Units(dict):
     def assemble(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``units`` in order, and how many each unit has."""
         at = np.fromiter(map(self.__getitem__, units), np.int64, len(units))
-        ids, starts = np.array(self.ids, np.int32), np.array(self.starts, np.int64)
+        starts = np.frombuffer(self.starts, np.int64)[at]
+        sizes = np.frombuffer(self.starts, np.int64)[at + 1] - starts
+        ids = np.frombuffer(self.ids, np.int32)[spans(starts, sizes)]
         if len(self) > UNIT_LIMIT:
-            self.__init__(self.encode)
-        sizes = starts[at + 1] - starts[at]
-        return ids[spans(starts[at], sizes)], sizes
+            self.clear()
+            self.ids, self.starts = array("i"), array("q", [0])
+        return ids, sizes
 
 
 def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -81,7 +84,25 @@ def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))
 
 
-class WordEncoder:
+class Encoder:
+    """Encodes any number of texts, a slice at a time."""
+
+    def encode_slice(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        raise NotImplementedError
+
+    def encode_batch(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after the other, and the number of ids of each text."""
+        done, start, size = [(np.zeros(0, np.int32), np.zeros(0, np.int64))], 0, 0
+        for i, text in enumerate(texts, 1):
+            size += len(text)
+            if size > SLICE or i == len(texts):
+                done.append(self.encode_slice(texts[start:i]))
+                start, size = i, 0
+        ids, sizes = zip(*done)
+        return np.concatenate(ids), np.concatenate(sizes)
+
+
+class WordEncoder(Encoder):
     """Encoder and decoder of a BPE vocabulary with word ends."""
 
     def __init__(self, definition: str):
@@ -195,8 +216,7 @@ class WordEncoder:
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
         return text.lower()
 
-    def encode_batch(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts one after the other, and the number of ids of each text."""
+    def encode_slice(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         units: list[str] = []
         counts = np.empty(len(texts), np.int64)
         marks: list[tuple[int, int]] = []
@@ -239,7 +259,7 @@ class WordEncoder:
             len(sizes), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data)))
 
 
-class ByteEncoder:
+class ByteEncoder(Encoder):
     """Encoder of a byte-level BPE vocabulary that keeps white space."""
 
     #: White space other than the blank and the line end.
@@ -263,8 +283,7 @@ class ByteEncoder:
             return [*units.ids[units.starts[k]:units.starts[k + 1]], *self.encode(unit[-1])]
         return self.encode(unit)
 
-    def encode_batch(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts one after the other, and the number of ids of each text."""
+    def encode_slice(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         units: list[str] = []
         counts = np.empty(len(texts), np.int64)
         whole: dict[int, list[int]] = {}
