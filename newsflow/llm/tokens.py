@@ -32,9 +32,10 @@ from pyspark.sql import types as T
 
 WORD_END = "</w>"
 END = "\0"  # stands for the word end inside the automaton; byte-level characters never include it
-UNIT_LIMIT = 400_000  # units that a worker remembers before it starts afresh
+UNIT_LIMIT = 300_000  # units that a worker remembers before it starts afresh
 PAIR_LIMIT = 500_000
-SLICE = 2_000_000  # characters that are encoded at a time
+SLICE = 1_000_000  # characters that are encoded at a time
+DECODED = 200_000  # ids that are decoded at a time
 BYTE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
@@ -103,7 +104,7 @@ class Encoder:
 
 
 class WordEncoder(Encoder):
-    """Encoder and decoder of a BPE vocabulary with word ends."""
+    """Encoder of a BPE vocabulary with word ends."""
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
@@ -130,10 +131,6 @@ class WordEncoder(Encoder):
         self.automaton.make_automaton()
         self.pairs: dict[tuple[int, int], bool] = {}
         self.units = Units(self.encode_unit)
-        names = {**{v: k for k, v in vocab.items()}, **{v: k for k, v in self.special.items()}}
-        parts = [names.get(i, "").encode() + b" " for i in range(max(names) + 1)]
-        self.token_bytes = np.frombuffer(b"".join(parts), np.uint8)
-        self.token_starts = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
 
     def merge(self, word: str) -> list[int]:
         """Ids of ``word`` (which may end in ``END``) by applying the merge rules one by one; used for
@@ -244,19 +241,40 @@ class WordEncoder(Encoder):
             return regex.split(r"\s+", text)
         return text.split()
 
+
+class Decoder:
+    """Token strings in one array of bytes, with the place where each starts."""
+
+    def __init__(self, definition: str):
+        spec = json.loads(definition)
+        names = {v: k for k, v in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+        parts = [names.get(i, "").encode() + b" " for i in range(max(names) + 1)]
+        self.data = np.frombuffer(b"".join(parts), np.uint8)
+        self.starts = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
+
     def decode_batch(self, ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
-        """Each text's token strings joined by one blank, gathered through the offset table."""
-        starts = self.token_starts[ids]
-        widths = self.token_starts[ids + 1] - starts
-        ends = np.cumsum(widths)
-        row_ends = np.concatenate([[0], ends])[np.cumsum(sizes)] if len(sizes) else np.zeros(0, np.int64)
+        """Each text's token strings joined by one blank."""
+        ends = np.cumsum(sizes)
+        cuts, row = [pa.array([], pa.string())], 0
+        while row < len(sizes):
+            begin = ends[row] - sizes[row]
+            stop = max(row + 1, int(np.searchsorted(ends, begin + DECODED, side="right")))
+            cuts.append(self.decode_slice(ids[begin:ends[stop - 1]], sizes[row:stop]))
+            row = stop
+        return pa.concat_arrays(cuts)
+
+    def decode_slice(self, ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        starts = self.starts[ids]
+        widths = self.starts[ids + 1] - starts
+        ends = np.concatenate([[0], np.cumsum(widths)])
+        row_ends = ends[np.cumsum(sizes)]
         row_starts = np.concatenate([[0], row_ends[:-1]])
-        keep = np.ones(int(ends[-1]) if len(ends) else 0, bool)
+        keep = np.ones(int(ends[-1]), bool)
         keep[row_ends[row_ends > row_starts] - 1] = False  # no blank after the last token
-        data = self.token_bytes[spans(starts, widths)][keep]
+        data = self.data[spans(starts, widths)][keep]
         offsets = np.concatenate([[0], np.cumsum(np.maximum(row_ends - row_starts - 1, 0))])
         return pa.LargeStringArray.from_buffers(
-            len(sizes), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data)))
+            len(sizes), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))).cast(pa.string())
 
 
 class ByteEncoder(Encoder):
@@ -326,11 +344,11 @@ class ByteEncoder(Encoder):
         return ids + self.encode(text[start:])
 
 
-_loaded: dict[tuple[type, int], WordEncoder | ByteEncoder] = {}
+_loaded: dict[tuple[type, int], object] = {}
 
 
 def encoder(kind: type, definition: str):
-    """The worker's encoder for ``definition``, built once."""
+    """The worker's encoder or decoder for ``definition``, built once."""
     key = (kind, hash(definition))
     if key not in _loaded:
         _loaded[key] = kind(definition)
@@ -363,11 +381,11 @@ def decode(encoded: DataFrame, definition: str, ids: str = "token_ids", text: st
     names = [f.name for f in kept]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = encoder(WordEncoder, definition)
+        words = encoder(Decoder, definition)
         for batch in batches:
             column = batch.column(ids)
             sizes = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
             out = words.decode_batch(column.flatten().to_numpy(zero_copy_only=False), sizes)
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), out.cast(pa.string())], [*names, text])
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), out], [*names, text])
 
     return encoded.select(*names).mapInArrow(run, T.StructType([*kept, T.StructField(text, T.StringType())]))
