@@ -18,6 +18,8 @@ MIN_LOCATION_PARTS = 3
 LOCATION_TYPES = (1, 2, 3, 4, 5)
 RECORD_ID_PATTERN = "^[0-9]{14}-[0-9]+\\z"
 INTEGER_PATTERN = "^-?[0-9]+\\z"
+# A decimal number; casts alone would also take type suffixes and hexadecimal floats.
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 REPLACEMENT_CHAR = "\ufffd"  # U+FFFD, left by a failed decode
 
 # Verdict reasons, in the order the checks run; the first failing check names the line.
@@ -55,7 +57,7 @@ def parse_columns(value: Column) -> dict[str, Column]:
         "url": field(parts, 4),
         "locations": field(parts, 10),
         "n_tones": F.size(tones),
-        "tone": F.get(tones, 0).try_cast("double"),
+        "tone": F.when(F.get(tones, 0).rlike(NUMBER_PATTERN), F.get(tones, 0).try_cast("double")),
         "n_loc_parts": F.size(loc),
         "loc_type_text": F.get(loc, 0),
         "loc_country": F.get(loc, 2),
@@ -65,7 +67,7 @@ def parse_columns(value: Column) -> dict[str, Column]:
 def verdict_reason(value: Column, n_fields: Column, record_id: Column, n_tones: Column, tone: Column,
                    locations: Column, n_loc_parts: Column, loc_type_text: Column, known_country: Column) -> Column:
     """The first failing check, or NULL for a kept line. ``known_country`` is true when part 2 is a listed code."""
-    loc_type = F.when(loc_type_text.rlike(INTEGER_PATTERN), loc_type_text.try_cast("int"))
+    loc_type = F.when(loc_type_text.rlike(INTEGER_PATTERN), loc_type_text.try_cast("decimal(38,0)"))
     return (
         F.when(F.instr(value, REPLACEMENT_CHAR) > 0, F.lit("decode"))
         .when(n_fields != FIELD_COUNT, F.lit("fields"))

@@ -18,9 +18,9 @@ def unix_zero() -> Column:
 
 
 def slot_ts(text: Column) -> Column:
-    """The first 14 characters of ``text`` as a UTC time, NULL when they are not 14 digits."""
+    """The first 14 characters of ``text`` as a UTC time, NULL when they are no 14 digits or no real time."""
     head = F.substring(text, 1, 14)
-    return F.when(head.rlike("^[0-9]{14}$"), F.to_timestamp_ntz(head, F.lit("yyyyMMddHHmmss")))
+    return F.when(head.rlike("^[0-9]{14}$"), F.try_to_timestamp(head, F.lit("yyyyMMddHHmmss")).cast("timestamp_ntz"))
 
 
 def epoch_seconds(ts: Column) -> Column:

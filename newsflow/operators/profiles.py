@@ -52,7 +52,7 @@ def history_window(estimates: DataFrame, start, end) -> DataFrame:
 
 def fill_sentinel(df: DataFrame, value: float = -1.0) -> DataFrame:
     """NULL measures (state, avg, sum, max, min, count) shown as ``value``; other columns unchanged."""
-    return df.fillna(value, subset=MEASURES)
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(value)) for c in MEASURES})
 
 
 def plot_cache_rows(estimates: DataFrame, n: int = 50000, network: int = 0) -> DataFrame:

@@ -53,13 +53,14 @@ def country_event_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.country_profile(read_table(spark, tables_dir, "event_records"))
 
 
-def purge_events(spark: SparkSession, tables_dir: str, ids=None, purge_all: bool = False) -> DataFrame:
-    """The event table after a purge. By default the events without a country code, which
-    can never be published, are purged; ``purge_all`` empties the table."""
+UNPUBLISHED = "unpublished"
+
+
+def purge_events(spark: SparkSession, tables_dir: str, ids=UNPUBLISHED) -> DataFrame:
+    """The event table after a purge of ``ids``; ``None`` purges all rows. By default the events
+    without a country code, which can never be published, are purged."""
     events = read_table(spark, tables_dir, "event_records")
-    if purge_all:
-        return V.purge_events(events, None)
-    if ids is None:
+    if isinstance(ids, str):
         ids = events.where(F.col("actiongeo_countrycode").isNull()).select("globaleventid")
     return V.purge_events(events, ids)
 

@@ -26,8 +26,8 @@ PARSED_COLUMNS = ["received_ts", "dt", "peer", "gkgrecordid", "globaleventid", "
 
 
 def wall_time(text: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` text as ``timestamp_ntz``; NULL when it has another shape."""
-    return F.when(text.rlike(DATETIME_PATTERN), F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd HH:mm:ss")))
+    """``yyyy-MM-dd HH:mm:ss`` text as ``timestamp_ntz``; NULL when it has another shape or names no real time."""
+    return F.when(text.rlike(DATETIME_PATTERN), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"))
 
 
 def _typed(messages: DataFrame) -> DataFrame:
