@@ -51,6 +51,7 @@ def parse_columns(value: Column) -> dict[str, Column]:
     tones = tone_parts(parts)
     loc = first_location_parts(parts)
     return {
+        "undecoded": F.instr(value, REPLACEMENT_CHAR) > 0,
         "n_fields": F.size(parts),
         "record_id": field(parts, 0),
         "source": field(parts, 3),
@@ -64,12 +65,12 @@ def parse_columns(value: Column) -> dict[str, Column]:
     }
 
 
-def verdict_reason(value: Column, n_fields: Column, record_id: Column, n_tones: Column, tone: Column,
+def verdict_reason(undecoded: Column, n_fields: Column, record_id: Column, n_tones: Column, tone: Column,
                    locations: Column, n_loc_parts: Column, loc_type_text: Column, known_country: Column) -> Column:
     """The first failing check, or NULL for a kept line. ``known_country`` is true when part 2 is a listed code."""
     loc_type = F.when(loc_type_text.rlike(INTEGER_PATTERN), loc_type_text.try_cast("decimal(38,0)"))
     return (
-        F.when(F.instr(value, REPLACEMENT_CHAR) > 0, F.lit("decode"))
+        F.when(undecoded, F.lit("decode"))
         .when(n_fields != FIELD_COUNT, F.lit("fields"))
         .when(~record_id.rlike(RECORD_ID_PATTERN), F.lit("id"))
         .when((n_tones != TONE_COUNT) | tone.isNull(), F.lit("tone"))

@@ -12,18 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions import lines as L
-from newsflow.functions.timecols import SLOT_SECONDS, epoch_seconds, seconds_between, slot_ts
+from newsflow.functions.timecols import SLOT_SECONDS, seconds_between, slot_ts
 from newsflow.operators.lookups import broadcast_if_small
 
 
-def first_landing(lines: DataFrame) -> DataFrame:
-    """Rows of each file's earliest landing (copies not yet removed).
+def first_landing(lines: DataFrame, landings: DataFrame | None = None) -> DataFrame:
+    """Rows of each file's earliest landing, or of its landing in ``landings`` (one row of
+    ``file, landed_ts`` per file); copies are not yet removed.
 
-    The per-file minimum is one small row per file; the semi join lets adaptive execution
-    broadcast it when it is small and shuffle otherwise.
+    Adaptive execution broadcasts the landings when they are small and shuffles otherwise. An
+    inner join, unlike a semi join, stays above the columns computed from ``lines``, so what
+    is shuffled then are the columns given here and not the text that they were parsed from.
     """
-    first = lines.groupBy("file").agg(F.min("landed_ts").alias("landed_ts"))
-    return lines.join(first, ["file", "landed_ts"], "left_semi")
+    if landings is None:
+        landings = lines.groupBy("file").agg(F.min("landed_ts").alias("landed_ts"))
+    return lines.join(landings, ["file", "landed_ts"])
 
 
 def _codes(peers: DataFrame) -> DataFrame:
@@ -35,25 +38,28 @@ def _codes(peers: DataFrame) -> DataFrame:
 COUNTED = ["batch_ts", "gkgrecordid", "sqldate", "country", "peer", "tone"]
 
 
-def verdicts(lines: DataFrame, peers: DataFrame, keep_value: bool = True,
-             columns: list[str] | None = None) -> DataFrame:
+def verdicts(lines: DataFrame, peers: DataFrame, keep_value: bool | str = True,
+             columns: list[str] | None = None, landings: DataFrame | None = None) -> DataFrame:
     """One row per distinct line of each file's first landing with ``status``, ``reason``
     and the parsed pieces: ``gkgrecordid, serial, batch_ts, sqldate, source, url,
     location_type, country, peer, tone`` (typed pieces are NULL unless the line is kept).
 
     ``columns`` limits the parsed pieces to those named, before copies are removed, so the
-    shuffle that removes them carries only what the caller reads.
+    shuffle that removes them carries only what the caller reads. ``keep_value="rejected"``
+    keeps the text of rejected lines only. ``landings`` names each file's landing to use
+    instead of its earliest.
     """
     p = L.parse_columns(F.col("value"))
-    parsed = first_landing(lines).select("file", "line_no", "value", *[c.alias(k) for k, c in p.items()])
+    parsed = lines.select("file", "line_no", "landed_ts", "value", *[c.alias(k) for k, c in p.items()])
     joined = parsed.join(_codes(peers), F.col("loc_country") == F.col("_code"), "left")
-    reason = L.verdict_reason(F.col("value"), F.col("n_fields"), F.col("record_id"), F.col("n_tones"),
+    reason = L.verdict_reason(F.col("undecoded"), F.col("n_fields"), F.col("record_id"), F.col("n_tones"),
                               F.col("tone"), F.col("locations"), F.col("n_loc_parts"),
                               F.col("loc_type_text"), F.col("_peer").isNotNull())
     kept = reason.isNull()
+    value = F.when(L.status_of(reason) == "rejected", F.col("value")) if keep_value == "rejected" else F.col("value")
     out = joined.select(
-        "file", "line_no",
-        *(["value"] if keep_value else []),
+        "file", "line_no", "landed_ts",
+        *([value.alias("value")] if keep_value else []),
         reason.alias("reason"),
         F.when(kept, F.col("record_id")).alias("gkgrecordid"),
         F.when(kept, L.serial_of(F.col("record_id"))).alias("serial"),
@@ -66,7 +72,12 @@ def verdicts(lines: DataFrame, peers: DataFrame, keep_value: bool = True,
         F.when(kept, F.col("_peer")).alias("peer"),
         F.when(kept, F.col("tone")).alias("tone"),
     )
-    if columns is not None:
+    if landings is None:
+        landings = lines.groupBy("file").agg(F.min("landed_ts").alias("landed_ts"))
+    out = first_landing(out, landings)
+    if columns is None:
+        out = out.drop("landed_ts")
+    else:
         out = out.select("file", "line_no", *(["value"] if keep_value else []), "reason", *columns)
     # Copies of a line within one landing are identical rows, so a hash distinct removes them.
     return out.distinct().withColumn("status", L.status_of(F.col("reason")))
@@ -129,7 +140,7 @@ def news_items(lines: DataFrame) -> DataFrame:
     part 2 of the first location as written, NULL when there is none.
     """
     p = L.parse_columns(F.col("value"))
-    rows = first_landing(lines).select("file", "line_no", *[c.alias(k) for k, c in p.items()])
+    rows = first_landing(lines.select("file", "line_no", "landed_ts", *[c.alias(k) for k, c in p.items()]))
     ok = (F.col("n_fields") == L.FIELD_COUNT) & F.col("record_id").rlike(L.RECORD_ID_PATTERN)
     has_loc = (F.col("locations") != "") & (F.col("n_loc_parts") >= L.MIN_LOCATION_PARTS)
     return (rows.where(ok).select(
@@ -161,7 +172,3 @@ def file_landings(lines: DataFrame, max_delay: int = 240) -> DataFrame:
         "file", slot.alias("slot_ts"), "landings", "first_landed_ts", "last_landed_ts",
         delay.alias("delay_seconds"), (delay > F.lit(max_delay)).alias("late"), "lines",
     )
-
-
-def batch_epoch(batch_ts_col: str = "batch_ts"):
-    return epoch_seconds(F.col(batch_ts_col))

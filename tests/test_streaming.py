@@ -3,11 +3,13 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from newsflow.operators import counts as C
 from newsflow.operators import ingest as I
 from newsflow.operators import quantize as Q
+from newsflow.operators.feed import count_messages, tone_messages
 from newsflow.sinks.tables import read_current
 from newsflow.streaming import ingest as S
 from newsflow.streaming import quantize as SQ
@@ -52,6 +54,34 @@ def test_ingest_stream_equals_batch_across_restart(spark, scratch):
     assert sorted(r.seq_id for r in read_current(spark, targets.table).collect()) == list(range(1, len(want) + 1))
 
 
+@pytest.mark.parametrize("kind", ["count", "tone"])
+def test_landing_split_over_batches_loses_nothing(spark, scratch, kind):
+    name, t = "20240304000000.s00.articles.csv", dt.datetime(2024, 3, 4, 0, 16)
+    rows = [(name, n, t, v) for n, v, _ in CASES]
+    rows += [(name, 100 + n, t, line(record_id=f"20240304000000-{n}", locations="1#x#UK")) for n in range(6)]
+    again = [(name, n, t + dt.timedelta(hours=1), v) for _, n, _, v in rows]
+    peers = spark.createDataFrame(PEERS, "country string, peer int")
+    targets = S.IngestTargets(ledger=os.path.join(scratch, "ledger"), feed=os.path.join(scratch, "feed"),
+                              table=os.path.join(scratch, "counts") if kind == "count" else None,
+                              quarantine=os.path.join(scratch, "quarantine"), kind=kind)
+    landing = os.path.join(scratch, "landing")
+    # Odd lines come first, then the even ones with copies of some odd ones, then the file lands anew.
+    for i, part in enumerate([rows[1::2], rows[::2] + rows[1:8:2], again]):
+        _landing_file(spark, part, LINES, landing, f"part{i}", 1_700_000_000 + i)
+        S.start_ingest(spark, S.read_landed_lines(spark, landing, 1), peers, targets,
+                       os.path.join(scratch, "checkpoint")).awaitTermination()
+        sent = read_current(spark, targets.feed)
+        assert (sent.count() if sent else 0) == 0 or i == 2
+    verdicts = I.verdicts(spark.createDataFrame(rows, LINES), peers)
+    kept = verdicts.where(F.col("reason").isNull())
+    want = C.batch_counts(kept) if kind == "count" else C.batch_last_tone(kept)
+    assert sorted(map(tuple, S.stored_results(spark, targets).collect())) == sorted(map(tuple, want.collect()))
+    messages = (count_messages if kind == "count" else tone_messages)(want)
+    assert sorted(map(tuple, read_current(spark, targets.feed).drop("landed_ts").collect())) == sorted(
+        (r.file, r.peer, r.country, r.message) for r in messages.collect())
+    assert sorted(map(tuple, read_current(spark, targets.quarantine).collect())) == sorted(map(tuple, I.quarantine(verdicts).collect()))
+
+
 def test_quantizer_stream_equals_batch_across_restart(spark, scratch):
     t0 = dt.datetime(2024, 3, 4)
     msgs = []
