@@ -2,23 +2,24 @@
 
 A message looks like ``{'dt': '2024-03-04 00:16:39', 'peer': 9, 'gkgrecordid': '...',
 'globaleventid': 0, 'sqldate': 20240304, 'ActionGeo_CountryCode': 'FR', 'AvgTone': 0.0,
-'EventCount': 17}``; ``sqldate`` may also arrive quoted. Parsing is Spark's JSON reader with
-single quotes allowed; every field is read as text and typed afterwards, so a quoted number
-does not spoil the row.
+'EventCount': 17}``; numbers may also arrive quoted. The whole text must be one flat dict, so
+messages that were cut short or run together are set aside, not half read. ``None`` is a NULL
+and ``nan`` a NaN. Values are taken as text first and typed afterwards.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 MESSAGE_KEYS = ["dt", "peer", "gkgrecordid", "globaleventid", "sqldate", "ActionGeo_CountryCode",
                 "AvgTone", "EventCount"]
-_CORRUPT = "_unparsed"
-_SCHEMA = T.StructType([T.StructField(k, T.StringType()) for k in MESSAGE_KEYS]
-                       + [T.StructField(_CORRUPT, T.StringType())])
-_OPTIONS = {"allowSingleQuotes": "true", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+# Possessive quantifiers: long texts are matched without backtracking.
+_NUMBER = r"[+-]?(?:inf|nan|(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)"
+_TEXT = r"""(?:'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+")"""
+_PAIR = rf"(?s)({_TEXT})\s*+:\s*+({_TEXT}|{_NUMBER}|None|True|False)"
+_DICT = rf"{_PAIR}(?:\s*+,\s*+{_PAIR})*+".replace("(?s)", "")
+_DICT = rf"(?s)\A\s*+\{{\s*+(?:{_DICT}\s*+,?)?\s*+\}}\s*+\z"
 DATETIME_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\z"
 
 PARSED_COLUMNS = ["received_ts", "dt", "peer", "gkgrecordid", "globaleventid", "sqldate", "country",
@@ -31,38 +32,44 @@ def wall_time(text: Column) -> Column:
 
 
 def _typed(messages: DataFrame) -> DataFrame:
-    trimmed = F.trim(F.col("message"))
-    blank = F.coalesce(trimmed.isin("", "{}"), F.lit(True))
-    j = F.from_json(F.col("message"), _SCHEMA, _OPTIONS)
-    rows = messages.where(~blank).select("received_ts", "message", j.alias("j"))
-    event_count = F.col("j.EventCount").try_cast("bigint")
+    """Every message but '' and '{}' with its typed values and, when it can't be read, the reason."""
+    text = F.col("message")
+    unquoted = lambda v: F.when(v.rlike("^['\"]"), F.regexp_replace(F.substr(v, F.lit(2), F.length(v) - 2), r"""\\(['"\\])""", "$1")) \
+        .when(v != "None", v)
+    pairs = messages.where(~F.coalesce(text.isin("", "{}"), F.lit(False))).select(
+        "received_ts", "message", F.coalesce(text.rlike(_DICT), F.lit(False)).alias("_is_dict"),
+        F.regexp_extract_all("message", F.lit(_PAIR), F.lit(1)).alias("_keys"),
+        F.regexp_extract_all("message", F.lit(_PAIR), F.lit(2)).alias("_values"))
+    # a key given twice counts with its last value, as in Python
+    pairs = pairs.select("received_ts", "message", "_is_dict", F.reverse(F.transform("_keys", unquoted)).alias("_keys"),
+                         F.reverse(F.transform("_values", unquoted)).alias("_values"))
+    raw = pairs.select("received_ts", "message", "_is_dict", *[
+        F.get("_values", (F.array_position("_keys", F.lit(k)) - 1).cast("int")).alias(f"_{k}") for k in MESSAGE_KEYS])
+    typed = {
+        "dt": wall_time(F.col("_dt")), "peer": F.col("_peer").try_cast("int"), "gkgrecordid": F.col("_gkgrecordid"),
+        "globaleventid": F.col("_globaleventid").try_cast("bigint"), "sqldate": F.col("_sqldate").try_cast("int"),
+        "country": F.col("_ActionGeo_CountryCode"),
+        "tone": F.when(F.col("_AvgTone").rlike(rf"^{_NUMBER}$"), F.col("_AvgTone").try_cast("double")),
+        "event_count": F.col("_EventCount").try_cast("bigint"),
+    }
+    unfit = F.lit(False)
+    for key, column in zip(MESSAGE_KEYS, typed):
+        unfit = unfit | (F.col(f"_{key}").isNotNull() & F.col(column).isNull())
+    rows = raw.withColumns({k: v for k, v in typed.items()})
     return rows.select(
-        "received_ts", "message",
-        F.col(f"j.{_CORRUPT}").isNotNull().alias("_bad_text"),
-        wall_time(F.col("j.dt")).alias("dt"),
-        F.col("j.peer").try_cast("int").alias("peer"),
-        F.col("j.gkgrecordid").alias("gkgrecordid"),
-        F.col("j.globaleventid").try_cast("bigint").alias("globaleventid"),
-        F.col("j.sqldate").try_cast("int").alias("sqldate"),
-        F.col("j.ActionGeo_CountryCode").alias("country"),
-        F.col("j.AvgTone").try_cast("double").alias("tone"),
-        event_count.alias("event_count"),
-        F.when(event_count > 0, F.lit("count")).otherwise(F.lit("tone")).alias("kind"),
-    )
+        "received_ts", "message", *typed, F.when(F.col("event_count") > 0, F.lit("count")).otherwise(F.lit("tone")).alias("kind"),
+        F.when(~F.col("_is_dict"), F.lit("text")).when(F.col("peer").isNull(), F.lit("peer")).when(unfit, F.lit("value")).alias("reason"))
 
 
 def parse_update_messages(messages: DataFrame, keep_text: bool = False) -> DataFrame:
-    """Typed rows of every parsable message with a peer; empty messages are skipped and
-    repeats are kept. Columns: ``received_ts, dt, peer, gkgrecordid, globaleventid, sqldate,
+    """Typed rows of every readable message; empty messages are skipped and repeats are
+    kept. Columns: ``received_ts, dt, peer, gkgrecordid, globaleventid, sqldate,
     country, tone, event_count, kind``, plus the raw ``message`` with ``keep_text``."""
-    typed = _typed(messages)
     cols = PARSED_COLUMNS + (["message"] if keep_text else [])
-    return typed.where(~F.col("_bad_text") & F.col("peer").isNotNull()).select(*cols)
+    return _typed(messages).where(F.col("reason").isNull()).select(*cols)
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
-    """Quarantine: messages that do not parse or carry no peer, with their text and reason."""
-    typed = _typed(messages)
-    return (typed.where(F.col("_bad_text") | F.col("peer").isNull())
-            .select("received_ts", "message",
-                    F.when(F.col("_bad_text"), F.lit("unparsable")).otherwise(F.lit("no_peer")).alias("reason")))
+    """``received_ts, message, reason`` of messages that can't be read: ``text`` (not one dict),
+    ``peer`` (no integer peer) or ``value`` (another value that does not fit its column)."""
+    return _typed(messages).where(F.col("reason").isNotNull()).select("received_ts", "message", "reason")
