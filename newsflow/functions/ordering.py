@@ -28,26 +28,34 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
 
 
 def number_rows(df: DataFrame, order: list[str], bucket: Column, group: list[str] | tuple = (),
-                name: str = "idx") -> DataFrame:
+                name: str = "idx", span: Column | None = None) -> DataFrame:
     """Add ``name``: 1, 2, ... per ``group`` in ``order``.
 
     ``bucket`` cuts each group's order axis into ranges (it must not decrease along
     ``order``, e.g. the day of a timestamp). Rows are numbered inside each (group, bucket),
     which a task holds at once; each bucket then adds the sizes of the group's earlier
     buckets, read from a small per-bucket table. ``group + order`` must identify each row so
-    that the numbering is the same whenever a task is re-run.
+    that the numbering is the same whenever a task is re-run. Where buckets grow in number with
+    the data, ``span`` (not decreasing along them, e.g. their day) sums sizes per span first, so
+    no task orders all buckets.
     """
     group = list(group)
-    df = df.withColumn("_bkt", bucket)
+    df = df.withColumn("_bkt", bucket).withColumn("_span", F.lit(0) if span is None else span)
     inside = Window.partitionBy(*group, "_bkt")
     df = (df.withColumn("_local", F.row_number().over(inside.orderBy(*order)))
           .withColumn("_n", F.count(F.lit(1)).over(inside)))
-    sizes = df.groupBy(*group, "_bkt").agg(F.max("_n").alias("_size"))
-    earlier = Window.partitionBy(*group).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*group, "_bkt", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    sizes = df.groupBy(*group, "_span", "_bkt").agg(F.max("_n").alias("_size"))
+    before = lambda keys, by: F.coalesce(F.sum("_size").over(
+        Window.partitionBy(*keys).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = sizes.select(*group, "_span", "_bkt", before([*group, "_span"], "_bkt").alias("_before"))
+    if span is not None:
+        spans = sizes.groupBy(*group, "_span").agg(F.sum("_size").alias("_size")).select(
+            *group, "_span", before(group, "_span").alias("_spans_before"))
+        offsets = _null_safe_join(offsets, spans, [*group, "_span"]).withColumn("_before", F.col("_before") + F.col("_spans_before"))
+    offsets = offsets.select(*group, "_bkt", "_before")
     out = _null_safe_join(df, offsets, [*group, "_bkt"])
     return out.withColumn(name, (F.col("_local") + F.col("_before")).cast("bigint")).drop(
-        "_bkt", "_local", "_n", "_before")
+        "_bkt", "_span", "_local", "_n", "_before")
 
 
 def fill_forward(df: DataFrame, group: list[str] | tuple, order: Column, bucket: Column,
@@ -94,15 +102,3 @@ def running_max(df: DataFrame, group: list[str] | tuple, order: Column, bucket:
     best = F.when(F.col("_carry").isNull(), F.col("_in")).when(F.col("_in").isNull(), F.col("_carry")) \
         .otherwise(F.greatest(F.col("_in"), F.col("_carry")))
     return out.withColumn(target, best).drop("_ord", "_bkt", "_in", "_carry")
-
-
-def chunked_range(lo: Column, hi: Column, step: int, chunk: int = 4096) -> Column:
-    """Array of chunk starts covering ``lo, lo + step, ... <= hi``; explode it, then
-    explode ``chunk_values`` of each start, so a long axis is generated by many tasks."""
-    span = chunk * step
-    return F.when(hi >= lo, F.sequence(lo, hi, F.lit(span).cast("bigint")))
-
-
-def chunk_values(start: Column, hi: Column, step: int, chunk: int = 4096) -> Column:
-    end = F.least(hi, start + F.lit((chunk - 1) * step))
-    return F.sequence(start, end, F.lit(step).cast("bigint"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsflow.functions.ordering import number_rows, running_max
 from newsflow.functions.timecols import seconds_between
 
 MONITORS = ["News Download", "Aggregation Event Rrd"]  # download check, aggregation check
@@ -113,3 +114,26 @@ def table_progress(counts: DataFrame, lb: int | None = None) -> DataFrame:
     from_lb = F.count_if(F.col("seq_id") >= F.lit(lb)) if lb is not None else F.lit(None).cast("bigint")
     return counts.agg(F.count(F.lit(1)).alias("rows"), F.max("seq_id").alias("max_seq_id"),
                       from_lb.alias("rows_from_lb"))
+
+
+def outages(checks: DataFrame, max_age: int = 3600) -> DataFrame:
+    """``monitor_name, down_from, up_again, down_seconds``: the longest spans in which a monitor's latest check was
+    not ok or at least ``max_age`` seconds old, up to the newest check of the table. ``up_again`` is NULL while
+    the monitor is still down.
+
+    At most one outage follows each ok check and one precedes the first. Ok checks are numbered by day ranges and
+    joined with the next, so no task holds a monitor's whole history."""
+    name, day = "monitor_name", F.date_trunc("day", F.col("dt"))
+    end = checks.select(F.max("dt")).scalar()
+    at = checks.groupBy(name, "dt").agg(F.coalesce(F.max_by("status", "seq_id") == "ok", F.lit(False)).alias("ok"))
+    oks = number_rows(at.where("ok").select(name, "dt"), ["dt"], day, group=[name], name="run")
+    eras = oks.select(name, "run", F.col("dt").alias("since")).unionByName(
+        at.select(name).distinct().select(name, F.lit(0).cast("bigint").alias("run"), F.lit(None).cast("timestamp_ntz").alias("since")))
+    followed = eras.join(oks.select(name, (F.col("run") - 1).alias("run"), F.col("dt").alias("up_again")), [name, "run"], "left")
+    failed = running_max(at.withColumn("_ok_dt", F.when(F.col("ok"), F.col("dt"))), [name], F.col("dt"), day, "_ok_dt", "_since").where(
+        ~F.col("ok")).groupBy(F.col(name).alias("_name"), "_since").agg(F.min("dt").alias("failed"))
+    stale = F.timestamp_add("SECOND", F.lit(max_age), F.col("since"))
+    spans = followed.join(failed, (F.col(name) == F.col("_name")) & F.col("since").eqNullSafe(F.col("_since")), "left").select(
+        name, F.least("failed", stale).alias("down_from"), "up_again")
+    return spans.where((F.col("down_from") <= end) & (F.col("up_again").isNull() | (F.col("down_from") < F.col("up_again")))).select(
+        name, "down_from", "up_again", seconds_between(F.col("down_from"), F.coalesce("up_again", end)).alias("down_seconds"))

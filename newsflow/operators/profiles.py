@@ -58,3 +58,16 @@ def fill_sentinel(df: DataFrame, value: float = -1.0) -> DataFrame:
 def plot_cache_rows(estimates: DataFrame, n: int = 50000, network: int = 0) -> DataFrame:
     """The newest ``n`` rows of ``network`` by ``seq_id``, measures filled with -1."""
     return fill_sentinel(newest(estimates.where(F.col("network") == F.lit(network)), n))
+
+
+def country_hours(counts: DataFrame) -> DataFrame:
+    """``country, hour, slots, articles, mean_articles``: each country's articles by hour of the day, over all slots
+    in which any country has a count; a country without a row in a slot had none there."""
+    rows = counts.where(F.col("epoch").isNotNull()).withColumn("hour", F.pmod(F.floor(F.col("epoch") / 3600), F.lit(24)).cast("int"))
+    # at most 24 hours, so they fit one value
+    slots = rows.groupBy("hour").agg(F.count_distinct("epoch").alias("slots")).select(F.collect_list(F.struct("hour", "slots"))).scalar()
+    per_hour = rows.groupBy("country", "hour").agg(F.sum("event_count").alias("articles"))
+    per_country = per_hour.groupBy("country").agg(F.map_from_entries(F.collect_list(F.struct("hour", "articles"))).alias("by_hour"))
+    return per_country.select("country", "by_hour", F.inline(slots)).withColumn(
+        "articles", F.coalesce(F.try_element_at("by_hour", F.col("hour")), F.lit(0))).select(
+            "country", "hour", "slots", "articles", (F.col("articles") / F.col("slots")).alias("mean_articles"))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from newsflow.operators import events as V
 from newsflow.functions.timecols import slot_ts
 from newsflow.operators.feed import event_messages
+from newsflow.session import scratch_path
+from newsflow.sinks.reports import delivered, rewritten
 from newsflow.sources.tables import read_table
 
 
@@ -36,16 +38,16 @@ def latest_event_per_country(spark: SparkSession, tables_dir: str, lb: int | Non
 
 
 def publish_event_updates(spark: SparkSession, tables_dir: str, lb: int | None = None,
-                          stored_max: int | None = None, run_ts=None) -> DataFrame:
-    """One update message per listed country with its newest fetched event, stamped with
-    ``run_ts`` (by default the time the newest event was added)."""
+                          stored_max: int | None = None, run_ts=None, root: str | None = None) -> DataFrame:
+    """The update feed at ``root`` (a fresh one by default) after one message per listed country with its
+    newest fetched event was delivered, stamped with ``run_ts`` (by default the time the newest event was added)."""
     latest = latest_event_per_country(spark, tables_dir, lb, stored_max)
     if run_ts is None:
         newest_added = read_table(spark, tables_dir, "event_records").select(F.max("dateadded")).scalar()
         stamp = slot_ts(newest_added.cast("string"))
     else:
         stamp = F.lit(run_ts).cast("timestamp_ntz")
-    return event_messages(latest, stamp)
+    return delivered(spark, event_messages(latest, stamp), root or scratch_path(spark, "event-feed"), ["country", "globaleventid"])
 
 
 def country_event_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,13 +58,13 @@ def country_event_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 UNPUBLISHED = "unpublished"
 
 
-def purge_events(spark: SparkSession, tables_dir: str, ids=UNPUBLISHED) -> DataFrame:
-    """The event table after a purge of ``ids``; ``None`` purges all rows. By default the events
+def purge_events(spark: SparkSession, tables_dir: str, ids=UNPUBLISHED, root: str | None = None) -> DataFrame:
+    """The event table at ``root`` (by default a new one, filled from the export) after a purge of ``ids``; ``None`` purges all rows. By default the events
     without a country code, which can never be published, are purged."""
     events = read_table(spark, tables_dir, "event_records")
     if isinstance(ids, str):
         ids = events.where(F.col("actiongeo_countrycode").isNull()).select("globaleventid")
-    return V.purge_events(events, ids)
+    return rewritten(spark, events, root or scratch_path(spark, "events"), lambda stored: V.purge_events(stored, ids))
 
 
 _V1 = """

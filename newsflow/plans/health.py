@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow.operators import health as H
+from newsflow.session import scratch_path
+from newsflow.sinks.reports import delivered, rewritten
 from newsflow.sources.tables import read_table
 
 
@@ -13,9 +15,11 @@ def _checks(spark, tables_dir):
     return read_table(spark, tables_dir, "monitor_checks")
 
 
-def route_monitoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Health checks with their routing class (ok, warning, error, other) by exact status."""
-    return H.route_monitoring(_checks(spark, tables_dir))
+def route_monitoring(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The monitoring table at ``root`` (a fresh one by default) after the health checks were stored
+    there once, partitioned by their routing class (ok, warning, error, other) by exact status."""
+    routed = H.route_monitoring(_checks(spark, tables_dir))
+    return delivered(spark, routed, root or scratch_path(spark, "monitoring"), ["seq_id"], ["status_class"])
 
 
 def latest_checks(spark: SparkSession, tables_dir: str, names: list[str] | None = None, as_of=None) -> DataFrame:
@@ -61,9 +65,15 @@ def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.duplicate_keys(read_table(spark, tables_dir, "country_counts"))
 
 
-def deduplicate_stored_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored counts without replayed copies, the first stored copy kept."""
-    return H.deduplicate_counts(read_table(spark, tables_dir, "country_counts"))
+def deduplicate_stored_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The counts table at ``root`` (by default a new one, filled from the stored counts) rewritten
+    without replayed copies, the first stored copy kept."""
+    return rewritten(spark, read_table(spark, tables_dir, "country_counts"), root or scratch_path(spark, "counts"), H.deduplicate_counts)
+
+
+def monitor_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every span in which a monitor's checks were failing or too old."""
+    return H.outages(_checks(spark, tables_dir))
 
 
 def table_progress(spark: SparkSession, tables_dir: str, lb: int | None = None) -> DataFrame:
@@ -141,3 +151,20 @@ SELECT seq_id, dt, epoch, peer, gkgrecordid, sqldate, country, event_count FROM
 TABLE_PROGRESS_SQL = """
 SELECT count(*) AS rows, max(seq_id) AS max_seq_id, CAST(NULL AS BIGINT) AS rows_from_lb FROM country_counts
 """
+
+MONITOR_OUTAGES_SQL = """
+WITH checks AS (
+  SELECT monitor_name, dt, arg_max(status, seq_id) = 'ok' AS ok FROM monitor_checks GROUP BY monitor_name, dt
+), eras AS (
+  SELECT *, count(*) FILTER (WHERE ok) OVER (PARTITION BY monitor_name ORDER BY dt) AS era,
+         lead(dt) OVER (PARTITION BY monitor_name ORDER BY dt) AS following
+  FROM checks
+), starts AS (
+  SELECT monitor_name, era, min(dt) AS since,
+         min(CASE WHEN NOT ok THEN dt WHEN following IS NULL OR following > dt + INTERVAL 1 HOUR THEN dt + INTERVAL 1 HOUR END) AS down_from
+  FROM eras GROUP BY monitor_name, era
+), spans AS (SELECT *, lead(since) OVER (PARTITION BY monitor_name ORDER BY era) AS up_again FROM starts)
+SELECT monitor_name, down_from, up_again,
+       CAST(floor((epoch_us(coalesce(up_again, newest)) - epoch_us(down_from)) / 1000000.0) AS BIGINT) AS down_seconds
+FROM spans, (SELECT max(dt) AS newest FROM monitor_checks) WHERE down_from <= newest
+"""

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from newsflow.operators import counts as C
 from newsflow.operators import ingest as I
 from newsflow.operators.feed import count_messages
+from newsflow.operators.health import deduplicate_counts
 from newsflow.session import scratch_path
+from newsflow.sinks.facts import append_with_seq_id
+from newsflow.sinks.reports import delivered
+from newsflow.sinks.tables import read_current
 from newsflow.sources.parsed import read_parsed, write_parsed
 from newsflow.sources.tables import read_table
 
@@ -60,14 +64,31 @@ def country_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.country_shares(C.batch_counts(_kept(spark, tables_dir)))
 
 
-def store_article_tones(spark: SparkSession, tables_dir: str, first_seq_id: int = 1) -> DataFrame:
-    """Tone fact rows of every kept article with a rising sequence id."""
-    return C.tone_facts(_kept(spark, tables_dir), first_seq_id=first_seq_id)
+def store_article_tones(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The tones table at ``root`` (a fresh one by default) after every kept article of files not yet
+    in it was appended, with a rising sequence id."""
+    root = root or scratch_path(spark, "tones")
+    append_with_seq_id(spark, C.tone_facts(_kept(spark, tables_dir)), root, ["file"], C.TONE_ORDER, C.tone_run(), span=F.to_date("dt"))
+    return read_current(spark, root)
 
 
-def publish_country_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The update message of each file and country, in the text form peers read."""
-    return count_messages(C.batch_counts(_kept(spark, tables_dir)))
+def publish_country_updates(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The update feed at ``root`` (a fresh one by default) after the message of each file and country,
+    in the text form peers read, was delivered once."""
+    messages = count_messages(C.batch_counts(_kept(spark, tables_dir)))
+    return delivered(spark, messages, root or scratch_path(spark, "country-feed"), ["file", "country"])
+
+
+def top_sources(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
+    """The sources with the most kept articles per country and day."""
+    lines, peers = _lines(spark, tables_dir)
+    kept = I.verdicts(lines, peers, keep_value=False, columns=["batch_ts", "country", "source"]).where(F.col("reason").isNull())
+    return C.top_sources(kept, top)
+
+
+def audit_stored_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored counts against a recount of the raw files, per slot and country."""
+    return C.audit_counts(deduplicate_counts(read_table(spark, tables_dir, "country_counts")), C.batch_counts(_kept(spark, tables_dir)))
 
 
 def cap_lines(spark: SparkSession, tables_dir: str, n: int = 1_000_000) -> DataFrame:
@@ -236,3 +257,22 @@ FROM kept
 PARSED_FILE_ROUND_TRIP_SQL = KEPT_LINES_SQL + """
 SELECT batch_ts AS dt, peer, gkgrecordid, sqldate, country, tone FROM kept
 """
+
+TOP_SOURCES_SQL = KEPT_LINES_SQL + """
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY day, country ORDER BY articles DESC, source) AS rank
+  FROM (SELECT CAST(batch_ts AS DATE) AS day, country, source, count(*) AS articles FROM kept GROUP BY ALL)
+)
+SELECT day, country, CAST(rank AS INTEGER) AS rank, source, articles FROM ranked WHERE rank <= 10
+"""
+
+AUDIT_STORED_COUNTS_SQL = KEPT_LINES_SQL + _BATCH_COUNTS_BODY + """
+, stored AS (
+  SELECT epoch, country, sum(event_count)::BIGINT AS n FROM (
+    SELECT DISTINCT epoch, peer, gkgrecordid, sqldate, country, event_count FROM country_counts) GROUP BY ALL
+), recounted AS (SELECT epoch, country, sum(event_count)::BIGINT AS n FROM batch_counts GROUP BY ALL)
+SELECT coalesce(s.epoch, r.epoch) AS epoch, coalesce(s.country, r.country) AS country,
+       coalesce(s.n, 0) AS stored, coalesce(r.n, 0) AS recounted,
+       CASE WHEN s.n IS NULL THEN 'missing' WHEN r.n IS NULL THEN 'surplus' WHEN s.n = r.n THEN 'match' ELSE 'differs' END AS status
+FROM stored s FULL JOIN recounted r ON s.epoch = r.epoch AND s.country = r.country
+"""

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from newsflow.operators import manifest as M
 from newsflow.operators import profiles as P
+from newsflow.operators.health import deduplicate_counts
+from newsflow.session import scratch_path
+from newsflow.sinks.reports import replace_table
+from newsflow.sinks.tables import read_current
 from newsflow.sources.tables import read_table
 
 
@@ -50,9 +54,17 @@ def history_window(spark: SparkSession, tables_dir: str, start=None, end=None, d
     return P.history_window(est, start, end)
 
 
-def refresh_plot_cache(spark: SparkSession, tables_dir: str, n: int = 50000, network: int = 0) -> DataFrame:
-    """The plot cache rows: a network's newest estimates, missing measures as -1."""
-    return P.plot_cache_rows(read_table(spark, tables_dir, "peer_estimates"), n, network)
+def refresh_plot_cache(spark: SparkSession, tables_dir: str, n: int = 50000, network: int = 0, root: str | None = None) -> DataFrame:
+    """The plot cache at ``root`` (a fresh one by default) after its rows were replaced by a network's newest
+    estimates, missing measures as -1."""
+    root = root or scratch_path(spark, "plot-cache")
+    replace_table(spark, P.plot_cache_rows(read_table(spark, tables_dir, "peer_estimates"), n, network), root)
+    return read_current(spark, root)
+
+
+def country_hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean articles per 15-minute slot of each country and hour of the day."""
+    return P.country_hours(deduplicate_counts(read_table(spark, tables_dir, "country_counts")))
 
 
 def manifest_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,3 +138,12 @@ SELECT file, strptime(substr(file, 1, 14), '%Y%m%d%H%M%S') AS slot_ts, min(liste
 FROM m WHERE url LIKE '%.articles.csv.zip' AND file NOT IN (SELECT DISTINCT file FROM news_lines)
 GROUP BY file
 """
+COUNTRY_HOURLY_ACTIVITY_SQL = """
+WITH counts AS (
+  SELECT DISTINCT epoch, peer, gkgrecordid, sqldate, country, event_count, CAST(epoch // 3600 % 24 AS INTEGER) AS hour
+  FROM country_counts WHERE epoch IS NOT NULL
+), slots AS (SELECT hour, count(DISTINCT epoch) AS slots FROM counts GROUP BY hour)
+SELECT c.country, s.hour, s.slots, coalesce(sum(n.event_count), 0)::BIGINT AS articles, coalesce(sum(n.event_count), 0) / s.slots AS mean_articles
+FROM (SELECT DISTINCT country FROM counts) c CROSS JOIN slots s LEFT JOIN counts n ON n.country = c.country AND n.hour = s.hour
+GROUP BY c.country, s.hour, s.slots
+"""

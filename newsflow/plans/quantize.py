@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsflow.operators import quantize as Q
-from newsflow.session import checkpoint_root
+from newsflow.session import checkpoint_root, scratch_path
+from newsflow.sinks.reports import delivered
 from newsflow.sources.messages import parse_update_messages as _parse
+from newsflow.sources.messages import rejected_messages
 from newsflow.sources.tables import read_table
 
 
@@ -15,6 +17,13 @@ def parse_update_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _parse(read_table(spark, tables_dir, "update_messages"))
 
 
+def quarantine_messages(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The quarantine table at ``root`` (a fresh one by default) after every unreadable message was added once,
+    with its text and the reason."""
+    rejected = rejected_messages(read_table(spark, tables_dir, "update_messages"))
+    return delivered(spark, rejected, root or scratch_path(spark, "message-quarantine"), ["received_ts", "message"])
+
+
 def drop_replays(spark: SparkSession, tables_dir: str, delay: int = 240) -> DataFrame:
     """Each update once, first received, dropping those received after their slot end plus ``delay``."""
     from newsflow.operators.feed import drop_replays as _drop
@@ -42,6 +51,13 @@ def quantization_error(spark: SparkSession, tables_dir: str, n: int = Q.COUNT_BL
     return Q.quantization_error(quantize_count_updates(spark, tables_dir, n, k))
 
 
+def tone_quantization_error(spark: SparkSession, tables_dir: str, n: int = Q.TONE_BLOCK, k: int = Q.LEVELS) -> DataFrame:
+    """Per listed country, how far the nine-level states of its tone feed lie from the last tones."""
+    errors = Q.quantization_error(quantize_tone_updates(spark, tables_dir, n, k))
+    return read_table(spark, tables_dir, "peer_countries").join(errors, "peer").select(
+        "country", "peer", "observations", "mean_abs_error", "max_abs_error", "relative_error")
+
+
 def state_grids(spark: SparkSession, tables_dir: str, n: int = Q.COUNT_BLOCK, k: int = Q.LEVELS) -> DataFrame:
     """Grid of every full block of count observations per peer."""
     return Q.feed_grids(read_table(spark, tables_dir, "update_messages"), "count", n, k)
@@ -267,3 +283,9 @@ DROPPED_REPLAYS_SQL = PARSED_MESSAGES_SQL + """
 )
 SELECT drop_reason, count(*) AS messages FROM verdicts WHERE drop_reason IS NOT NULL GROUP BY drop_reason
 """
+
+TONE_QUANTIZATION_ERROR_SQL = QUANTIZE_TONE_UPDATES_SQL.replace(_QUANTIZED_COLUMNS, "") + """
+SELECT c.country, c.peer, count(*) AS observations, avg(abs(value - state)) AS mean_abs_error,
+       max(abs(value - state)) AS max_abs_error, sum(abs(value - state)) / nullif(sum(abs(value)), 0) AS relative_error
+FROM quantized q JOIN peer_countries c ON c.peer = q.peer GROUP BY c.country, c.peer
+"""

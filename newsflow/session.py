@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -57,8 +56,3 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python code can open a local path."""
     return path[5:] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> str:
-    os.makedirs(local_path(path), exist_ok=True)
-    return path

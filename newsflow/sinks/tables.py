@@ -79,10 +79,12 @@ def append_to_current(spark: SparkSession, df: DataFrame, root: str, partition_b
     return path
 
 
-def rewrite(spark: SparkSession, root: str, transform) -> str:
+def rewrite(spark: SparkSession, root: str, transform, first: DataFrame | None = None) -> str:
     """Replace the table with ``transform(current)`` as a new version (e.g. a purge or a
-    deduplication); the source version is fully read before the new one is committed."""
+    deduplication); the source version is fully read before the new one is committed.
+    A table without a version starts from ``first``."""
     current = read_current(spark, root)
+    current = first if current is None else current
     if current is None:
         raise FileNotFoundError(f"no committed version under {root}")
     return write_new_version(spark, transform(current), root)

@@ -8,6 +8,9 @@ from newsflow.operators import feed as FD
 from newsflow.operators import health as H
 from newsflow.operators import profiles as P
 from newsflow.plans import events as EV
+from newsflow.plans import health as HP
+from newsflow.plans import ingest as I
+from newsflow.plans import quantize as QP
 from newsflow.sinks import reports
 from newsflow.sinks.tables import read_current
 from newsflow.sources.messages import parse_update_messages
@@ -102,3 +105,25 @@ def test_replay_stream_counts_copies_across_batches(spark, scratch):
     assert got == {r.drop_reason: r.messages for r in FD.dropped_by_reason(parsed).collect()}
     assert got == {"duplicate": 2, "late": 2}
     assert read_current(spark, kept).count() == 2
+
+
+def test_jobs_add_nothing_when_run_again(spark, scratch, sf001):
+    jobs = [I.store_article_tones, I.publish_country_updates, EV.publish_event_updates, HP.route_monitoring, QP.quarantine_messages,
+            HP.deduplicate_stored_counts, EV.purge_events]
+    for job in jobs:
+        root = os.path.join(scratch, job.__name__)
+        first = job(spark, sf001, root=root)
+        want = sorted(map(str, first.collect()))
+        assert want and first.columns == job(spark, sf001, root=root).columns
+        assert sorted(map(str, read_current(spark, root).select(first.columns).collect())) == want, job.__name__
+
+
+def test_outages_of_hand_written_checks(spark):
+    # made-up checks: failing from the start, ok, late by an hour exactly, then stale, then failing until the end
+    rows = [("00:10", "error", 1), ("00:20", "ok", 2), ("01:20", "ok", 3), ("03:00", "error", 4), ("03:30", "ok", 5), ("03:40", "ok", 6),
+            ("03:40", "error", 7), ("04:00", "warning", 8)]
+    checks = spark.createDataFrame([("m", f"2024-03-04 {t}:00", s, i) for t, s, i in rows],
+                                   "monitor_name string, dt string, status string, seq_id long").withColumn("dt", F.col("dt").cast("timestamp_ntz"))
+    got = [(r.down_from.strftime("%H:%M"), r.up_again and r.up_again.strftime("%H:%M"), r.down_seconds)
+           for r in H.outages(checks).orderBy("down_from").collect()]
+    assert got == [("00:10", "00:20", 600), ("02:20", "03:30", 4200), ("03:40", None, 1200)]
