@@ -13,7 +13,9 @@ rows, so no task has to hold a whole peer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsflow.functions.grids import level_grid, nearest_level
@@ -25,6 +27,7 @@ OUTPUT = ["peer", "obs", "received_ts", "gkgrecordid", "value", "block", "state_
 COUNT_BLOCK = 96
 TONE_BLOCK = 27
 LEVELS = 9
+OBS_RANGE = 100_000  # observations of one peer compared in order in one task
 SEQ_BUCKET = 100_000  # sequence ids numbered together in one task
 
 
@@ -81,11 +84,12 @@ def block_grids(numbered: DataFrame, n: int, k: int = LEVELS) -> DataFrame:
             .select("peer", "block", "min", "max", level_grid(F.col("min"), F.col("max"), k).alias("grid")))
 
 
-def select_states(numbered: DataFrame, grids: DataFrame, n: int) -> DataFrame:
-    """Quantize every observation from the n-th on against the grid of block ``(obs div n) - 1``."""
+def select_states(numbered: DataFrame, grids: DataFrame, n: int, keep: list[str] | tuple = ()) -> DataFrame:
+    """Quantize every observation from the n-th on against the grid of block ``(obs div n) - 1``;
+    ``keep`` names further columns of ``grids`` to carry along."""
     emitted = (numbered.where(F.col("obs") >= F.lit(n))
                .withColumn("block", (F.floor(F.col("obs") / F.lit(n)) - 1).cast("bigint")))
-    joined = emitted.join(grids.select("peer", "block", "grid"), ["peer", "block"], "inner")
+    joined = emitted.join(grids.select("peer", "block", "grid", *keep), ["peer", "block"], "inner")
     best = nearest_level(F.col("grid"), F.col("value"))
     return joined.select(*[c for c in joined.columns if c != "grid"],
                          best["state_id"].alias("state_id"), best["state"].alias("state"))
@@ -103,12 +107,15 @@ def quantize_feed(messages: DataFrame, kind: str = "count", n: int = COUNT_BLOCK
     return quantize(numbered, n, k).select(*OUTPUT)
 
 
+def number_stored(stored: DataFrame, value: str = "event_count") -> DataFrame:
+    """The observations of a stored table, numbered per peer in ``seq_id`` order."""
+    return number_observations(stored_observations(stored, value), ["seq_id"], bucket=F.floor(F.col("seq_id") / F.lit(SEQ_BUCKET)))
+
+
 def quantize_stored(stored: DataFrame, n: int = COUNT_BLOCK, k: int = LEVELS, value: str = "event_count") -> DataFrame:
     """Quantized stored history of ``value`` (``event_count`` of the counts, ``tone`` of the
     tones), ordered by ``seq_id``."""
-    numbered = number_observations(stored_observations(stored, value), ["seq_id"],
-                                   bucket=F.floor(F.col("seq_id") / F.lit(SEQ_BUCKET)))
-    return quantize(numbered, n, k).select(*OUTPUT)
+    return quantize(number_stored(stored, value), n, k).select(*OUTPUT)
 
 
 def feed_grids(messages: DataFrame, kind: str = "count", n: int = COUNT_BLOCK, k: int = LEVELS) -> DataFrame:
@@ -213,13 +220,24 @@ def recent_grids(tones: DataFrame, limit: int = 5000, n: int = 1000, k: int = LE
             .select("peer", "block", "min", "max", level_grid(F.col("min"), F.col("max"), k).alias("grid")))
 
 
-def network_aggregates(quantized: DataFrame, bucket_seconds: int = 86400, since_epoch: int | None = None) -> DataFrame:
-    """Exact network-wide ``sum, avg, min, max, count`` of the peers' current states.
+def current_states(selected: DataFrame, axis: DataFrame, peers: Column, seed: DataFrame | None = None,
+                   bucket_seconds: int = 86400) -> DataFrame:
+    """``epoch, peer, state`` at every epoch of ``axis``: the state of the peer's highest-numbered observation at
+    or before it. ``selected`` has ``peer, epoch, obs, state``; ``peers`` is their array (one per country), and
+    peers without an earlier observation are left out.
+
+    Each peer's best observation is carried forward along the epoch axis with bucketed running maxima."""
+    per_epoch = selected.groupBy("peer", "epoch").agg(F.max(F.struct("obs", "state")).alias("_best"))
+    filled = axis.select("epoch", F.explode(peers).alias("peer")).join(per_epoch, ["peer", "epoch"], "left")
+    if seed is not None:
+        filled = filled.unionByName(seed)
+    current = running_max(filled, ["peer"], F.col("epoch"), F.floor(F.col("epoch") / F.lit(bucket_seconds)), "_best", "_current")
+    return current.where(F.col("_current").isNotNull()).select("epoch", "peer", F.col("_current.state").alias("state"))
 
-    An observation's epoch is the slot of its record id. At each epoch e where some
-    observation was emitted, a peer's current state is that of its highest-numbered
-    observation with epoch <= e; peers with none are left out. Each peer's best observation
-    is carried forward along the epoch axis with bucketed running maxima.
+
+def network_aggregates(quantized: DataFrame, bucket_seconds: int = 86400, since_epoch: int | None = None) -> DataFrame:
+    """Exact network-wide ``sum, avg, min, max, count`` of the peers' current states at each epoch where some
+    observation was emitted; an observation's epoch is the slot of its record id.
 
     With ``since_epoch`` only epochs from there on are produced; observations before it
     enter as one seed row per peer, so a refresh reads all observations once but builds
@@ -227,28 +245,47 @@ def network_aggregates(quantized: DataFrame, bucket_seconds: int = 86400, since_
     """
     em = (quantized.withColumn("epoch", epoch_seconds(slot_ts(F.col("gkgrecordid"))))
           .where(F.col("epoch").isNotNull()))
-    # The distinct peers (one per country) as a scalar subquery; each epoch gets a row per peer.
     peers = em.select(F.collect_set("peer")).scalar()
-    recent = em if since_epoch is None else em.where(F.col("epoch") >= F.lit(since_epoch))
-    per_epoch = recent.groupBy("peer", "epoch").agg(F.max("obs").alias("_obs"),
-                                                    F.max_by("state", "obs").alias("_state"))
-    grid = recent.select("epoch").distinct().select("epoch", F.explode(peers).alias("peer"))
-    filled = grid.join(per_epoch, ["peer", "epoch"], "left")
+    recent, seed = em, None
     if since_epoch is not None:
-        seed = (em.where(F.col("epoch") < F.lit(since_epoch)).groupBy("peer")
-                .agg(F.max("obs").alias("_obs"), F.max_by("state", "obs").alias("_state"))
-                .select("peer", F.lit(since_epoch - 1).cast("bigint").alias("epoch"), "_obs", "_state"))
-        filled = filled.unionByName(seed)
-    filled = filled.withColumn(
-        "_best", F.when(F.col("_obs").isNotNull(), F.struct(F.col("_obs").alias("obs"), F.col("_state").alias("state"))))
-    current = running_max(filled, ["peer"], F.col("epoch"), F.floor(F.col("epoch") / F.lit(bucket_seconds)),
-                          "_best", "_current")
+        recent = em.where(F.col("epoch") >= F.lit(since_epoch))
+        seed = (em.where(F.col("epoch") < F.lit(since_epoch)).groupBy("peer").agg(F.max(F.struct("obs", "state")).alias("_best"))
+                .select("peer", F.lit(since_epoch - 1).cast("bigint").alias("epoch"), "_best"))
+    current = current_states(recent, recent.select("epoch").distinct(), peers, seed, bucket_seconds)
     if since_epoch is not None:
         current = current.where(F.col("epoch") >= F.lit(since_epoch))
-    s = F.col("_current.state")
-    return (current.where(F.col("_current").isNotNull()).groupBy("epoch")
-            .agg(F.sum(s).alias("sum"), F.avg(s).alias("avg"), F.min(s).alias("min"), F.max(s).alias("max"),
-                 F.count(F.lit(1)).alias("count")))
+    return current.groupBy("epoch").agg(
+        F.sum("state").alias("sum"), F.avg("state").alias("avg"), F.min("state").alias("min"), F.max("state").alias("max"),
+        F.count(F.lit(1)).alias("count"))
+
+
+def measure_slots(slots: DataFrame, n: int = COUNT_BLOCK, k: int = LEVELS) -> DataFrame:
+    """States that countries select from their articles per slot: ``peer, epoch, obs, value, state`` and more.
+    ``slots`` has ``peer, epoch, value``, one row per peer and epoch."""
+    return quantize(number_observations(slots, ["epoch"], F.floor(F.col("epoch") / 86400)), n, k)
+
+
+def compare_settings(numbered: DataFrame, ns: list[int], ks: list[int]) -> DataFrame:
+    """``n, k, observations, mean_abs_error, state_changes`` of the quantizer for every block length n and number of
+    levels k, over all peers. A change is a state other than the same peer's previous one.
+
+    States are compared in ranges of observation numbers; the last of a range also enters the next."""
+    runs = []
+    for n in ns:
+        _check(n, min(ks))
+        grids = block_grids(numbered, n, ks[0]).select("peer", "block", F.explode(F.array(*[
+            F.struct(F.lit(k).alias("k"), level_grid(F.col("min"), F.col("max"), k).alias("grid")) for k in ks])).alias("g"))
+        states = select_states(numbered, grids.select("peer", "block", "g.grid", "g.k"), n, keep=["k"])
+        runs.append(states.select(F.lit(n).alias("n"), "k", "peer", "obs", "value", "state"))
+    states = reduce(DataFrame.unionByName, runs)
+    own = F.floor(F.col("obs") / OBS_RANGE)
+    ranged = states.withColumn("_range", F.explode(F.sequence(own, F.floor((F.col("obs") + 1) / OBS_RANGE))))
+    before = F.lag("state").over(Window.partitionBy("n", "k", "peer", "_range").orderBy("obs"))
+    found = ranged.withColumn("_before", before).where(F.col("_range") == own).groupBy("n", "k").agg(
+        F.count("obs").alias("observations"), F.avg(F.abs(F.col("state") - F.col("value"))).alias("mean_abs_error"),
+        F.count_if(F.col("state") != F.col("_before")).alias("state_changes"))
+    settings = numbered.sparkSession.createDataFrame([(n, k) for n in ns for k in ks], "n int, k int")
+    return settings.join(found, ["n", "k"], "left").fillna(0, ["observations", "state_changes"])
 
 
 def quantization_error(quantized: DataFrame) -> DataFrame:

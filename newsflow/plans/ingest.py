@@ -21,7 +21,7 @@ def _lines(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, tables_dir, "news_lines"), read_table(spark, tables_dir, "peer_countries")
 
 
-def _kept(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kept_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines, peers = _lines(spark, tables_dir)
     return I.verdicts(lines, peers, keep_value=False, columns=I.COUNTED).where(F.col("reason").isNull())
 
@@ -46,36 +46,36 @@ def parse_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def country_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Article count per file and country, with the first sqldate and last record id."""
-    return C.batch_counts(_kept(spark, tables_dir))
+    return C.batch_counts(kept_lines(spark, tables_dir))
 
 
 def country_batch_last_tone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tone of the last kept article per file and country."""
-    return C.batch_last_tone(_kept(spark, tables_dir))
+    return C.batch_last_tone(kept_lines(spark, tables_dir))
 
 
 def slot_activity_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Articles, countries and files with kept lines per 15-minute slot."""
-    return C.slot_totals(C.batch_counts(_kept(spark, tables_dir)))
+    return C.slot_totals(C.batch_counts(kept_lines(spark, tables_dir)))
 
 
 def country_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each country's share of all kept articles in each 15-minute slot."""
-    return C.country_shares(C.batch_counts(_kept(spark, tables_dir)))
+    return C.country_shares(C.batch_counts(kept_lines(spark, tables_dir)))
 
 
 def store_article_tones(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The tones table at ``root`` (a fresh one by default) after every kept article of files not yet
     in it was appended, with a rising sequence id."""
     root = root or scratch_path(spark, "tones")
-    append_with_seq_id(spark, C.tone_facts(_kept(spark, tables_dir)), root, ["file"], C.TONE_ORDER, C.tone_run(), span=F.to_date("dt"))
+    append_with_seq_id(spark, C.tone_facts(kept_lines(spark, tables_dir)), root, ["file"], C.TONE_ORDER, C.tone_run(), span=F.to_date("dt"))
     return read_current(spark, root)
 
 
 def publish_country_updates(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The update feed at ``root`` (a fresh one by default) after the message of each file and country,
     in the text form peers read, was delivered once."""
-    messages = count_messages(C.batch_counts(_kept(spark, tables_dir)))
+    messages = count_messages(C.batch_counts(kept_lines(spark, tables_dir)))
     return delivered(spark, messages, root or scratch_path(spark, "country-feed"), ["file", "country"])
 
 
@@ -88,7 +88,7 @@ def top_sources(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFram
 
 def audit_stored_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored counts against a recount of the raw files, per slot and country."""
-    return C.audit_counts(deduplicate_counts(read_table(spark, tables_dir, "country_counts")), C.batch_counts(_kept(spark, tables_dir)))
+    return C.audit_counts(deduplicate_counts(read_table(spark, tables_dir, "country_counts")), C.batch_counts(kept_lines(spark, tables_dir)))
 
 
 def cap_lines(spark: SparkSession, tables_dir: str, n: int = 1_000_000) -> DataFrame:
@@ -109,7 +109,7 @@ def file_landings(spark: SparkSession, tables_dir: str, max_delay: int = 240) ->
 def parsed_file_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each file's kept articles as a tab-separated file with header, then read them back."""
     target = out_dir or scratch_path(spark, "parsed")
-    write_parsed(_kept(spark, tables_dir), target)
+    write_parsed(kept_lines(spark, tables_dir), target)
     return read_parsed(spark, target)
 
 
@@ -172,7 +172,7 @@ SELECT file, count(*) AS lines,
 FROM verdicts GROUP BY file
 """
 
-_BATCH_COUNTS_BODY = """
+BATCH_COUNTS_BODY = """
 , batch_counts AS (
   SELECT file, CAST(epoch(batch_ts) AS BIGINT) AS epoch, batch_ts AS dt, peer, country,
          arg_min(sqldate, line_no) AS sqldate, arg_max(gkgrecordid, line_no) AS gkgrecordid,
@@ -181,7 +181,7 @@ _BATCH_COUNTS_BODY = """
 )
 """
 
-COUNTRY_BATCH_COUNTS_SQL = KEPT_LINES_SQL + _BATCH_COUNTS_BODY + """
+COUNTRY_BATCH_COUNTS_SQL = KEPT_LINES_SQL + BATCH_COUNTS_BODY + """
 SELECT file, epoch, dt, peer, country, sqldate, gkgrecordid, event_count FROM batch_counts
 """
 
@@ -192,13 +192,13 @@ SELECT file, CAST(epoch(batch_ts) AS BIGINT) AS epoch, batch_ts AS dt, peer, cou
 FROM kept GROUP BY file, batch_ts, peer, country
 """
 
-SLOT_ACTIVITY_TOTALS_SQL = KEPT_LINES_SQL + _BATCH_COUNTS_BODY + """
+SLOT_ACTIVITY_TOTALS_SQL = KEPT_LINES_SQL + BATCH_COUNTS_BODY + """
 SELECT epoch, sum(event_count)::BIGINT AS articles, count(DISTINCT country) AS countries,
        count(DISTINCT file) AS files
 FROM batch_counts GROUP BY epoch
 """
 
-COUNTRY_SHARE_SQL = KEPT_LINES_SQL + _BATCH_COUNTS_BODY + """
+COUNTRY_SHARE_SQL = KEPT_LINES_SQL + BATCH_COUNTS_BODY + """
 , per_country AS (SELECT epoch, peer, country, sum(event_count)::BIGINT AS articles FROM batch_counts
                   GROUP BY epoch, peer, country)
 , per_slot AS (SELECT epoch, sum(event_count)::BIGINT AS slot_articles FROM batch_counts GROUP BY epoch)
@@ -206,7 +206,7 @@ SELECT c.epoch, c.peer, c.country, c.articles, s.slot_articles, c.articles / s.s
 FROM per_country c JOIN per_slot s USING (epoch)
 """
 
-PUBLISH_COUNTRY_UPDATES_SQL = KEPT_LINES_SQL + _BATCH_COUNTS_BODY + """
+PUBLISH_COUNTRY_UPDATES_SQL = KEPT_LINES_SQL + BATCH_COUNTS_BODY + """
 SELECT file, peer, country,
        '{''dt'': ''' || strftime(dt, '%Y-%m-%d %H:%M:%S') || ''', ''peer'': ' || peer ||
        ', ''gkgrecordid'': ''' || gkgrecordid || ''', ''sqldate'': ' || sqldate ||
@@ -266,7 +266,7 @@ TOP_SOURCES_SQL = KEPT_LINES_SQL + """
 SELECT day, country, CAST(rank AS INTEGER) AS rank, source, articles FROM ranked WHERE rank <= 10
 """
 
-AUDIT_STORED_COUNTS_SQL = KEPT_LINES_SQL + _BATCH_COUNTS_BODY + """
+AUDIT_STORED_COUNTS_SQL = KEPT_LINES_SQL + BATCH_COUNTS_BODY + """
 , stored AS (
   SELECT epoch, country, sum(event_count)::BIGINT AS n FROM (
     SELECT DISTINCT epoch, peer, gkgrecordid, sqldate, country, event_count FROM country_counts) GROUP BY ALL

@@ -68,6 +68,13 @@ def quantize_stored_counts(spark: SparkSession, tables_dir: str, n: int = Q.COUN
     return Q.quantize_stored(read_table(spark, tables_dir, "country_counts"), n, k)
 
 
+def compare_quantizer_settings(spark: SparkSession, tables_dir: str, ns: tuple = (27, 96, 1000), ks: tuple = (5, 9, 17)) -> DataFrame:
+    """Accuracy and state changes of the quantizer over the stored counts for each block length and number of levels."""
+    checkpoint_root(spark)
+    numbered = Q.number_stored(read_table(spark, tables_dir, "country_counts")).checkpoint(eager=True)
+    return Q.compare_settings(numbered, list(ns), list(ks))
+
+
 def quantize_stored_tones(spark: SparkSession, tables_dir: str, n: int = Q.TONE_BLOCK, k: int = Q.LEVELS) -> DataFrame:
     """The quantizer over each country's stored article tones, in sequence order, relearned every 27."""
     return Q.quantize_stored(read_table(spark, tables_dir, "article_tones"), n, k, value="tone")
@@ -151,7 +158,7 @@ FROM ranked WHERE r = 1 AND received_ts <= deadline AND regexp_full_match(substr
 """
 
 
-def _quantize_sql(obs_cte: str, n: int, k: int) -> str:
+def quantize_sql(obs_cte: str, n: int, k: int) -> str:
     return f"""
 , obs AS ({obs_cte})
 , numbered AS (SELECT *, row_number() OVER (PARTITION BY peer ORDER BY o1, o2, o3) AS i FROM obs)
@@ -187,8 +194,8 @@ _TONE_OBS = ("SELECT DISTINCT peer, received_ts AS o1, message AS o2, '' AS o3,
 
 _QUANTIZED_COLUMNS = "SELECT peer, obs, received_ts, gkgrecordid, value, block, state_id, state FROM quantized"
 
-QUANTIZE_COUNT_UPDATES_SQL = PARSED_MESSAGES_SQL + _quantize_sql(_COUNT_OBS, 96, 9) + _QUANTIZED_COLUMNS
-QUANTIZE_TONE_UPDATES_SQL = PARSED_MESSAGES_SQL + _quantize_sql(_TONE_OBS, 27, 9) + _QUANTIZED_COLUMNS
+QUANTIZE_COUNT_UPDATES_SQL = PARSED_MESSAGES_SQL + quantize_sql(_COUNT_OBS, 96, 9) + _QUANTIZED_COLUMNS
+QUANTIZE_TONE_UPDATES_SQL = PARSED_MESSAGES_SQL + quantize_sql(_TONE_OBS, 27, 9) + _QUANTIZED_COLUMNS
 
 QUANTIZATION_ERROR_SQL = QUANTIZE_COUNT_UPDATES_SQL.replace(_QUANTIZED_COLUMNS, "") + """
 SELECT peer, count(*) AS observations, avg(abs(value - state)) AS mean_abs_error,
@@ -197,15 +204,15 @@ SELECT peer, count(*) AS observations, avg(abs(value - state)) AS mean_abs_error
 FROM quantized GROUP BY peer
 """
 
-STATE_GRIDS_SQL = PARSED_MESSAGES_SQL + _quantize_sql(_COUNT_OBS, 96, 9) + """
+STATE_GRIDS_SQL = PARSED_MESSAGES_SQL + quantize_sql(_COUNT_OBS, 96, 9) + """
 SELECT peer, block, lo AS min, hi AS max, grid FROM grids
 """
 
-QUANTIZE_STORED_COUNTS_SQL = "WITH parsed AS (SELECT 1)" + _quantize_sql(
+QUANTIZE_STORED_COUNTS_SQL = "WITH parsed AS (SELECT 1)" + quantize_sql(
     "SELECT peer, seq_id AS o1, 0 AS o2, 0 AS o3, dt AS received_ts, gkgrecordid, "
     "CAST(event_count AS DOUBLE) AS value FROM country_counts", 96, 9) + _QUANTIZED_COLUMNS
 
-QUANTIZE_STORED_TONES_SQL = "WITH parsed AS (SELECT 1)" + _quantize_sql(
+QUANTIZE_STORED_TONES_SQL = "WITH parsed AS (SELECT 1)" + quantize_sql(
     "SELECT peer, seq_id AS o1, 0 AS o2, 0 AS o3, dt AS received_ts, gkgrecordid, "
     "CAST(tone AS DOUBLE) AS value FROM article_tones WHERE NOT isnan(tone)", 27, 9) + _QUANTIZED_COLUMNS
 
@@ -226,14 +233,14 @@ WARM_START_QUANTIZE_SQL = PARSED_MESSAGES_SQL + """
 ), sample AS (
   SELECT peer, row_number() OVER (PARTITION BY peer ORDER BY rn DESC) AS pos, dt, gkgrecordid, event_count
   FROM ranked WHERE rn <= 96
-)""" + _quantize_sql(
+)""" + quantize_sql(
     "SELECT peer, 0 AS o1, pos AS o2, NULL::TIMESTAMP AS o3, '' AS o4, dt AS received_ts, gkgrecordid, "
     "CAST(event_count AS DOUBLE) AS value FROM sample "
     "UNION ALL SELECT * FROM (SELECT DISTINCT peer, 1 AS o1, 0 AS o2, received_ts AS o3, message AS o4, received_ts, "
     "gkgrecordid, CAST(event_count AS DOUBLE) AS value FROM parsed WHERE kind = 'count' AND event_count IS NOT NULL)",
     96, 9).replace("ORDER BY o1, o2, o3)", "ORDER BY o1, o2, o3, o4)") + _QUANTIZED_COLUMNS
 
-STATE_CHANGE_FEED_SQL = PARSED_MESSAGES_SQL + _quantize_sql(_COUNT_OBS, 96, 9) + """
+STATE_CHANGE_FEED_SQL = PARSED_MESSAGES_SQL + quantize_sql(_COUNT_OBS, 96, 9) + """
 , events AS (
   SELECT q.peer, q.obs, 'grid' AS event, 0 AS rank_in_obs, NULL::INTEGER AS state_id, NULL::DOUBLE AS state, g.grid
   FROM quantized q JOIN grids g ON g.peer = q.peer AND g.block = q.block WHERE q.obs % 96 = 0
@@ -289,3 +296,11 @@ SELECT c.country, c.peer, count(*) AS observations, avg(abs(value - state)) AS m
        max(abs(value - state)) AS max_abs_error, sum(abs(value - state)) / nullif(sum(abs(value)), 0) AS relative_error
 FROM quantized q JOIN peer_countries c ON c.peer = q.peer GROUP BY c.country, c.peer
 """
+
+COMPARE_QUANTIZER_SETTINGS_SQL = " UNION ALL ".join(
+    "SELECT * FROM (WITH parsed AS (SELECT 1)" + quantize_sql(
+        "SELECT peer, seq_id AS o1, 0 AS o2, 0 AS o3, dt AS received_ts, gkgrecordid, "
+        "CAST(event_count AS DOUBLE) AS value FROM country_counts", n, k) + f"""
+, changes AS (SELECT *, lag(state) OVER (PARTITION BY peer ORDER BY obs) AS before FROM quantized)
+SELECT {n} AS n, {k} AS k, count(*) AS observations, avg(abs(state - value)) AS mean_abs_error,
+       count(*) FILTER (WHERE state <> before) AS state_changes FROM changes)""" for n in (27, 96, 1000) for k in (5, 9, 17))

@@ -4,15 +4,16 @@ import os
 
 import pytest
 
-from newsflow.plans import events, health, ingest, profiles, quantize, reconcile
+from newsflow.plans import activity, events, health, ingest, profiles, quantize, reconcile
 from tests.oracle import compare
 
 JOBS = [
+    (activity, ["measure_news_activity"]),
     (ingest, ["classify_lines", "extract_articles", "parse_report", "country_batch_counts",
               "country_batch_last_tone", "slot_activity_totals", "country_share", "store_article_tones",
               "publish_country_updates", "top_sources", "audit_stored_counts", "cap_lines", "news_items", "file_landings", "parsed_file_round_trip"]),
     (quantize, ["parse_update_messages", "drop_replays", "dropped_replays", "quantize_count_updates", "quantize_tone_updates",
-                "state_grids", "quantization_error", "tone_quantization_error", "quantize_stored_counts", "quantize_stored_tones", "warm_start_sample", "warm_start_quantize",
+                "state_grids", "quantization_error", "tone_quantization_error", "quantize_stored_counts", "compare_quantizer_settings", "quantize_stored_tones", "warm_start_sample", "warm_start_quantize",
                 "state_change_feed", "recent_grids", "network_aggregates"]),
     (reconcile, ["estimate_tail", "estimate_tail_as_of", "observed_scaffold", "dense_scaffold", "observed_peers",
                  "peer_epoch_means", "align_peers", "forward_fill_peers", "carried_totals", "true_totals",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from newsflow.operators import feed as FD
 from newsflow.operators import health as H
 from newsflow.operators import profiles as P
+from newsflow.plans import activity as AC
 from newsflow.plans import events as EV
 from newsflow.plans import health as HP
 from newsflow.plans import ingest as I
@@ -127,3 +128,11 @@ def test_outages_of_hand_written_checks(spark):
     got = [(r.down_from.strftime("%H:%M"), r.up_again and r.up_again.strftime("%H:%M"), r.down_seconds)
            for r in H.outages(checks).orderBy("down_from").collect()]
     assert got == [("00:10", "00:20", 600), ("02:20", "03:30", 4200), ("03:40", None, 1200)]
+
+
+def test_measurement_stores_counts_and_rejected_lines_once(spark, scratch, sf001):
+    root = os.path.join(scratch, "activity")
+    first = sorted(map(str, AC.measure_news_activity(spark, sf001, root=root).collect()))
+    sizes = [read_current(spark, f"{root}/{t}").count() for t in ("counts", "rejected")]
+    assert first == sorted(map(str, AC.measure_news_activity(spark, sf001, root=root).collect()))
+    assert min(sizes) > 0 and sizes == [read_current(spark, f"{root}/{t}").count() for t in ("counts", "rejected")]
