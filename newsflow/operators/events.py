@@ -6,10 +6,9 @@ fixed: a country's peer is its dense rank among the codes present in each result
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.operators.lookups import broadcast_if_small
 
 EXTRA_EVENT_COUNTRIES = ["DK"]  # listed for events in addition to the peer countries
 
@@ -24,19 +23,16 @@ def event_countries(peers: DataFrame) -> DataFrame:
 
 def _listed(events: DataFrame, peers: DataFrame) -> DataFrame:
     # A few dozen codes: broadcast for the semi join once the size is checked.
-    codes = broadcast_if_small(event_countries(peers).withColumnRenamed("country", "actiongeo_countrycode"))
+    codes = event_countries(peers).withColumnRenamed("country", "actiongeo_countrycode")
     return events.join(codes, "actiongeo_countrycode", "left_semi")
 
 
 def rank_peers(rows: DataFrame) -> DataFrame:
     """Peer = dense rank of the country among the countries present in ``rows``.
 
-    The ranking runs over the distinct countries (a few dozen rows), and the small result is
-    joined back."""
-    present = rows.select("country").distinct()
-    ranked = present.select("country", F.dense_rank().over(Window.orderBy("country")).cast("int").alias("peer"))
-    # At most one row per listed code, a list whose size was checked when it filtered ``rows``.
-    return rows.join(F.broadcast(ranked), "country", "inner")
+    The sorted countries (one per listed code) are one value, and a rank is a place in it."""
+    present = rows.select(F.sort_array(F.collect_set("country"))).scalar()
+    return rows.withColumn("peer", F.array_position(present, F.col("country")).cast("int"))
 
 
 def _shape(events: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from newsflow.functions import lines as L
 from newsflow.functions.timecols import SLOT_SECONDS, seconds_between, slot_ts
-from newsflow.operators.lookups import broadcast_if_small
 
 
 def first_landing(lines: DataFrame, landings: DataFrame | None = None) -> DataFrame:
@@ -30,8 +29,7 @@ def first_landing(lines: DataFrame, landings: DataFrame | None = None) -> DataFr
 
 
 def _codes(peers: DataFrame) -> DataFrame:
-    # The country lookup: a few dozen codes, broadcast once its size is checked.
-    return broadcast_if_small(peers.select(F.col("country").alias("_code"), F.col("peer").alias("_peer")))
+    return peers.select(F.col("country").alias("_code"), F.col("peer").alias("_peer"))
 
 
 # Parsed pieces the counting jobs read (per-file counts, last tones, tone facts, parsed files).

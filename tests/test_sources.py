@@ -3,11 +3,13 @@
 import os
 import zipfile
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from newsflow.operators import ingest as I
 from newsflow.sources.archives import read_landed_archives, scan_text
-from newsflow.sources.parsed import read_news, write_news
+from newsflow.sources.parsed import read_news, read_parsed, write_news, write_parsed
 from newsflow.sources.tables import read_table
 
 
@@ -59,12 +61,9 @@ def test_landed_archive_stream(spark, scratch):
     assert got.select("file", "landed_ts").distinct().count() == 2
 
 
-def test_lookup_broadcast_only_when_small(spark):
-    from newsflow.operators.lookups import broadcast_if_small
-    small = spark.range(5).withColumnRenamed("id", "k")
-    big = spark.range(50).withColumnRenamed("id", "k")
-    facts = spark.range(1000).select((F.col("id") % 50).alias("k"))
-    hinted = facts.join(broadcast_if_small(small, max_rows=10), "k")._jdf.queryExecution().optimizedPlan().toString()
-    plain = facts.join(broadcast_if_small(big, max_rows=10), "k")._jdf.queryExecution().optimizedPlan().toString()
-    assert "broadcast" in hinted.lower() and "broadcast" not in plain.lower()
-    assert facts.join(broadcast_if_small(big, max_rows=10), "k").count() == 1000
+def test_parsed_folder_without_rows_is_empty_and_a_missing_one_fails(spark, scratch):
+    kept = spark.createDataFrame([], "file string, line_no long, batch_ts timestamp_ntz, peer int, gkgrecordid string, sqldate int, country string, tone double")
+    write_parsed(kept, os.path.join(scratch, "none"))
+    assert read_parsed(spark, os.path.join(scratch, "none")).count() == 0
+    with pytest.raises(AnalysisException):
+        read_parsed(spark, os.path.join(scratch, "no-such-folder")).count()
