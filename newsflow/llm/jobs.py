@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.llm import neighbours, notices, packing, quality, similar, tokens, toxicity, warc
+from newsflow.llm import align, neighbours, notices, packing, prefixes, quality, similar, tokens, toxicity, warc
 from newsflow.llm.stage import stored
 from newsflow.session import scratch_path
 from newsflow.sources.tables import table_path
@@ -85,3 +85,13 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def join_similar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return similar.join_similar(table(spark, tables_dir, "documents"))
+
+
+def share_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trie of all conversations, each of which takes its first turns from the first of its hundred."""
+    return prefixes.prefix_trie(prefixes.branch(prefixes.conversation_keys(table(spark, tables_dir, "conversations"))))
+
+
+def align_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers cut every document, and how usual the ends are that they share."""
+    return align.alignment_statistics(table(spark, tables_dir, "documents"))
