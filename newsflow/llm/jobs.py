@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.llm import align, neighbours, notices, packing, prefixes, quality, similar, tokens, toxicity, warc
+from newsflow.llm import align, minhash, neighbours, notices, packing, prefixes, quality, similar, tokens, toxicity, warc
 from newsflow.llm.stage import stored
 from newsflow.session import scratch_path
 from newsflow.sources.tables import table_path
@@ -95,3 +95,8 @@ def share_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def align_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How two tokenizers cut every document, and how usual the ends are that they share."""
     return align.alignment_statistics(table(spark, tables_dir, "documents"))
+
+
+def find_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies of each document, by MinHash, and the one document that stays of each group."""
+    return minhash.near_copies(table(spark, tables_dir, "documents"))

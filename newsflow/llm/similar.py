@@ -1,14 +1,15 @@
 """Exact Jaccard join of documents on 5-word shingles, and the groups that its links form.
 
 Jaccard distance is a metric, but unrelated texts are all at distance 1 from any pivot document, so document
-pivots alone can't part them. The join therefore works in two steps:
+pivots alone can't part a whole corpus. The join therefore works in two steps:
 
 1. *Regions.* A few minima of hashed shingles are the pivots of each text. Texts that share a pivot form a region
    and are compared exactly until they are connected. This joins near copies in time about linear in their number.
 2. *Windows.* Two texts within reach of each other must also share one of their first shingles, in one fixed
-   order of all shingles, because only a fifth of them may differ. Each text is replicated to the regions
-   of those shingles. Only pairs that step 1 left in different groups meet there, sizes and places in the order
-   bound their distance first (triangle inequality for the symmetric difference), and survivors are compared exactly.
+   order of all shingles, because only a fifth of them may differ. Each text is taken to the regions of those
+   shingles. Where different groups of step 1 meet there, distances are below 1: crowded regions are parted
+   around pivot documents, with the triangle inequality for those near a border (``sets.close_pairs``), again and
+   again until they are small. What may still be similar is compared exactly.
 
 Shingles that many documents share come last in the order, so passages found everywhere open no large regions.
 That order is a hint from counts over all documents; any order gives the same links."""
@@ -23,83 +24,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.llm.components import connected
+from newsflow.llm.sets import PERCENT, close_pairs, gathered, mix, profile, set_id, shingle_sets, signed, similar, verified
 from newsflow.llm.stage import stored
 
-WORDS = 5  # per shingle
-PERCENT = 80  # least Jaccard similarity
 PIVOTS = 3  # per text, in step 1; each is made of two minima, which unrelated texts rarely share
 REGION = 256  # sets of a region that are compared in one place
-BUCKETS = 128  # of the profile that bounds distances
 FREQUENT = 40  # documents with a shingle that make it frequent
 FREQUENT_HERE = 3  # documents of one run that make it worth reporting
 MOST_FREQUENT = 1_000_000  # frequent shingles that the order knows, at most
-RUN = 4_000_000  # shingles counted at a time
-SLICE = 4 << 20  # bytes of text hashed at a time
-FILTER_BITS = 1 << 24
-
-_random = np.random.default_rng(5)
-_byte = _random.integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
-_byte[65:91] = _byte[97:123]  # A-Z as a-z
-_blank = np.isin(np.arange(256), [32, *range(9, 14)])
-_place = _random.integers(1, 1 << 63, WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
-_salts = _random.integers(1, 1 << 63, (PIVOTS, 2), np.uint64)
-
-
-def mix(x: np.ndarray) -> np.ndarray:
-    """A bijection of 64-bit numbers whose results look random."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """For each text, the sorted hashes of its distinct shingles; none for null and blank texts."""
-    texts = texts.cast(pa.large_string())
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-    empty, row = np.zeros(0, np.uint64), 0
-    while row < len(texts):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE, side="right")) - 1)
-        part, cuts = data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
-        letter = ~_blank[part]
-        first = letter.copy()
-        first[1:] &= ~letter[:-1]
-        inner = cuts[:-1][cuts[:-1] < len(part)]
-        first[inner] = letter[inner]
-        starts = np.flatnonzero(first)
-        if not len(starts):
-            yield from (empty for _ in range(row, end))
-            row = end
-            continue
-        at = np.arange(len(part)) - np.repeat(starts, np.diff(np.append(starts, len(part)))) if not starts[0] else np.concatenate(
-            [np.zeros(starts[0], int), np.arange(starts[0], len(part)) - np.repeat(starts, np.diff(np.append(starts, len(part))))])
-        powers = np.cumprod(np.full(int(at.max()) + 1, 0x9E3779B97F4A7C15, np.uint64))
-        words = mix(np.add.reduceat(np.where(letter, _byte[part] * powers[at], np.uint64(0)), starts))
-        bounds = np.searchsorted(starts, cuts)
-        padded = np.append(words, np.zeros(WORDS, np.uint64))
-        hashes = padded[:len(words)] * _place[0]
-        for i in range(1, WORDS):
-            hashes = hashes + padded[i:len(words) + i] * _place[i]
-        hashes = mix(hashes)
-        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-            if b - a >= WORDS:
-                x = np.sort(hashes[a:b - WORDS + 1])
-                yield x[np.append(True, x[1:] != x[:-1])]
-            elif b > a:
-                yield mix((words[a:b] * _place[:b - a]).sum(keepdims=True) + np.uint64(b - a))
-            else:
-                yield empty
-        row = end
-
-
-def set_id(shingles: np.ndarray) -> int:
-    """One number for a set of shingles."""
-    total = mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum() + np.uint64(len(shingles))
-    return int(mix(np.array([total]))[0].astype(np.int64))
-
-
-def signed(x: np.ndarray) -> pa.Array:
-    return pa.array(x.view(np.int64))
+RUN = 1_000_000  # shingles counted at a time
+
+_salts = np.random.default_rng(6).integers(1, 1 << 63, (PIVOTS, 2), np.uint64)
 
 
 def describe(texts: DataFrame) -> DataFrame:
@@ -132,8 +67,7 @@ def describe(texts: DataFrame) -> DataFrame:
                 key = set_id(x)
                 least = np.array([[mix(x ^ salt).min() for salt in pair] for pair in _salts])
                 pivots = mix(least[:, 0] + mix(least[:, 1])).view(np.int64).tolist()
-                profile = np.minimum(np.bincount((x >> np.uint64(20)).astype(np.int64) % BUCKETS, minlength=BUCKETS), 255).astype(np.uint8)
-                rows.append((len(x), key, pivots, profile.tobytes()))
+                rows.append((len(x), key, pivots, profile(x).tobytes()))
                 if key not in seen:  # copies count once
                     seen.add(key)
                     held.append(x)
@@ -166,14 +100,14 @@ def first_seen(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, np
 
 
 def windows(texts: DataFrame, common: np.ndarray) -> DataFrame:
-    """Each text's first shingles, as many as may differ and one more: shingle, set_id, and size and place in one
-    number. Sorted ``common`` shingles come last in the order."""
+    """Each text's first shingles, as many as may differ and one more: shingle, set_id. Sorted ``common``
+    shingles come last in the order."""
     bits = np.zeros(1 << 20, bool)
     bits[(common >> np.uint64(44)).astype(np.int64)] = True
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sets in first_seen(batches):
-            shingles, keys, places = [], [], []
+            shingles, keys = [], []
             for key, x in sets:
                 may = np.flatnonzero(bits[(x >> np.uint64(44)).astype(np.int64)])
                 late = may[common[np.searchsorted(common, x[may]) % len(common)] == x[may]] if len(may) else may
@@ -183,19 +117,17 @@ def windows(texts: DataFrame, common: np.ndarray) -> DataFrame:
                 size = n - -(-PERCENT * n // 100) + 1
                 shingles.append(x[:size])
                 keys.append(np.full(size, key, np.int64))
-                places.append((n << 32) + np.arange(1, size + 1))
             if sets:
-                yield pa.RecordBatch.from_arrays([signed(np.concatenate(shingles)), pa.array(np.concatenate(keys)), pa.array(np.concatenate(places))],
-                                                 names=["shingle", "set_id", "place"])
+                yield pa.RecordBatch.from_arrays([signed(np.concatenate(shingles)), pa.array(np.concatenate(keys))], names=["shingle", "set_id"])
 
-    return texts.mapInArrow(run, "shingle long, set_id long, place long")
+    return texts.mapInArrow(run, "shingle long, set_id long")
 
 
 def shared(rows: DataFrame) -> DataFrame:
     """The rows of ``windows`` whose shingle several sets have, each once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["shingle", "set_id", "place"]
-        held = np.zeros((3, 0), np.int64)  # the last row, which the next may join
+        names = ["shingle", "set_id"]
+        held = np.zeros((2, 0), np.int64)  # the last row, which the next may join
         before = None  # the shingle before it
         for batch in batches:
             x = np.concatenate([held, np.stack([batch.column(n).to_numpy() for n in names])], axis=1)
@@ -212,64 +144,6 @@ def shared(rows: DataFrame) -> DataFrame:
     return rows.repartition("shingle").sortWithinPartitions("shingle", "set_id").mapInArrow(run, rows.schema)
 
 
-def within_reach(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) without those whose profiles alone prove them too far apart."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
-            p, q = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BUCKETS).astype(np.int16) for c in ("p", "q"))
-            size = batch.column("na").to_numpy().astype(np.int64) + batch.column("nb").to_numpy()
-            # at the least similarity s, the sets differ in (1 - s) / (1 + s) of their sizes' sum
-            keep = np.abs(p - q).sum(1, dtype=np.int64) * (100 + PERCENT) <= (100 - PERCENT) * size
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
-
-    a = sets.select(F.col("set_id").alias("a"), F.col("n").alias("na"), F.col("profile").alias("p"))
-    b = sets.select(F.col("set_id").alias("b"), F.col("n").alias("nb"), F.col("profile").alias("q"))
-    return pairs.join(a, "a").join(b, "b").filter(100 * F.least("na", "nb") >= PERCENT * F.greatest("na", "nb")).mapInArrow(run, "a long, b long")
-
-
-def gathered(ids: DataFrame, texts: DataFrame) -> DataFrame:
-    """The sets whose ids are in ``ids`` (id), hashed anew from the texts: id, shingles.
-
-    A bitmap of fixed size tells which to return; a false hit costs a row, no more."""
-    blocks = ids.select(F.pmod("id", F.lit(FILTER_BITS)).alias("bit")).groupBy((F.col("bit") / 64).cast("int").alias("block")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bit") % 64).cast("int"))).alias("bits")).collect()
-    bitmap = np.zeros(FILTER_BITS // 64, np.int64)
-    bitmap[[r["block"] for r in blocks]] = [r["bits"] for r in blocks]
-    wanted = texts.sparkSession.sparkContext.broadcast(bitmap.view(np.uint8))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = wanted.value
-        for found in first_seen(batches):
-            found = [(k, x) for k, x in found if bits[(k % FILTER_BITS) >> 3] >> (k & 7) & 1]
-            yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.int64()), pa.array([x.tobytes() for _, x in found], pa.binary())],
-                                             names=["id", "shingles"])
-
-    return (texts if blocks else texts.limit(0)).mapInArrow(run, "id long, shingles binary").dropDuplicates(["id"])
-
-
-def similar(x: np.ndarray, y: np.ndarray) -> bool:
-    """Whether two sorted sets are at least ``PERCENT`` similar."""
-    if 100 * min(len(x), len(y)) < PERCENT * max(len(x), len(y)):
-        return False
-    both = np.sort(np.concatenate([x, y]))
-    common = int((both[1:] == both[:-1]).sum())
-    return 100 * common >= PERCENT * (len(both) - common)
-
-
-def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) of set ids whose sets are similar, compared shingle by shingle."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = [similar(*(np.frombuffer(v.as_buffer(), np.uint64) for v in pair)) for pair in zip(batch.column("p"), batch.column("q"))]
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    sets = gathered(pairs.select(F.explode(F.array("a", "b")).alias("id")), texts)
-    side = lambda key, value: sets.select(F.col("id").alias(key), F.col("shingles").alias(value))
-    return pairs.join(side("a", "p"), "a").join(side("b", "q"), "b").select("a", "b", "p", "q").mapInArrow(compare, "a long, b long")
-
-
 def region_links(sets: DataFrame, texts: DataFrame) -> DataFrame:
     """Links (a, b) that connect similar sets with a common pivot.
 
@@ -292,26 +166,15 @@ def region_links(sets: DataFrame, texts: DataFrame) -> DataFrame:
                     links.append((ids[i], ids[j]))
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    return members.join(gathered(members, texts), "id").groupBy("pivot", "part").applyInArrow(link, "a long, b long")
+    return members.join(gathered(members.select("id"), sets, texts), "id").groupBy("pivot", "part").applyInArrow(link, "a long, b long")
 
 
-def cross_pairs(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs (a, b) of sets in different ``groups`` that share a first shingle and may be similar by size and by
-    the places of what they share."""
+def window_pairs(rows: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets in different ``groups`` that share a first shingle and may be similar."""
     rows = rows.join(groups, rows["set_id"] == groups["node"], "left").select(
-        "shingle", "set_id", "place", F.coalesce("component", "set_id").alias("group"))
-    mixed = rows.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("shingle")
-    rows = rows.join(mixed, "shingle").withColumns({
-        "n": F.shiftright("place", 32), "at": F.col("place").bitwiseAND(F.lit((1 << 32) - 1))}).drop("place")
-    left, right = (rows.select("shingle", *[F.col(c).alias(c + s) for c in ("set_id", "group", "n", "at")]) for s in ("_a", "_b"))
-    met = left.join(right, "shingle").filter(
-        (F.col("group_a") < F.col("group_b")) & (100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")))
-    pairs = met.groupBy(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"), "n_a", "n_b").agg(
-        F.count("*").alias("shared"), F.max("at_a").alias("at_a"), F.max("at_b").alias("at_b"))
-    window = lambda n: n - F.ceil(PERCENT * n / 100) + 1
-    # up to the last shared place all others differ, and so do those that follow in the shorter window
-    apart = F.col("at_a") + F.col("at_b") - 2 * F.col("shared") + F.least(window(F.col("n_a")) - F.col("at_a"), window(F.col("n_b")) - F.col("at_b"))
-    return pairs.filter(apart * (100 + PERCENT) <= (100 - PERCENT) * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+        F.col("shingle").alias("region"), "set_id", F.coalesce("component", "set_id").alias("group"))
+    mixed = rows.groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("region")
+    return close_pairs(stored(rows.join(mixed, "region").join(sets.select("set_id", "n", "profile"), "set_id"), "crowded-windows"))
 
 
 def join_similar(docs: DataFrame) -> DataFrame:
@@ -331,9 +194,9 @@ def join_similar(docs: DataFrame) -> DataFrame:
 
     groups = connected(region_links(sets, texts))
 
-    pairs = stored(within_reach(cross_pairs(stored(shared(windows(texts, common)), "windows"), groups), sets), "window-pairs")
+    pairs = stored(window_pairs(stored(shared(windows(texts, common)), "windows"), groups, sets), "window-pairs")
     group_of = lambda c: F.coalesce(F.col(f"{c}.component"), F.col(c + "_id"))
-    more = verified(pairs, texts).select(F.col("a").alias("a_id"), F.col("b").alias("b_id")).join(
+    more = verified(pairs, sets, texts).select(F.col("a").alias("a_id"), F.col("b").alias("b_id")).join(
         groups.alias("a"), F.col("a_id") == F.col("a.node"), "left").join(groups.alias("b"), F.col("b_id") == F.col("b.node"), "left").select(
             group_of("a").alias("a"), group_of("b").alias("b"))
     merged = connected(more)
@@ -343,7 +206,8 @@ def join_similar(docs: DataFrame) -> DataFrame:
             "set_id", "doc_id", F.coalesce("component", "group").alias("group"))
     smallest = of_set.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     named = of_set.join(smallest, "group").select("set_id", "component_id")
-    return every.select("doc_id", "n", "set_id").join(named, "set_id", "left").select(
+    blank = every.filter("n = 0").select("doc_id", "n", "set_id", F.col("doc_id").alias("component_id"))
+    return every.filter("n > 0").select("doc_id", "n", "set_id").join(named, "set_id").unionByName(blank).select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"), "set_id", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 

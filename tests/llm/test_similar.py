@@ -9,17 +9,17 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from newsflow.llm import similar
+from newsflow.llm import minhash, sets, similar
 
 
-def shingles(text):
+def shingles(text, size=5):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(words[i:i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
+    return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)} or ({tuple(words)} if words else set())
 
 
-def groups_of(docs):
+def groups_of(docs, size=5):
     """component_id by comparing all pairs that share a shingle."""
-    sets = [(i, shingles(t)) for i, t in docs]
+    sets = [(i, shingles(t, size)) for i, t in docs]
     parent = {i: i for i, _ in docs}
 
     def root(i):
@@ -79,6 +79,36 @@ def test_groups_equal_those_of_all_pairs(docs, pivots, monkeypatch):
     assert len(set(g for _, g in found.values())) < len(found) - 100
 
 
+def test_minhash_groups_equal_those_of_all_pairs(docs, spark):
+    expected = groups_of([(r["doc_id"], r["text"]) for r in docs.collect()], 4)
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in minhash.near_copies(docs).collect()}
+    assert found == expected
+    rows = [(1, "a b c d e f"), (2, "a b c d e f"), (3, None), (4, None), (None, "x"), (None, "x"), (5, "g")]
+    odd = spark.createDataFrame(rows, "doc_id long, text string").withColumn("first", F.lit("clash"))
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0, r["kept"]) for r in minhash.near_copies(odd).collect()) == [
+        (0, 0, True), (0, 0, True), (1, 1, True), (2, 1, False), (3, 3, True), (4, 4, True), (5, 5, True)]
+    assert minhash.near_copies(odd.limit(0)).count() == 0
+
+
+def crowd(outside):
+    """Copies of one text with few edits, and many texts just too far from it to link, of which some are copies."""
+    rng = random.Random(9)
+    core = [f"k{i}" for i in range(150)]
+    out = [edited(core, rng.randrange(4), rng) for _ in range(150)]
+    for _ in range(outside):
+        far = edited(core, 12, rng).split()
+        out += [" ".join(far), edited(far, rng.randrange(1, 3), rng)]
+    return out
+
+
+@pytest.mark.parametrize("join, size", [(similar.join_similar, 5), (minhash.near_copies, 4)])
+def test_a_large_group_with_many_texts_just_outside_it(spark, join, size, monkeypatch):
+    monkeypatch.setattr(sets, "CROWD", 40)  # regions are parted several times
+    rows = list(enumerate(crowd(70)))
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in join(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == groups_of(rows, size)
+
+
 def test_representatives_and_odd_rows(spark):
     rows = [(1, "a b c d e f"), (2, "a b c d e f"), (3, None), (4, None), (None, "x"), (None, "x"), (5, "g")]
     df = spark.createDataFrame(rows, "doc_id long, text string")
@@ -88,7 +118,7 @@ def test_representatives_and_odd_rows(spark):
 
 def test_sets_do_not_depend_on_slices(monkeypatch):
     texts = pa.array(made_up_texts())
-    whole = list(similar.shingle_sets(texts))
-    monkeypatch.setattr(similar, "SLICE", 50)
-    assert all(np.array_equal(a, b) for a, b in zip(whole, similar.shingle_sets(texts.slice(0)), strict=True))
+    whole = list(sets.shingle_sets(texts))
+    monkeypatch.setattr(sets, "SLICE", 50)
+    assert all(np.array_equal(a, b) for a, b in zip(whole, sets.shingle_sets(texts.slice(0)), strict=True))
     assert [len(x) for x in whole] == [len(shingles(t)) for t in texts.to_pylist()]
