@@ -22,6 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +30,9 @@ from pyspark.sql import functions as F
 from newsflow.llm.stage import stored
 from newsflow.llm.tokens import ByteEncoder, byte_characters, encoder, read_vocabulary, spans
 
-SLICE = 400_000  # characters that are aligned at a time
-KNOWN = 400_000  # runs that a worker remembers before it starts afresh
+SLICE = 200_000  # characters that are aligned at a time
+PORTION = 1_000_000  # bytes of text whose results leave a task together
+KNOWN = 200_000  # runs that a worker remembers before it starts afresh
 TOGETHER = 200  # new runs that are encoded in one call
 _uneven = re.compile(r"\s\s")
 _cut = re.compile(r"(?<=\S)(?= \S)")
@@ -193,6 +195,17 @@ class Aligner:
                      overlaps, joint[:, np.argsort(joint[0], kind="stable")])
 
 
+def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in portions of about a million bytes of text each."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+        row = 0
+        while row < len(batch):
+            stop = max(row + 1, int(np.searchsorted(ends, (ends[row - 1] if row else 0) + PORTION, "right")))
+            yield batch.slice(row, stop - row)
+            row = stop
+
+
 def aligner(definition: str, model: bytes) -> Aligner:
     return encoder(Aligner, (definition, model))
 
@@ -210,7 +223,7 @@ def align_tokens(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = aligner(definition, model)
-        for batch in batches:
+        for batch in portions(batches):
             out = [{"a_ids": [], "b_ids": [], "overlaps": [], "groups": [], "valid": True} for _ in range(len(batch))]
             for x in both.slices(batch.column("text").to_pylist()):
                 order = x.overlaps[:, np.lexsort(x.overlaps[::-1])]
@@ -268,7 +281,7 @@ def digest_alignment(docs: DataFrame, definition: str, model: bytes) -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = aligner(definition, model)
         text = encoder(GroupText, max(len(both.a_size), len(both.b_size)))
-        for batch in batches:
+        for batch in portions(batches):
             n = len(batch)
             counts, valid = np.zeros((3, n), np.int64), np.ones(n, bool)
             hashes, links = [None] * n, [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
@@ -318,7 +331,7 @@ def count_links(digests: DataFrame, b_ids: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts, best = table.value
-        for batch in batches:
+        for batch in (b.slice(i, 500) for b in batches for i in range(0, len(b), 500)):
             links = batch.column("links")
             ends = np.append(0, np.cumsum(links.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))
             at = np.searchsorted(pairs, links.flatten().to_numpy(zero_copy_only=False))

@@ -25,9 +25,10 @@ PERCENT = 80  # least Jaccard similarity
 BUCKETS = 128  # of a profile
 SLICE = 256 << 10  # bytes of text hashed at a time
 FILTER_BITS = 1 << 24
-CROWD = 1024  # sets of a region that are compared in one place
+CROWD = 2048  # sets of a region that are compared in one place
 CENTRES = 12  # sets around which a crowded region is parted
 ROUNDS = 3  # of parting; what is crowded still is compared block by block
+MOST_COPIES = 1.5  # of each set, on average, that parting a region may make
 
 _random = np.random.default_rng(5)
 _byte = _random.integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -141,10 +142,9 @@ def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int = W
 
 
 def parted(crowded: DataFrame) -> DataFrame:
-    """``crowded`` rows dealt to Voronoi regions around some sets of their region. Rows near a border go to both sides."""
-    lot = F.xxhash64("region", "set_id")
-    centres = crowded.groupBy("region").agg(F.min_by("profile", lot).alias("c0"), *(
-        F.min_by("profile", F.xxhash64("region", "set_id", F.lit(i))).alias(f"c{i}") for i in range(1, CENTRES)))
+    """``crowded`` rows with ``cells``: the Voronoi regions, around some sets of their region, that they belong to.
+    Rows near a border belong to both sides."""
+    centres = crowded.groupBy("region").agg(*(F.min_by("profile", F.xxhash64("region", "set_id", F.lit(i))).alias(f"c{i}") for i in range(CENTRES)))
     centres = centres.select("region", F.concat(*(f"c{i}" for i in range(CENTRES))).alias("centres"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,49 +152,51 @@ def parted(crowded: DataFrame) -> DataFrame:
             if not len(batch):
                 continue
             x = np.frombuffer(b"".join(batch.column("profile").to_pylist()), np.uint8).reshape(-1, 1, BUCKETS).astype(np.int16)
-            c = np.frombuffer(b"".join(batch.column("centres").to_pylist()), np.uint8).reshape(-1, CENTRES, BUCKETS).astype(np.int16)
+            c = np.frombuffer(b"".join(batch.column("centres").to_pylist()), np.uint8).reshape(-1, CENTRES, BUCKETS)
             far = np.concatenate([np.abs(x[i:i + 1000] - c[i:i + 1000]).sum(2, dtype=np.int64) for i in range(0, len(x), 1000)])
             home = far.argmin(1)
-            least = far[np.arange(len(far)), home]
             # a similar set has at most 100 / PERCENT times the size, which bounds how far it can be
             reach = batch.column("n").to_numpy() * (100 - PERCENT) / PERCENT
-            goes = far <= (least + 2 * reach)[:, None]
+            goes = far <= (far.min(1) + 2 * reach)[:, None]
             goes &= np.arange(CENTRES) <= home[:, None]  # of two neighbours, one visit is enough
             row, cell = np.nonzero(goes)
-            region = mix(batch.column("region").to_numpy().view(np.uint64)[row] + cell.astype(np.uint64) + np.uint64(1)).view(np.int64)
-            moved = batch.take(pa.array(row))
-            yield pa.RecordBatch.from_arrays([pa.array(region), *(moved.column(n) for n in names)], names=["region", *names])
+            cells = mix(batch.column("region").to_numpy().view(np.uint64)[row] + cell.astype(np.uint64) + np.uint64(1)).view(np.int64)
+            offsets = np.append(0, np.cumsum(goes.sum(1))).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.ListArray.from_arrays(pa.array(offsets), pa.array(cells))],
+                                             names=[*names, "cells"])
 
-    names = [n for n in crowded.columns if n != "region"]
-    fields = {f.name: f.dataType.simpleString() for f in crowded.schema.fields}
-    return crowded.join(centres, "region").mapInArrow(run, ", ".join(["region long", *(f"`{n}` {fields[n]}" for n in names)]))
+    names = crowded.columns
+    return crowded.join(centres, "region").mapInArrow(run, ", ".join([*(f"`{n}` {t}" for n, t in crowded.dtypes), "cells array<long>"]))
 
 
 def close_pairs(rows: DataFrame) -> DataFrame:
     """Pairs (a, b) of sets in one region but different groups that sizes and profiles don't rule out as similar.
 
-    ``rows``: region, set_id, group, n (size) and profile. Pairs are compared inside tasks, at most ``CROWD`` sets with
-    as many others, and only those that may be similar leave them."""
+    ``rows``: region, set_id, group, n (size) and profile. Pairs are compared inside tasks, about ``CROWD`` sets with
+    as many others, and only those that may be similar leave them. Where sets lie so evenly that most are near many
+    borders, parting would only repeat them; such regions are compared block by block."""
     rows = rows.select("region", "set_id", "group", "n", "profile")
+    count = lambda x: x.groupBy("region").agg(F.count("*").alias("size"))
     ready: list[DataFrame] = []
     for _ in range(ROUNDS):
-        sizes = rows.groupBy("region").agg(F.count("*").alias("size"))
-        crowds = stored(sizes.filter(F.col("size") > CROWD), "crowds")
+        crowds = stored(count(rows).filter(F.col("size") > CROWD), "crowds")
         if crowds.isEmpty():
             break
         ready.append(rows.join(crowds, "region", "left_anti"))
+        dealt = stored(parted(rows.join(crowds, "region", "left_semi")), "parted")
+        loose = stored(dealt.groupBy("region").agg(F.avg(F.size("cells")).alias("cells")).filter(F.col("cells") > MOST_COPIES).select("region"), "loose")
+        ready.append(dealt.join(loose, "region", "left_semi").drop("cells"))
+        rows = dealt.join(loose, "region", "left_anti").withColumn("region", F.explode("cells")).drop("cells")
         # a region whose sets are all in one group has nothing to find
-        rows = stored(parted(rows.join(crowds, "region", "left_semi")), "parted")
         mixed = rows.groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("region")
-        rows = rows.join(mixed, "region", "left_semi")
-    sizes = rows.groupBy("region").agg(F.ceil(F.count("*") / CROWD).cast("int").alias("blocks"))
-    rows = rows.join(sizes, "region").withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns({
-            "cell": F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other")), "across": F.col("own") != F.col("other")})
-    columns = ["cell", "own", "across", "set_id", "group", "n", "profile"]
-    rows = rows.select(columns)
+        rows = stored(rows.join(mixed, "region", "left_semi"), "regions")
     for part in ready:
-        rows = rows.unionByName(part.select(F.col("region").alias("cell"), F.lit(0).alias("own"), F.lit(False).alias("across"), *columns[3:]))
+        rows = rows.unionByName(part)
+    sizes = count(rows).select("region", F.ceil(F.col("size") / CROWD).cast("int").alias("blocks"))
+    rows = rows.join(sizes, "region").withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+            F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "own", (F.col("own") != F.col("other")).alias("across"),
+            "set_id", "group", "n", "profile")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.Table | None = None  # the last cell, which the next batch may continue
