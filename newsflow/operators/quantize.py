@@ -176,8 +176,13 @@ def warm_start_quantize(counts: DataFrame, messages: DataFrame, n: int = COUNT_B
 
 
 def state_change_feed(quantized: DataFrame, grids: DataFrame, n: int = COUNT_BLOCK) -> DataFrame:
-    """The ordered feed a device sends, per peer: at each block end the new grid, then the
-    selected state of every observation, and after the first state a start marker.
+    """The ordered feed a device sends, per peer (see ``change_events``)."""
+    return change_events(quantized.join(grids.select("peer", "block", "grid"), ["peer", "block"], "left"), n)
+
+
+def change_events(quantized: DataFrame, n: int = COUNT_BLOCK) -> DataFrame:
+    """The events of quantized observations, which carry the ``grid`` of a block that they close: at each block end
+    the new grid, then the selected state of every observation, and after the first state a start marker.
 
     Event positions follow from the observation number alone, so no window is needed:
     before observation i come i - n states, (i - 1) div n grids and, after the first
@@ -187,7 +192,6 @@ def state_change_feed(quantized: DataFrame, grids: DataFrame, n: int = COUNT_BLO
     base = (i - F.lit(n)) + F.floor((i - 1) / F.lit(n)) + F.when(i > F.lit(n), 1).otherwise(0)
     is_grid = F.pmod(i, F.lit(n)) == 0
     state_seq = base + F.when(is_grid, 2).otherwise(1)
-    with_grid = quantized.join(grids.select("peer", "block", "grid"), ["peer", "block"], "left")
     events = F.filter(F.array(
         F.struct(F.lit("grid").alias("event"), (base + 1).cast("bigint").alias("seq"),
                  F.when(is_grid, F.lit(True)).otherwise(F.lit(False)).alias("on")),
@@ -195,7 +199,7 @@ def state_change_feed(quantized: DataFrame, grids: DataFrame, n: int = COUNT_BLO
         F.struct(F.lit("start").alias("event"), (state_seq + 1).cast("bigint").alias("seq"),
                  (i == F.lit(n)).alias("on")),
     ), lambda e: e["on"])
-    exploded = with_grid.select("peer", "obs", "state_id", "state", "grid", F.explode(events).alias("e"))
+    exploded = quantized.select("peer", "obs", "state_id", "state", "grid", F.explode(events).alias("e"))
     ev = F.col("e.event")
     return exploded.select(
         "peer", F.col("e.seq").alias("seq"), "obs", ev.alias("event"),

@@ -9,7 +9,8 @@ the axis, so neither a busy peer nor a long axis lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsflow.functions.ordering import fill_forward, number_rows
@@ -18,6 +19,8 @@ from newsflow.sources.tables import MEASURES
 AXIS_BUCKET_SECONDS = 30 * 86400  # epochs of one month are numbered together
 FILL_BUCKET_ROWS = 2048           # axis positions carried forward together
 PEER_COUNT = 28
+SPAN = 86400  # seconds of one network's state changes that are replayed together
+NETWORK_MEASURES = ["sum", "avg", "max", "min", "count"]
 
 
 def _all_null_safe_mean(c: Column) -> Column:
@@ -254,3 +257,53 @@ def accuracy_report(totals: DataFrame, consensus: DataFrame) -> DataFrame:
     Both sides are reduced to one row per epoch before the join."""
     return totals.join(consensus, "epoch", "left").select(
         "epoch", "dt", "true_total", "state_total", "estimate_mean", "estimate_range")
+
+
+def _truth_in_span(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    """The aggregates over peers at every epoch of one network's span: each peer's state is carried to its next change."""
+    # Epochs without a change have a row without peer; the table is as long as the span and as wide as the network.
+    changes = rows.dropna(subset=["peer"]).pivot(index="epoch", columns="peer", values="state")
+    states = changes.reindex(sorted(rows["epoch"].unique())).ffill()
+    states = states[states.index >= key[1] * SPAN]
+    found = pd.DataFrame({m: getattr(states, how)(axis=1) for m, how in
+                          zip(NETWORK_MEASURES, ("sum", "mean", "max", "min", "count"))}).astype("float64")
+    found = found[found["count"] > 0]
+    return found.rename_axis("epoch").reset_index().assign(network=key[0] if pd.notna(key[0]) else None)[["network", "epoch", *NETWORK_MEASURES]]
+
+
+def network_truth(rows: DataFrame) -> DataFrame:
+    """``network, epoch, sum, avg, max, min, count`` of the peers' current states at every epoch of ``rows`` (active
+    rows with ``network, peer, epoch, state``) where some peer has one.
+
+    A peer's state at an epoch is the mean of its rows at its latest epoch with a state. Only changes travel: each
+    task takes one network's changes within ``SPAN`` seconds, and the states that peers bring into that time."""
+    span = F.floor(F.col("epoch") / SPAN).cast("bigint").alias("span")
+    changes = rows.where(F.col("state").isNotNull()).groupBy("network", "peer", "epoch").agg(F.avg("state").alias("state")).withColumn("span", span)
+    last = changes.groupBy("network", "peer", "span").agg(F.max(F.struct("epoch", "state")).alias("last"))
+    spans = rows.groupBy("network", span).agg(F.min("epoch").alias("epoch"))
+    until = F.lead("span").over(Window.partitionBy("network", "peer").orderBy("span"))
+    newest = spans.groupBy("network").agg(F.max("span").alias("newest"))
+    held = last.withColumn("until", until).join(newest, last["network"].eqNullSafe(newest["network"])).select(
+        last["network"], "peer", F.col("last.epoch").alias("epoch"), F.col("last.state").alias("state"), "span", F.coalesce("until", "newest").alias("until"))
+    brought = held.where("until > span").withColumn("span", F.explode(F.sequence(F.col("span") + 1, F.col("until"))))
+    columns = ["network", "span", "epoch", "peer", "state"]
+    asked = rows.select("network", span, "epoch").distinct().select("network", "span", "epoch", F.lit(None).cast("int").alias("peer"), F.lit(None).cast("double").alias("state"))
+    moves = changes.select(columns).unionByName(brought.select(columns)).unionByName(asked)
+    schema = "network int, epoch bigint, " + ", ".join(f"`{m}` double" for m in NETWORK_MEASURES)
+    return moves.groupBy("network", "span").applyInPandas(_truth_in_span, schema)
+
+
+def network_estimate_error(estimates: DataFrame) -> DataFrame:
+    """``network, measure, estimates, mean_error, mean_abs_error, max_abs_error``: how far the peers' estimates of the
+    network-wide aggregates lie from the truth at their epoch. NaN counts as NULL; inactive rows, and those without
+    epoch or peer, are left out. Rows without a network form a network of their own."""
+    number = lambda c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")).alias(c)
+    rows = estimates.where(F.col("active") & F.col("epoch").isNotNull() & F.col("peer").isNotNull()).select(
+        "network", "peer", "epoch", number("state"), *map(number, NETWORK_MEASURES))
+    truth = network_truth(rows).select(F.col("network").alias("_network"), F.col("epoch").alias("_epoch"), *[F.col(m).alias(f"true_{m}") for m in NETWORK_MEASURES])
+    met = rows.join(truth, rows["network"].eqNullSafe(truth["_network"]) & (rows["epoch"] == truth["_epoch"]))
+    errors = met.select("network", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("measure"), (F.col(m) - F.col(f"true_{m}")).alias("error")) for m in NETWORK_MEASURES]))).where(F.col("error").isNotNull())
+    return errors.groupBy("network", "measure").agg(
+        F.count("error").alias("estimates"), F.avg("error").alias("mean_error"), F.avg(F.abs("error")).alias("mean_abs_error"),
+        F.max(F.abs("error")).alias("max_abs_error"))

@@ -164,6 +164,11 @@ def accuracy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                              R.estimate_consensus(read_table(spark, tables_dir, "peer_estimates")))
 
 
+def network_estimate_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the peers' estimates of each network's sum, mean, maximum, minimum and count lie from the truth."""
+    return R.network_estimate_error(read_table(spark, tables_dir, "peer_estimates"))
+
+
 # Reference statements (DuckDB dialect).
 SAMPLE_SQL = """
 WITH sample AS (
@@ -279,3 +284,26 @@ WITH t AS (
 SELECT t.epoch, t.dt, t.true_total, c.state_total, c.estimate_mean, c.estimate_range
 FROM t LEFT JOIN c ON c.epoch = t.epoch
 """
+
+NETWORK_ESTIMATE_ERROR_SQL = """
+WITH kept AS (
+  SELECT network, peer, epoch, nullif(state, 'nan'::DOUBLE) AS state, nullif("sum", 'nan'::DOUBLE) AS "sum", nullif("avg", 'nan'::DOUBLE) AS "avg",
+         nullif("max", 'nan'::DOUBLE) AS "max", nullif("min", 'nan'::DOUBLE) AS "min", nullif("count", 'nan'::DOUBLE) AS "count"
+  FROM peer_estimates WHERE active AND epoch IS NOT NULL AND peer IS NOT NULL
+), states AS (
+  SELECT network, peer, epoch, avg(state) AS state FROM kept WHERE state IS NOT NULL GROUP BY ALL
+), latest AS (
+  SELECT e.network, e.epoch, s.peer, arg_max(s.state, s.epoch) AS state
+  FROM (SELECT DISTINCT network, epoch FROM kept) e JOIN states s ON s.network IS NOT DISTINCT FROM e.network AND s.epoch <= e.epoch GROUP BY ALL
+), truth AS (
+  SELECT network, epoch, sum(state) AS t_sum, avg(state) AS t_avg, max(state) AS t_max, min(state) AS t_min, count(*) AS t_count FROM latest GROUP BY ALL
+), met AS (
+  SELECT k.*, t.* EXCLUDE (network, epoch) FROM kept k JOIN truth t ON t.network IS NOT DISTINCT FROM k.network AND t.epoch = k.epoch
+), errors AS (
+  SELECT network, 'sum' AS measure, "sum" - t_sum AS error FROM met UNION ALL SELECT network, 'avg', "avg" - t_avg FROM met
+  UNION ALL SELECT network, 'max', "max" - t_max FROM met UNION ALL SELECT network, 'min', "min" - t_min FROM met
+  UNION ALL SELECT network, 'count', "count" - t_count FROM met
+)
+SELECT network, measure, count(error) AS estimates, avg(error) AS mean_error, avg(abs(error)) AS mean_abs_error, max(abs(error)) AS max_abs_error
+FROM errors WHERE error IS NOT NULL GROUP BY network, measure
+"""

@@ -10,10 +10,12 @@ given.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_APPEND = "_append-"  # readers skip folders whose names start with an underscore
 _VERSION = re.compile(r"version=(\d{8})$")
 
 
@@ -68,17 +70,43 @@ def write_new_version(spark: SparkSession, df: DataFrame, root: str, partition_b
 
 
 def append_to_current(spark: SparkSession, df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
-    """Append ``df`` to the current version (creating the first one when needed)."""
+    """Append ``df`` to the current version (creating the first one when needed), as a whole or not at all.
+
+    The rows are written to a hidden folder of the version first. Once that write has committed, its files move to
+    their places; if the run stops between, the next append moves the rest (``finish_appends``) before it looks up
+    what is stored. A write that did not commit is never read."""
     path = current_path(spark, root)
     if path is None:
         return write_new_version(spark, df, root, partition_by)
-    writer = df.write.mode("append")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(f"{path}/{_APPEND}{uuid.uuid4().hex}")
+    finish_appends(spark, root)
     return path
 
 
+def finish_appends(spark: SparkSession, root: str) -> None:
+    """Move the files of committed appends to their places in the current version. Only the table's writer calls this."""
+    path = current_path(spark, root)
+    if path is None:
+        return
+    fs, p, jvm = _fs(spark, path)
+    for append in fs.listStatus(p):
+        folder = append.getPath()
+        if not folder.getName().startswith(_APPEND) or not fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
+            continue
+        files = fs.listFiles(folder, True)
+        while files.hasNext():
+            file = files.next().getPath()
+            if file.getName().startswith("part-"):
+                place = file.toString()[len(folder.toString()) + 1:]
+                target = jvm.org.apache.hadoop.fs.Path(p, place)
+                fs.mkdirs(target.getParent())
+                if not fs.rename(file, target):
+                    raise OSError(f"can't move {file} to {target}")
+
+
 def rewrite(spark: SparkSession, root: str, transform, first: DataFrame | None = None) -> str:
     """Replace the table with ``transform(current)`` as a new version (e.g. a purge or a
     deduplication); the source version is fully read before the new one is committed.

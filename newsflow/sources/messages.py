@@ -36,15 +36,13 @@ def _typed(messages: DataFrame) -> DataFrame:
     text = F.col("message")
     unquoted = lambda v: F.when(v.rlike("^['\"]"), F.regexp_replace(F.substr(v, F.lit(2), F.length(v) - 2), r"""\\(['"\\])""", "$1")) \
         .when(v != "None", v)
-    pairs = messages.where(~F.coalesce(text.isin("", "{}"), F.lit(False))).select(
-        "received_ts", "message", F.coalesce(text.rlike(_DICT), F.lit(False)).alias("_is_dict"),
-        F.regexp_extract_all("message", F.lit(_PAIR), F.lit(1)).alias("_keys"),
-        F.regexp_extract_all("message", F.lit(_PAIR), F.lit(2)).alias("_values"))
-    # a key given twice counts with its last value, as in Python
-    pairs = pairs.select("received_ts", "message", "_is_dict", F.reverse(F.transform("_keys", unquoted)).alias("_keys"),
-                         F.reverse(F.transform("_values", unquoted)).alias("_values"))
-    raw = pairs.select("received_ts", "message", "_is_dict", *[
-        F.get("_values", (F.array_position("_keys", F.lit(k)) - 1).cast("int")).alias(f"_{k}") for k in MESSAGE_KEYS])
+    matches = lambda group: F.reverse(F.transform(F.regexp_extract_all("message", F.lit(_PAIR), F.lit(group)), unquoted))
+    # The optimizer copies expressions into every column that uses them, but not across a generator: so each runs
+    # once for a message. A key given twice counts with its last value, as in Python.
+    pairs = messages.where(~F.coalesce(text.isin("", "{}"), F.lit(False))).select("received_ts", "message", F.inline(F.array(F.struct(
+        F.coalesce(text.rlike(_DICT), F.lit(False)).alias("_is_dict"), matches(1).alias("_keys"), matches(2).alias("_values")))))
+    raw = pairs.select("received_ts", "message", "_is_dict", F.inline(F.array(F.struct(*[
+        F.get("_values", (F.array_position("_keys", F.lit(k)) - 1).cast("int")).alias(f"_{k}") for k in MESSAGE_KEYS]))))
     typed = {
         "dt": wall_time(F.col("_dt")), "peer": F.col("_peer").try_cast("int"), "gkgrecordid": F.col("_gkgrecordid"),
         "globaleventid": F.col("_globaleventid").try_cast("bigint"), "sqldate": F.col("_sqldate").try_cast("int"),

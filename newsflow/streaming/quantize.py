@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from newsflow.operators.quantize import COUNT_BLOCK, LEVELS, OUTPUT, warm_start_observations
+from newsflow.operators.quantize import COUNT_BLOCK, LEVELS, OUTPUT, change_events, warm_start_observations
 from newsflow.sinks.tables import current_path, write_new_version
 from newsflow.sources.messages import parse_update_messages
 from newsflow.sources.tables import UPDATE_MESSAGES
 
 STATE_SCHEMA = ("count long, block_min double, block_max double, grid array<double>, "
                 "last_ts timestamp_ntz, last_message string")
+CHANGE_SCHEMA = "peer int, seq bigint, obs bigint, event string, state_id int, state double, grid array<double>"
 OBSERVATION_SCHEMA = ("peer int, src int, pos bigint, received_ts timestamp_ntz, message string, "
                       "gkgrecordid string, value double")
 OUTPUT_SCHEMA = ("peer int, obs long, received_ts timestamp_ntz, gkgrecordid string, value double, "
@@ -56,8 +57,9 @@ def nearest(levels: list[float], value: float) -> tuple[int, float]:
     return best, levels[best]
 
 
-def quantize_peer(n: int, k: int):
-    """The per-peer state function for ``applyInPandasWithState``.
+def quantize_peer(n: int, k: int, grids: bool = False):
+    """The per-peer state function for ``applyInPandasWithState``. With ``grids``, an observation that closes a
+    block also carries the block's grid.
 
     Rows carry ``src``: 0 for seed rows (stored history, numbered by ``pos``), 1 for the
     feed. Seed rows sort first and fill only a state that did not exist before this call."""
@@ -91,12 +93,13 @@ def quantize_peer(n: int, k: int):
                 grid = grid_levels(lo, hi, k)
             if count >= n:
                 state_id, level = nearest(grid, value)
-                out.append((peer, count, ts, r.gkgrecordid, value, count // n - 1, state_id, level))
+                row = (peer, count, ts, r.gkgrecordid, value, count // n - 1, state_id, level)
+                out.append((*row, grid if count % n == 0 else None) if grids else row)
             if r.src != 0:
                 last_ts, last_msg = ts.to_pydatetime(), r.message
         state.update((count, lo, hi, grid, last_ts, last_msg))
         if out:
-            yield pd.DataFrame(out, columns=OUTPUT)
+            yield pd.DataFrame(out, columns=[*OUTPUT, "grid"] if grids else OUTPUT)
 
     return step
 
@@ -122,6 +125,25 @@ def quantized_stream(messages: DataFrame, n: int = COUNT_BLOCK, k: int = LEVELS,
         quantize_peer(n, k), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
+def state_changes(messages: DataFrame, n: int = COUNT_BLOCK, k: int = LEVELS) -> DataFrame:
+    """The events that devices send as messages arrive: grids, selected states and start markers (``change_events``).
+
+    An event's place in its peer's feed follows from the observation's number, which the state keeps, so a restart
+    in the middle of a block neither repeats nor renumbers anything."""
+    quantized = count_observations(messages).groupBy("peer").applyInPandasWithState(
+        quantize_peer(n, k, grids=True), f"{OUTPUT_SCHEMA}, grid array<double>", STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return change_events(quantized, n)
+
+
+def start_state_changes(messages: DataFrame, feed_dir: str, checkpoint: str, n: int = COUNT_BLOCK, k: int = LEVELS,
+                        available_now: bool = True) -> StreamingQuery:
+    """Append the devices' events to the feed at ``feed_dir``, each peer's in ``seq`` order. The sink commits a whole
+    micro-batch or nothing, and readers of the folder see committed events only."""
+    writer = (state_changes(messages, n, k).writeStream.format("parquet")
+              .option("path", feed_dir).option("checkpointLocation", checkpoint).outputMode("append"))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def seed_table(spark: SparkSession, history: DataFrame, seed_dir: str, n: int = COUNT_BLOCK) -> str:
     """The committed seed table under ``seed_dir``, written from ``history`` (stored counts)
     the first time and kept as it is afterwards, so every restart sees the same seeds."""

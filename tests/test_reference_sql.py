@@ -19,7 +19,7 @@ JOBS = [
                  "peer_epoch_means", "align_peers", "forward_fill_peers", "carried_totals", "true_totals",
                  "asof_truth", "comparison_series", "plot_table", "average_baseline", "count_baseline",
                  "average_report", "count_report", "sample_summary", "estimate_totals", "estimate_consensus",
-                 "accuracy_report"]),
+                 "accuracy_report", "network_estimate_error"]),
     (health, ["route_monitoring", "latest_checks", "global_status", "monitor_daily", "monitor_outages", "freshness", "coverage",
               "uptime", "compare_uptime", "duplicate_keys", "deduplicate_stored_counts", "table_progress"]),
     (events, ["event_backfill", "event_incremental", "latest_event_per_country", "publish_event_updates",

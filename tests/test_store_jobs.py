@@ -12,7 +12,8 @@ from newsflow.plans import events as EV
 from newsflow.plans import health as HP
 from newsflow.plans import ingest as I
 from newsflow.plans import quantize as QP
-from newsflow.sinks import reports
+from newsflow.plans import store as ST
+from newsflow.sinks import facts, reports, tables
 from newsflow.sinks.tables import read_current
 from newsflow.sources.messages import parse_update_messages
 from newsflow.sources.tables import read_table
@@ -136,3 +137,38 @@ def test_measurement_stores_counts_and_rejected_lines_once(spark, scratch, sf001
     sizes = [read_current(spark, f"{root}/{t}").count() for t in ("counts", "rejected")]
     assert first == sorted(map(str, AC.measure_news_activity(spark, sf001, root=root).collect()))
     assert min(sizes) > 0 and sizes == [read_current(spark, f"{root}/{t}").count() for t in ("counts", "rejected")]
+
+
+def test_counts_and_rejected_lines_are_stored_once(spark, scratch, sf0001):
+    want = sorted(map(tuple, I.country_batch_counts(spark, sf0001).collect()))
+    for _ in range(2):
+        assert sorted(map(tuple, ST.store_country_counts(spark, sf0001, root=scratch).collect())) == want
+    stored = read_current(spark, f"{scratch}/counts")
+    assert stored.agg(F.min("seq_id"), F.max("seq_id"), F.count_distinct("seq_id")).first() == (1, len(want), len(want))
+    rejected = I.classify_lines(spark, sf0001).where("status = 'rejected'").select("file", "line_no", "reason", "value")
+    assert sorted(map(tuple, read_current(spark, f"{scratch}/rejected").select(rejected.columns).collect())) == sorted(map(tuple, rejected.collect()))
+
+
+def test_event_jobs_store_and_announce(spark, scratch, sf0001):
+    events, feed = os.path.join(scratch, "events"), os.path.join(scratch, "feed")
+    want = EV.event_incremental(spark, sf0001).count()
+    assert ST.fetch_new_events(spark, sf0001, root=events).count() == want
+    assert ST.fetch_new_events(spark, sf0001, root=events).count() == 0
+    ids = [r.globaleventid for r in ST.backfill_events(spark, sf0001, root=events).collect()]
+    assert ids == sorted(ids) and len(ids) == want == read_current(spark, events).count()
+    for _ in range(2):
+        latest = ST.announce_latest_events(spark, sf0001, root=feed)
+        assert latest.count() == read_current(spark, feed).count() > 0
+
+
+def test_a_stopped_append_is_finished_by_the_next(spark, scratch, monkeypatch):
+    root = os.path.join(scratch, "table")
+    rows = lambda a, b: spark.range(a, b, 1, 3).selectExpr("id", "id % 2 AS side")
+    facts.append_once(spark, rows(0, 5), root, ["id"], partition_by=["side"])
+    # The run stops once the rows are written, before any or after one of their files is in place.
+    monkeypatch.setattr(tables, "finish_appends", lambda *_: None)
+    facts.append_once(spark, rows(5, 10), root, ["id"], partition_by=["side"])
+    monkeypatch.undo()
+    assert read_current(spark, root).count() == 5
+    facts.append_once(spark, rows(0, 12), root, ["id"], partition_by=["side"])
+    assert sorted(r.id for r in read_current(spark, root).collect()) == list(range(12))

@@ -109,6 +109,26 @@ def test_quantizer_stream_equals_batch_across_restart(spark, scratch):
     assert got == want and len(got) == 2 * (40 - 6)
 
 
+def test_state_changes_equal_the_batch_feed_across_restarts_in_mid_block(spark, scratch):
+    t0 = dt.datetime(2024, 3, 4)
+    msgs = [_count_message(t0 + dt.timedelta(minutes=15 * j, seconds=peer), peer, f"20240304{j:06d}-{j}", country, (j * peer) % 13 + 1)
+            for j in range(30) for peer, country in ((9, "FR"), (28, "UK"))]
+    msgs.append(msgs[-1])           # received twice
+    schema = "received_ts timestamp_ntz, message string"
+    landing, feed, ckpt = (os.path.join(scratch, d) for d in ("messages", "feed", "ckpt"))
+    for i, (a, b) in enumerate(((0, 5), (5, 25), (25, 26), (26, len(msgs)))):   # blocks are 7 long
+        _landing_file(spark, msgs[a:b], schema, landing, f"m{i}", 1_700_000_000 + i)
+        SQ.start_state_changes(SQ.read_messages(spark, landing, 1), feed, ckpt, n=7, k=5).awaitTermination()
+    numbered = Q.number_observations(Q.feed_observations(spark.createDataFrame(msgs, schema)), ["received_ts", "message"])
+    grids = Q.block_grids(numbered, 7, 5)
+    want = sorted(map(repr, Q.state_change_feed(Q.select_states(numbered, grids, 7), grids, 7).collect()))
+    got = spark.read.schema(SQ.CHANGE_SCHEMA).parquet(feed).collect()
+    assert sorted(map(repr, got)) == want
+    for peer in (9, 28):
+        mine = [r for r in got if r.peer == peer]
+        assert sorted(r.seq for r in mine) == list(range(1, 24 + 4 + 1 + 1)) and sum(r.event == "start" for r in mine) == 1
+
+
 COUNTS = ("seq_id long, dt timestamp_ntz, epoch long, peer int, gkgrecordid string, sqldate int, "
           "country string, event_count long")
 
