@@ -96,7 +96,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
         F.col("table").alias("region"), "set_id", F.coalesce("component", "set_id").alias("group"))
     mixed = grouped.groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("size")).filter(
         "low < high and size > 2").select("region")  # two sets that met alone have been compared
-    rows = grouped.join(mixed, "region").join(sets.select("set_id", "n", "profile"), "set_id")
+    regions = F.flatten(F.transform("first", lambda u, i: F.transform("second", lambda v, j: F.xxhash64(i, j, u, v)))).alias("regions")
+    rows = grouped.join(mixed, "region", "left_semi").join(sets.select("set_id", "n", "profile", regions), "set_id")
     more = verified(stored(close_pairs(stored(rows, "mixed-tables")), "candidates"), sets, texts, WORDS)
 
     names = connected(copies.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))

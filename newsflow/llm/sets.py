@@ -172,10 +172,14 @@ def parted(crowded: DataFrame) -> DataFrame:
 def close_pairs(rows: DataFrame) -> DataFrame:
     """Pairs (a, b) of sets in one region but different groups that sizes and profiles don't rule out as similar.
 
-    ``rows``: region, set_id, group, n (size) and profile. Pairs are compared inside tasks, about ``CROWD`` sets with
+    ``rows``: region, set_id, group, n (size) and profile; also ``regions``, if a set is in as many of them as any other:
+    all of its regions in one order. Then two sets are compared only in the first region that they share. Pairs are compared inside tasks, about ``CROWD`` sets with
     as many others, and only those that may be similar leave them. Where sets lie so evenly that most are near many
     borders, parting would only repeat them; such regions are compared block by block."""
-    rows = rows.select("region", "set_id", "group", "n", "profile")
+    more = ["place", "regions"] if "regions" in rows.columns else []
+    if more:
+        rows = rows.withColumn("place", F.array_position("regions", F.col("region")).cast("int"))
+    rows = rows.select("region", "set_id", "group", "n", "profile", *more)
     count = lambda x: x.groupBy("region").agg(F.count("*").alias("size"))
     ready: list[DataFrame] = []
     for _ in range(ROUNDS):
@@ -196,7 +200,7 @@ def close_pairs(rows: DataFrame) -> DataFrame:
     rows = rows.join(sizes, "region").withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
             F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "own", (F.col("own") != F.col("other")).alias("across"),
-            "set_id", "group", "n", "profile")
+            "set_id", "group", "n", "profile", *more)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.Table | None = None  # the last cell, which the next batch may continue
@@ -220,6 +224,9 @@ def pairs_within(rows: pa.Table) -> Iterator[pa.RecordBatch]:
     cell, own, across, ids, group, n = (rows.column(c).to_numpy() for c in ("cell", "own", "across", "set_id", "group", "n"))
     profiles = np.frombuffer(b"".join(rows.column("profile").to_pylist()), np.uint8).reshape(-1, BUCKETS).astype(np.int16)
     n = n.astype(np.int64)
+    if "regions" in rows.column_names:
+        place = rows.column("place").to_numpy() - 1
+        regions = rows.column("regions").combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
     left, step = np.arange(len(rows)), 0
     while len(left):
         step += 1
@@ -229,6 +236,9 @@ def pairs_within(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         may = (group[left] != group[right]) & (100 * np.minimum(n[left], n[right]) >= PERCENT * np.maximum(n[left], n[right]))
         may &= ~across[left] | (own[left] != own[right])
         a, b = left[may], right[may]
+        if "regions" in rows.column_names and len(a):
+            first = (regions[a] == regions[b]).argmax(1) == place[a]
+            a, b = a[first], b[first]
         # at the least similarity s, two sets differ in (1 - s) / (1 + s) of their sizes' sum
         near = np.abs(profiles[a] - profiles[b]).sum(1, dtype=np.int64) * (100 + PERCENT) <= (100 - PERCENT) * (n[a] + n[b])
         if near.any():

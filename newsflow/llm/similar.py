@@ -174,7 +174,7 @@ def window_pairs(rows: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFra
     rows = rows.join(groups, rows["set_id"] == groups["node"], "left").select(
         F.col("shingle").alias("region"), "set_id", F.coalesce("component", "set_id").alias("group"))
     mixed = rows.groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("region")
-    return close_pairs(stored(rows.join(mixed, "region").join(sets.select("set_id", "n", "profile"), "set_id"), "crowded-windows"))
+    return close_pairs(stored(rows.join(mixed, "region", "left_semi").join(sets.select("set_id", "n", "profile"), "set_id"), "crowded-windows"))
 
 
 def join_similar(docs: DataFrame) -> DataFrame:
