@@ -22,7 +22,7 @@ def event_countries(peers: DataFrame) -> DataFrame:
 
 
 def _listed(events: DataFrame, peers: DataFrame) -> DataFrame:
-    # A few dozen codes: broadcast for the semi join once the size is checked.
+    # A few dozen codes; adaptive execution broadcasts them.
     codes = event_countries(peers).withColumnRenamed("country", "actiongeo_countrycode")
     return events.join(codes, "actiongeo_countrycode", "left_semi")
 
