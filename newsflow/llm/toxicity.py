@@ -1,14 +1,16 @@
 """Toxicity scores from the nearest labelled examples.
 
-Examples and documents are TF-IDF vectors over a vocabulary chosen from the labels: the words whose share of
-toxic examples differs most surely from their share of others. Exact cosine neighbours come from an inverted
-index in blocks: each word keeps its largest weight per block of examples, which bounds the cosine of every
-example there, so blocks that can't hold a nearer neighbour are skipped. Votes weigh by cosine and by how
-many labelled rows an example stands for, so scores are shares of toxic text, not of the sample."""
+Examples and documents are TF-IDF vectors over all words of the examples. A word's IDF is multiplied by how
+surely its share of toxic examples differs from that of others, so that words which say nothing about toxicity
+weigh little, but none is left out. Exact cosine neighbours come from an inverted index in blocks: each word
+keeps its largest weight per block of examples, which bounds the cosine of every example there, so blocks that
+can't hold a nearer neighbour are skipped. The few words that many examples share bound nothing; they are
+summed for all examples at once. Votes weigh by cosine and by how many labelled rows an example
+stands for, so scores are shares of toxic text, not of the sample."""
 
 from __future__ import annotations
 
-import math
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -18,13 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-EXAMPLES = 6_000  # labelled rows of each class that the index holds at most
-VOCABULARY = 4_000  # words at most
-LEAST_Z = 4.0  # how surely a word's shares must differ, in standard errors
-LEAST_RATIO = 2.5  # and how much
+EXAMPLES = 1_000  # labelled rows of each class that the index holds at most
 NEIGHBOURS = 15
-BLOCK = 64  # examples per block
-PRIOR_WEIGHT = 0.5  # votes for the overall share of toxic rows
+BLOCK = 32  # examples per block
+FREQUENT = 1 / 8  # share of the examples beyond which a word is held as a row of a dense table
+FIRST_BLOCKS = 4  # blocks that a search reads at first; each further step reads twice as many
+PRIOR_WEIGHT = 0.05  # votes for the overall share of toxic rows
 EVIDENCE = 3
 #: Turns the ASCII characters that no word has into blanks.
 MARKS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
@@ -35,61 +36,106 @@ def words(text: str) -> list[str]:
     return text.lower().encode().translate(MARKS).decode().split()
 
 
+def spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all ranges one after the other, and the length of each range."""
+    lengths = ends - starts
+    before = np.cumsum(lengths) - lengths
+    return np.arange(int(lengths.sum())) + np.repeat(starts - before, lengths), lengths
+
+
 class Index:
-    """Unit TF-IDF vectors of the examples as an inverted index in blocks."""
+    """Unit vectors of the examples (doc_id, toxic, word counts) as an inverted index in blocks. ``stands_for``
+    is the number of labelled rows per example of each class, ``prior`` the score of texts without known words."""
 
-    def __init__(self, examples: list[tuple[int, int, Counter]], idf: dict[str, float], weight: dict[int, float], prior: float):
-        self.term = {w: i for i, w in enumerate(idf)}
-        self.idf = np.array(list(idf.values()))
+    def __init__(self, examples: list[tuple[int, int, dict[str, int]]], stands_for: dict[int, float], prior: float):
         self.prior = prior
-        # neighbours in the list share their rarest word, so that blocks differ
-        examples = sorted(examples, key=lambda e: (max(e[2], key=lambda w: (idf[w] * e[2][w], w)), e[0]))
-        self.ids = np.array([e[0] for e in examples], np.int64)
-        self.toxic = np.array([e[1] for e in examples], bool)
-        self.votes = np.array([weight[e[1]] for e in examples])
-        blocks = -(-len(examples) // BLOCK)
-        self.bound = np.zeros((len(idf), max(1, blocks)))
-        postings: list[tuple[int, int, float]] = []
-        for row, (_, _, counts) in enumerate(examples):
-            terms, values = self.vector(counts)
-            for t, v in zip(terms.tolist(), values.tolist()):
-                postings.append((t, row, v))
-        table = np.array(sorted(postings), np.float64).reshape(-1, 3)
-        terms, self.rows, self.values = table[:, 0].astype(int), table[:, 1].astype(int), table[:, 2]
-        np.maximum.at(self.bound, (terms, self.rows // BLOCK), self.values)
-        # where each word's postings of each block start
-        self.starts = np.searchsorted(terms * (blocks + 1) + self.rows // BLOCK,
-                                      (np.arange(len(idf))[:, None] * (blocks + 1) + np.arange(blocks + 1)).ravel()).reshape(len(idf), blocks + 1)
-
-    def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
-        terms = np.array(sorted(self.term[w] for w in counts), int)
-        by_term = {self.term[w]: n for w, n in counts.items()}
-        values = (1 + np.log([by_term[t] for t in terms.tolist()])) * self.idf[terms]
-        return terms, values / math.sqrt(float(values @ values))
-
-    def nearest(self, counts: Counter, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """Rows of the ``k`` examples with the largest positive cosines, and these."""
-        terms, values = self.vector(counts)
-        bounds = values @ self.bound[terms]
-        rows, cosines = np.zeros(0, int), np.zeros(0)
-        for b in np.argsort(-bounds, kind="stable"):
-            if bounds[b] <= 0 or len(rows) == k and bounds[b] <= cosines[-1] + 1e-9:
+        examples = sorted((e for e in examples if e[2]), key=lambda e: e[0])
+        self.term = {w: i for i, w in enumerate(sorted({w for _, _, counts in examples for w in counts}))}
+        if not examples:
+            return
+        toxic = np.array([e[1] for e in examples], bool)
+        terms = [np.array([self.term[w] for w in counts], np.int64) for _, _, counts in examples]
+        self.weight = self.word_weights(terms, toxic)
+        vectors = [self.unit(t, np.fromiter(e[2].values(), float)) for t, e in zip(terms, examples)]
+        # neighbours in the list share their heaviest word, so that blocks differ
+        order = sorted(range(len(examples)), key=lambda i: (int(vectors[i][0][vectors[i][1].argmax()]), i))
+        self.ids = np.array([examples[i][0] for i in order], np.int64)
+        self.toxic = toxic[order]
+        self.votes = np.where(self.toxic, stands_for[1], stands_for[0])
+        self.votes = self.votes / self.votes.mean()
+        self.blocks = -(-len(order) // BLOCK)
+        term = np.concatenate([vectors[i][0] for i in order])
+        row = np.repeat(np.arange(len(order)), [len(vectors[i][0]) for i in order])
+        value = np.concatenate([vectors[i][1] for i in order])
+        self.frequent = np.flatnonzero(np.bincount(term) > FREQUENT * len(order))
+        self.table = np.zeros((len(self.frequent), self.blocks * BLOCK))
+        dense = np.isin(term, self.frequent)
+        self.table[np.searchsorted(self.frequent, term[dense]), row[dense]] = value[dense]
+        term, row, value = term[~dense], row[~dense], value[~dense]
+        by_term = np.lexsort((row, term))
+        term, self.rows, self.values = term[by_term], row[by_term], value[by_term]
+        # an entry is a word's postings in one block
+        place = term * self.blocks + self.rows // BLOCK
+        first = np.flatnonzero(np.diff(place, prepend=-1))
+        self.postings = np.append(first, len(place))
+        self.entry_block = place[first] % self.blocks
+        self.entry_most = np.maximum.reduceat(self.values, first) if len(first) else np.zeros(0)
+        self.entries = np.searchsorted(place[first] // self.blocks, np.arange(len(self.term) + 1))
+
+    def word_weights(self, terms: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+        """IDF times the distance, in standard errors, between a word's count in toxic examples and the count
+        to expect. Near copies mostly share the two smallest hashes of their words; they count once."""
+        hashes = np.array([zlib.crc32(w.encode()) for w in self.term], np.int64)
+        apart = {(bool(y), *np.sort(hashes[t])[:2].tolist()): i for i, (t, y) in reversed(list(enumerate(zip(terms, toxic))))}
+        counted = sorted(apart.values())
+        count = lambda rows: np.bincount(np.concatenate([np.zeros(0, np.int64), *(terms[i] for i in rows)]), minlength=len(self.term))
+        found, bad = count(counted), count([i for i in counted if toxic[i]])
+        share = toxic[counted].mean()
+        surety = np.abs(bad - found * share) / np.sqrt(found * share * (1 - share) + 1)
+        return np.log((len(counted) + 1) / np.maximum(found, 1)) * (surety + 0.01)
+
+    def unit(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Words in order and their weights in a vector of length 1."""
+        order = np.argsort(terms)
+        values = (1 + np.log(counts[order])) * self.weight[terms[order]]
+        return terms[order], values / np.sqrt(values @ values)
+
+    def nearest(self, terms: np.ndarray, values: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of the ``k`` examples with the largest positive cosines, and these; ties to the smaller row."""
+        query = np.zeros(len(self.frequent))
+        _, at, of = np.intersect1d(self.frequent, terms, assume_unique=True, return_indices=True)
+        query[at] = values[of]
+        base = query @ self.table
+        entries, lengths = spans(self.entries[terms], self.entries[terms + 1])
+        factors, block = np.repeat(values, lengths), self.entry_block[entries]
+        bounds = base.reshape(-1, BLOCK).max(1) + np.bincount(block, factors * self.entry_most[entries], self.blocks)
+        order = np.argsort(-bounds, kind="stable")
+        rows, cosines, at, step = np.zeros(0, np.int64), np.zeros(0), 0, FIRST_BLOCKS
+        while at < self.blocks:
+            least = cosines[-1] - 1e-9 if len(rows) == k else 0.0
+            now = order[at:at + step]
+            now = now[bounds[now] > least]
+            if not len(now):
                 break
-            scores = np.zeros(BLOCK)
-            for t, v in zip(terms, values):
-                a, z = self.starts[t, b], self.starts[t, b + 1]
-                scores[self.rows[a:z] - b * BLOCK] += v * self.values[a:z]
+            chosen = np.zeros(self.blocks, bool)
+            chosen[now] = True
+            here = chosen[block]
+            postings, lengths = spans(self.postings[entries[here]], self.postings[entries[here] + 1])
+            scores = np.where(np.repeat(chosen, BLOCK), base, 0) + np.bincount(
+                self.rows[postings], np.repeat(factors[here], lengths) * self.values[postings], len(base))
             hit = np.flatnonzero(scores)
-            rows, cosines = np.concatenate([rows, hit + b * BLOCK]), np.concatenate([cosines, scores[hit]])
-            order = np.lexsort((rows, -cosines))[:k]
-            rows, cosines = rows[order], cosines[order]
+            rows, cosines = np.concatenate([rows, hit]), np.concatenate([cosines, scores[hit]])
+            best = np.lexsort((rows, -cosines))[:k]
+            rows, cosines = rows[best], cosines[best]
+            at, step = at + step, 2 * step
         return rows, cosines
 
     def score(self, text: str) -> tuple[float, list[dict]]:
-        counts = Counter(w for w in words(text) if w in self.term)
-        if not counts:
+        """The share of toxic votes among the nearest examples, and the first of these."""
+        known = [(self.term[w], n) for w, n in Counter(words(text)).items() if w in self.term]
+        if not known:
             return self.prior, []
-        rows, cosines = self.nearest(counts)
+        rows, cosines = self.nearest(*self.unit(*np.array(known).T))
         votes = cosines * self.votes[rows]
         score = (float(votes @ self.toxic[rows]) + PRIOR_WEIGHT * self.prior) / (float(votes.sum()) + PRIOR_WEIGHT)
         return score, [{"doc_id": int(self.ids[r]), "toxic": bool(self.toxic[r]), "cosine": float(c)} for r, c in zip(rows[:EVIDENCE], cosines)]
@@ -97,9 +143,10 @@ class Index:
 
 def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Index:
     """An index of at most ``examples`` labelled documents of each class, those with the smallest hashes of
-    doc_id. ``labels`` has doc_id and toxic (1 or 0; others are left out; 1 wins where a document has both).
+    doc_id (a whole number). ``labels`` has doc_id and toxic (1 or 0; others are left out; 1 wins where a document
+    has both). Of rows with the same doc_id, the one with the smallest text counts.
 
-    Without labels of both classes every score is the share of toxic labels, or 0."""
+    Without labelled texts of both classes every score is the share of toxic labels, or 0."""
     known = labels.filter("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     total = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     prior = total.get(1, 0) / max(1, sum(total.values()))
@@ -107,7 +154,7 @@ def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Index:
     chosen = known.filter("toxic = 1").orderBy(order, "doc_id").limit(examples).unionByName(
         known.filter("toxic = 0").orderBy(order, "doc_id").limit(examples))
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = [Counter(words(t or "")) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([
@@ -115,39 +162,13 @@ def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Index:
                 pa.array([list(c) for c in counts], pa.list_(pa.string())), pa.array([list(c.values()) for c in counts], pa.list_(pa.int32()))],
                 names=["doc_id", "toxic", "words", "counts"])
 
-    # at most 2 * examples rows are broadcast
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").mapInArrow(
-        distinct, "doc_id long, toxic int, words array<string>, counts array<int>").withColumn(
-            "least", F.slice(F.array_sort(F.transform("words", lambda w: F.xxhash64(w))), 1, 2)).persist()
-    size = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
-    n1, n0 = size.get(1, 0), size.get(0, 0)
-    if not n1 or not n0:
-        sample.unpersist()
-        return Index([], {}, {}, prior)
-    # near copies mostly share the two smallest hashes of their words; they count once here
-    apart = sample.dropDuplicates(["toxic", "least"])
-    m = {r["toxic"]: r["count"] for r in apart.groupBy("toxic").count().collect()}
-    shares = apart.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
-        F.sum("toxic").cast("double").alias("a"), F.sum(1 - F.col("toxic")).cast("double").alias("b"))
-    share1, share0 = F.col("a") / m[1], F.col("b") / m[0]
-    p = (F.col("a") + F.col("b")) / (m[1] + m[0])
-    z = F.abs(share1 - share0) / F.sqrt(p * (1 - p) * (1 / m[1] + 1 / m[0]) + 1e-12)
-    top = shares.withColumn("z", z).filter((F.col("z") >= LEAST_Z) & (
-        F.greatest(share1, share0) >= LEAST_RATIO * F.least(share1, share0))).orderBy(F.desc("z"), "word").limit(VOCABULARY).collect()
-    idf = {r["word"]: math.log((m[1] + m[0] + 1) / (r["a"] + r["b"])) for r in top}
-
-    def chosen_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs = [[(w, n) for w, n in zip(a, b) if w in idf] for a, b in zip(batch.column("words").to_pylist(), batch.column("counts").to_pylist())]
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), batch.column("toxic"), pa.array([[w for w, _ in x] for x in pairs], pa.list_(pa.string())),
-                pa.array([[n for _, n in x] for x in pairs], pa.list_(pa.int32()))], names=["doc_id", "toxic", "words", "counts"])
-
-    rows = sample.select("doc_id", "toxic", "words", "counts").mapInArrow(
-        chosen_words, "doc_id long, toxic int, words array<string>, counts array<int>").filter(F.size("words") > 0).collect()
-    sample.unpersist()
-    vectors = [(r["doc_id"], r["toxic"], Counter(dict(zip(r["words"], r["counts"])))) for r in rows]
-    return Index(vectors, idf, {1: total[1] / n1, 0: total[0] / n0}, prior)
+    # at most 2 * examples rows are broadcast and returned
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    rows = texts.mapInArrow(count, "doc_id long, toxic int, words array<string>, counts array<int>").filter(F.size("words") > 0).collect()
+    size = Counter(r["toxic"] for r in rows)
+    if len(size) < 2:
+        return Index([], {}, prior)
+    return Index([(r["doc_id"], r["toxic"], dict(zip(r["words"], r["counts"]))) for r in rows], {c: total[c] / size[c] for c in size}, prior)
 
 
 def score(docs: DataFrame, index: Index, text: str = "text") -> DataFrame:
@@ -156,7 +177,7 @@ def score(docs: DataFrame, index: Index, text: str = "text") -> DataFrame:
     kept = [f for f in docs.schema.fields if f.name not in (text, "score", "evidence")]
     names = [f.name for f in kept]
     evidence = T.ArrayType(T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("toxic", T.BooleanType()), T.StructField("cosine", T.DoubleType())]))
-    shared = docs.sparkSession.sparkContext.broadcast(index)  # bounded by EXAMPLES and VOCABULARY
+    shared = docs.sparkSession.sparkContext.broadcast(index)  # bounded by EXAMPLES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("toxic", pa.bool_()), ("cosine", pa.float64())]))
