@@ -3,7 +3,8 @@
 Vectors are assigned to the nearest of a set of centroids; a query looks only into the lists of the centroids
 nearest to it. There, vectors are compared in a randomly rotated space, a block of dimensions at a time. After
 each block, a candidate's distance so far estimates its whole distance with a known error; candidates that are
-farther than the best found so far by more than this error are abandoned. Distances of the survivors are exact.
+farther than the best found so far by more than this error are abandoned. Distances of the survivors are exact
+and tighten the limit for the vectors after them.
 
 Lists are cut into chunks, and their queries into groups, so that a list that holds a third of all vectors is
 many small tasks."""
@@ -18,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsflow.llm.stage import stored
+
 SAMPLE_VALUES = 1 << 21  # numbers in the sample that centroids are fitted to
 LIST_SIZE = 400  # vectors per list, about
 MOST_LISTS = 2048
@@ -64,35 +67,48 @@ def probes_needed(sample: np.ndarray, centroids: np.ndarray, k: int, coverage: f
     return 1 + int(np.quantile(np.take_along_axis(ranks, own[near], axis=1), coverage, method="higher"))
 
 
-def scan(query: np.ndarray, rotated_query: np.ndarray, vectors: np.ndarray, rotated: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of the ``k`` nearest vectors found and their exact distances."""
-    def exact(rows: np.ndarray) -> np.ndarray:
-        return np.sqrt(((vectors[rows].astype(np.float64) - query.astype(np.float64)) ** 2).sum(1))
+def exact(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    return np.sqrt(((vectors.astype(np.float64) - query.astype(np.float64)) ** 2).sum(1))
+
 
+def scan(query: np.ndarray, rotated_query: np.ndarray, vectors: np.ndarray, rotated: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of at least the ``k`` nearest vectors found and their exact distances; all rows, if fewer."""
     size = rotated.shape[1]
-    first = np.arange(min(len(vectors), 4 * k))
-    distances = exact(first)
-    limit = np.partition(distances, k - 1)[k - 1] ** 2 if len(first) >= k else np.inf
-    rest = np.arange(len(first), len(vectors))
-    partial = np.zeros(len(rest), np.float32)
-    for start in range(0, size, DIMENSIONS):
-        if not len(rest):
-            break
-        seen = min(size, start + DIMENSIONS)
-        partial += ((rotated[rest, start:seen] - rotated_query[start:seen]) ** 2).sum(1)
-        margin = (1 + CONFIDENCE / np.sqrt(seen)) ** 2 if seen < size else 1.0001
-        keep = partial <= limit * seen / size * margin
-        rest, partial = rest[keep], partial[keep]
-    rows = np.concatenate([first, rest])
-    return rows, np.concatenate([distances, exact(rest)])
+    rows, distances, limit, start, portion = [], [], np.inf, 0, 4 * k
+    while start < len(vectors):
+        rest = np.arange(start, min(len(vectors), start + portion))
+        start, portion = start + portion, 4 * portion
+        partial = np.zeros(len(rest), np.float32)
+        for done in range(0, size if limit < np.inf else 0, DIMENSIONS):
+            seen = min(size, done + DIMENSIONS)
+            partial += ((rotated[rest, done:seen] - rotated_query[done:seen]) ** 2).sum(1)
+            margin = (1 + CONFIDENCE / np.sqrt(seen)) ** 2 if seen < size else 1.0001
+            keep = partial <= limit * seen / size * margin + 1e-6
+            rest, partial = rest[keep], partial[keep]
+            if not len(rest):
+                break
+        rows.append(rest)
+        distances.append(exact(vectors[rest], query))
+        found = np.concatenate(distances)
+        if len(found) >= k:
+            limit = np.partition(found, k - 1)[k - 1] ** 2
+    return np.concatenate(rows), np.concatenate(distances)
+
+
+def rotation(size: int) -> np.ndarray:
+    """The same random rotation in every task."""
+    return np.linalg.qr(np.random.default_rng(0).normal(size=(size, size)))[0].astype(np.float32)
 
 
 def search(vectors: DataFrame, queries: Column, k: int = 10, vector: str = "embedding", key: str = "vec_id", coverage: float = COVERAGE) -> DataFrame:
     """The ``k`` nearest rows found for each row of ``vectors`` for which ``queries`` holds: query_id, rank
     (from 1), vec_id and score (Euclidean distance), ties to the smaller vec_id.
 
-    The number of lists that each query probes follows from ``coverage``. A query is not its own neighbour; other rows with its vector are. Vectors that are null, zero, not finite
-    or of an unusual length take no part, nor do rows without a key."""
+    The number of lists that each query probes follows from ``coverage``; it probes more if these hold too few
+    vectors, so it gets ``k`` neighbours wherever there are as many. A query is not its own neighbour; other rows
+    with its vector are. Repeated rows count once. Only vectors of equal length are compared; those of other
+    lengths than the commonest form a list per length. Vectors that are null, zero or not finite take no part, nor
+    do rows without a key."""
     rows = vectors.select(F.col(key).cast("long").alias("vec_id"), F.col(vector).cast("array<float>").alias("v"), F.coalesce(queries, F.lit(False)).alias("asks")
                           ).filter(usable(F.col("v")) & F.col("vec_id").isNotNull())
     result = "query_id long, vec_id long, score double"
@@ -101,37 +117,45 @@ def search(vectors: DataFrame, queries: Column, k: int = 10, vector: str = "embe
     if not sizes:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     size, total = sizes[0]
-    rows = rows.filter(F.size("v") == size)
+    usual = rows.filter(F.size("v") == size)
     lists = int(min(MOST_LISTS, max(1, total // LIST_SIZE)))
     wanted = max(lists, min(total, SAMPLE_VALUES // size))
-    sample = rows.filter(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < (1 << 20) * wanted * 1.2 / total + 1).select("v").limit(wanted).toPandas()["v"]
+    sample = usual.filter(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < (1 << 20) * wanted * 1.2 / total + 1).select("v").limit(wanted).toPandas()["v"]
     sample = np.array(sample.tolist(), np.float32).reshape(-1, size)
     centroids = fit_centroids(sample, min(lists, len(sample))) if len(sample) else np.zeros((1, size), np.float32)
     probes = probes_needed(sample, centroids, k, coverage) if len(sample) > k else len(centroids)
-    rotation = np.linalg.qr(np.random.default_rng(0).normal(size=(size, size)))[0].astype(np.float32)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            asks = batch.column("asks").to_numpy(zero_copy_only=False)
-            given = batch.column("v").flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
-            own = nearest_lists(given, centroids, 1).astype(np.int32)
-            near = nearest_lists(given[asks], centroids, probes).astype(np.int32)
-            probed = np.full(len(given), 0)
-            probed[asks] = near.shape[1]
-            offsets = np.concatenate([[0], np.cumsum(probed)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("v"), pa.array(own[:, 0]),
-                                              pa.ListArray.from_arrays(pa.array(offsets), pa.array(near.ravel()))], names=["vec_id", "v", "list", "probes"])
-
-    assigned = rows.mapInArrow(assign, "vec_id long, v array<float>, list int, probes array<int>")
-    asked = assigned.filter(F.size("probes") > 0).select(F.col("vec_id").alias("query_id"), "v", F.explode("probes").alias("list"))
+            lengths = np.diff(batch.column("v").offsets.to_numpy())
+            lists, same = -lengths.astype(np.int32), lengths == size
+            if same.any():
+                given = batch.column("v").filter(pa.array(same)).flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
+                lists[same] = nearest_lists(given, centroids, 1)[:, 0]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lists)], names=["vec_id", "v", "asks", "list"])
+
+    assigned = stored(rows.mapInArrow(assign, "vec_id long, v array<float>, asks boolean, list int"), "vector-lists")
     # a row per list
-    cuts = assigned.groupBy("list").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks")).join(
-        asked.groupBy("list").agg(F.ceil(F.count("*") / QUERIES).cast("int").alias("groups")), "list").collect()
-    chunks, groups = ({r["list"]: r[name] for r in cuts} for name in ("chunks", "groups"))
-    if not cuts:
+    held = {r["list"]: r for r in assigned.groupBy("list").agg(F.count("*").alias("rows"), F.count_distinct("vec_id").alias("ids")).collect()}
+    sizes = np.array([held[i]["ids"] if i in held else 0 for i in range(len(centroids))])
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            probed = []
+            for v, own in zip(batch.column("v").to_pylist(), batch.column("list").to_pylist()):
+                if own < 0:
+                    probed.append([own])
+                    continue
+                near = nearest_lists(np.array([v], np.float32), centroids, len(centroids))[0]
+                enough = int(np.searchsorted(np.cumsum(sizes[near]), k + 1)) + 1  # the query itself is in one of them
+                probed.append(near[:max(probes, enough)].tolist())
+            yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("v"), pa.array(probed, pa.list_(pa.int32()))], names=["query_id", "v", "probes"])
+
+    asked = assigned.filter("asks").mapInArrow(probe, "query_id long, v array<float>, probes array<int>").select("query_id", "v", F.explode("probes").alias("list"))
+    groups = {r["list"]: -(-r["count"] // QUERIES) for r in asked.groupBy("list").count().collect() if r["list"] in held}
+    if not groups:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    chunks = {i: -(-held[i]["rows"] // CHUNK) for i in groups}
     count = lambda of: F.create_map(*[F.lit(x) for pair in of.items() for x in pair])[F.col("list")]
     stored_here = assigned.select("vec_id", "v", "list", F.pmod(F.xxhash64("vec_id"), count(chunks)).cast("int").alias("chunk"),
                                   F.explode(F.sequence(F.lit(0), count(groups) - 1)).alias("group"))
@@ -141,11 +165,16 @@ def search(vectors: DataFrame, queries: Column, k: int = 10, vector: str = "embe
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if not len(left) or not len(right):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        left = left.sort_values("vec_id", kind="stable")
+        left = left[~pd.Series([(i, v.tobytes()) for i, v in zip(left["vec_id"], left["v"])], left.index).duplicated()].sort_values("vec_id", kind="stable")
         ids, stored_vectors = left["vec_id"].to_numpy(), np.array(left["v"].tolist(), np.float32)
-        rotated, found = stored_vectors @ rotation, []
+        usual, found = stored_vectors.shape[1] == size, []
+        turn = rotation(size)
+        rotated = stored_vectors @ turn if usual else None
         for query_id, query in zip(right["query_id"], right["v"]):
-            hits, distances = scan(query, query @ rotation, stored_vectors, rotated, k + 1)
+            if usual:
+                hits, distances = scan(query, query @ turn, stored_vectors, rotated, k + 1)
+            else:
+                hits, distances = np.arange(len(ids)), exact(stored_vectors, query)
             other = ids[hits] != query_id
             hits, distances = hits[other], distances[other]
             best = np.lexsort((ids[hits], distances))[:k]
