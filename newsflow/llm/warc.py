@@ -50,9 +50,13 @@ def write_pages(pages: DataFrame, path: str, least_bytes: int = 0, date: str = "
     become blanks."""
     pages = pages.select("page_id", F.regexp_replace("url", r"[\r\n]+", " ").alias("url"), F.coalesce("html", F.lit("")).alias("html"))
     pages = pages.withColumn("sha1", F.sha1("html"))
-    owners = pages.filter(F.octet_length("html") >= least_bytes).groupBy("sha1").agg(F.max("page_id").alias("owner"))
+    # copies meet by digest without their html, which is then dealt by page
+    digests = pages.filter(F.octet_length("html") >= least_bytes).select("page_id", "sha1")
+    owners = digests.groupBy("sha1").agg(F.max("page_id").alias("owner"), F.count("*").alias("copies")).filter("copies > 1")
+    revisits = digests.join(owners, "sha1").filter("owner is not null and not page_id <=> owner").select(
+        F.col("page_id").alias("_page"), F.col("sha1").alias("_sha1"), "owner").distinct()
     page, owner = F.col("page_id"), F.col("owner")
-    revisit = owner.isNotNull() & ~page.eqNullSafe(owner)
+    revisit = owner.isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     F.octet_length("html").cast("string"), F.lit(END))
     common = {"WARC-Date": date, "WARC-Target-URI": F.col("url")}
@@ -69,7 +73,7 @@ def write_pages(pages: DataFrame, path: str, least_bytes: int = 0, date: str = "
                      F.concat(F.lit("GET "), F.coalesce("url", F.lit("/")), F.lit(" HTTP/1.1" + END)))
     metadata = record({"WARC-Type": "metadata", "WARC-Record-ID": record_id("metadata", page), **tied, "Content-Type": "application/warc-fields"},
                       F.coalesce(F.concat(F.lit("page-id: "), page.cast("string"), F.lit("\r\n")), F.lit("")))
-    (pages.join(owners, "sha1", "left").select(F.explode(F.array(request, response, metadata)).alias("value"))
+    (pages.join(revisits, page.eqNullSafe(F.col("_page")) & (F.col("sha1") == F.col("_sha1")), "left").select(F.explode(F.array(request, response, metadata)).alias("value"))
      .write.option("lineSep", END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
 
@@ -132,4 +136,6 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         of("response", "revisit").alias("response"), of("request").alias("request"), of("metadata").alias("metadata"))
     named = records.filter("record_type = 'metadata'").groupBy(F.col("concurrent_to").alias("refers_to")).agg(
         F.any_value(F.col("fields")["page-id"]).alias("revisited_page"))
-    return captures.withColumn("refers_to", F.col("response.refers_to")).join(named, "refers_to", "left").drop("refers_to")
+    # captures that refer to none join on an id of their own, which matches nothing, and so are spread evenly
+    refers_to = F.coalesce("response.refers_to", F.concat(F.lit("none "), "capture_id"))
+    return captures.withColumn("refers_to", refers_to).join(named, "refers_to", "left").drop("refers_to")
