@@ -3,7 +3,7 @@
 Each rule rejects documents whose measure exceeds a cutoff. Candidate cutoffs are fixed beforehand and
 tested on labelled documents, per stratum (language), from the mildest to the strictest: a cutoff is certified
 if an exact binomial test refutes, at the error level left after correction for all strata and rules, that it
-rejects more than ``risk`` of the good documents. Testing in a fixed order stops at the first failure, so the
+rejects more than its share of ``risk`` (the rules share it equally) of the good documents. Testing in a fixed order stops at the first failure, so the
 number of cutoffs costs nothing. Among certified cutoffs, the one that removes most bad documents for the good
 ones it loses is used; a stratum with too few labels keeps everything.
 
@@ -24,7 +24,7 @@ CUTOFFS = {
     "repeated_lines": [0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.2],
     "repeated_words": [0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.2],
 }
-RISK = 0.02  # of the good documents of a stratum that one rule may reject
+RISK = 0.02  # of the good documents of a stratum that all rules together may reject
 ERROR = 0.05  # chance that any certified cutoff breaks that promise
 GOOD_WEIGHT = 5  # bad documents that a cutoff must remove for each good one
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -119,23 +119,21 @@ def choose_cutoffs(labelled: DataFrame, cutoffs: dict[str, list[float]] = CUTOFF
     strata = labelled.agg(F.count_distinct("stratum")).first()[0]
     level = error / (max(1, strata) * len(cutoffs))
     order = Window.partitionBy("stratum", "rule").orderBy("i")
-    certified = table.withColumn("holds", F.min(binomial_tail(F.col("good"), F.col("n"), risk) <= level).over(order))
+    certified = table.withColumn("holds", F.min(binomial_tail(F.col("good"), F.col("n"), risk / len(cutoffs)) <= level).over(order))
     gain = F.col("bad") - GOOD_WEIGHT * F.col("good")
     return certified.filter("holds").groupBy("stratum", "rule").agg(F.max_by(
         F.struct("cutoff", "good", "bad"), F.struct(gain, -F.col("i"))).alias("best")).select("stratum", "rule", "best.*").filter(
             F.col("bad") > GOOD_WEIGHT * F.col("good"))
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", keep_text: bool = False) -> DataFrame:
-    """``docs`` (without text, unless ``keep_text``) with the measures, base_failed, rejected_by (rules whose cutoff the document
+def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
+    """``docs`` without text, with the measures, base_failed, rejected_by (rules whose cutoff the document
     exceeds) and kept.
 
     ``labels`` has doc_id and quality (1: good, 0: bad); null and other labels are left out, and a document with
     several counts as good if one says so. Documents without a stratum share one. Empty texts fail."""
     own = [*MEASURES, "n_lines", "base_failed", "rejected_by", "kept", "_stratum"]
     table = docs.drop(*own).withColumn("_stratum", F.coalesce(F.col(stratum).cast("string"), F.lit("")))
-    if keep_text:
-        table = table.withColumn("_text", F.col("text"))
     table = stored(measure(table).withColumn("base_failed", base_failed()), "quality-measures")
     values = rule_values()
     known = labels.filter("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
@@ -144,7 +142,5 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", kee
     chosen = choose_cutoffs(labelled).groupBy(F.col("stratum").alias("_stratum")).agg(
         F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("_cutoffs"))
     exceeded = [F.when(v > F.col("_cutoffs")[k], k) for k, v in values.items()]
-    if keep_text:
-        table = table.withColumnRenamed("_text", "text")
     return (table.join(chosen, "_stratum", "left").withColumn("rejected_by", F.array_compact(F.array(*exceeded)))
             .withColumn("kept", ~F.col("base_failed") & (F.size("rejected_by") == 0)).drop("_stratum", "_cutoffs"))
