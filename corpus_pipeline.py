@@ -1,4 +1,7 @@
-"""Corpus preparation in stages: each takes the documents that the one before kept."""
+"""Corpus preparation in stages: each takes the documents that the one before kept.
+
+All stages but the last return every column of their documents unchanged, whatever its name: the operators get
+the columns that they read, and the whole row beside them."""
 
 from __future__ import annotations
 
@@ -9,22 +12,31 @@ from newsflow.llm import jobs, quality, similar, toxicity
 from newsflow.llm.stage import stored
 
 
+def quoted(docs: DataFrame) -> list[str]:
+    """The columns of ``docs``; names may hold dots or backticks."""
+    return ["`" + c.replace("`", "``") + "`" for c in docs.columns]
+
+
+def beside_row(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of ``docs``, and the whole row as one column."""
+    return docs.select(*columns, F.struct(*quoted(docs)).alias("whole_row"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose toxicity score is below one half."""
     index = toxicity.fit(docs, jobs.table(spark, tables_dir, "labels"))
-    scored = toxicity.score(docs.withColumn("_text", F.col("text")), index)
-    return scored.filter("score < 0.5").withColumnRenamed("_text", "text").select(docs.columns)
+    return toxicity.score(beside_row(docs, "text"), index).filter("score < 0.5").select("whole_row.*")
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    judged = quality.judge_quality(docs, jobs.table(spark, tables_dir, "labels"), keep_text=True)
-    return judged.filter("kept").select(docs.columns)
+    judged = quality.judge_quality(beside_row(docs, "doc_id", "text", "lang"), jobs.table(spark, tables_dir, "labels"))
+    return judged.filter("kept").select("whole_row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document, that with the smallest doc_id, of each group of near copies."""
-    return similar.representatives(docs).select(docs.columns)
+    return similar.representatives(docs).select(quoted(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
