@@ -24,7 +24,7 @@ EXAMPLES = 1_000  # labelled rows of each class that the index holds at most
 NEIGHBOURS = 15
 BLOCK = 32  # examples per block
 FREQUENT = 1 / 8  # share of the examples beyond which a word is held as a row of a dense table
-FIRST_BLOCKS = 4  # blocks that a search reads at first; each further step reads twice as many
+FIRST_BLOCKS = 16  # blocks that a search reads at first; each further step reads four times as many
 PRIOR_WEIGHT = 0.05  # votes for the overall share of toxic rows
 EVIDENCE = 3
 #: Turns the ASCII characters that no word has into blanks.
@@ -67,10 +67,11 @@ class Index:
         term = np.concatenate([vectors[i][0] for i in order])
         row = np.repeat(np.arange(len(order)), [len(vectors[i][0]) for i in order])
         value = np.concatenate([vectors[i][1] for i in order])
-        self.frequent = np.flatnonzero(np.bincount(term) > FREQUENT * len(order))
-        self.table = np.zeros((len(self.frequent), self.blocks * BLOCK))
-        dense = np.isin(term, self.frequent)
-        self.table[np.searchsorted(self.frequent, term[dense]), row[dense]] = value[dense]
+        frequent = np.bincount(term) > FREQUENT * len(order)
+        self.table_row = np.where(frequent, np.cumsum(frequent) - 1, -1)  # of each word, -1 for those in the blocks
+        self.table = np.zeros((int(frequent.sum()), self.blocks * BLOCK))
+        dense = frequent[term]
+        self.table[self.table_row[term[dense]], row[dense]] = value[dense]
         term, row, value = term[~dense], row[~dense], value[~dense]
         by_term = np.lexsort((row, term))
         term, self.rows, self.values = term[by_term], row[by_term], value[by_term]
@@ -102,10 +103,11 @@ class Index:
 
     def nearest(self, terms: np.ndarray, values: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Rows of the ``k`` examples with the largest positive cosines, and these; ties to the smaller row."""
-        query = np.zeros(len(self.frequent))
-        _, at, of = np.intersect1d(self.frequent, terms, assume_unique=True, return_indices=True)
-        query[at] = values[of]
+        at = self.table_row[terms]
+        dense, query = at >= 0, np.zeros(len(self.table))
+        query[at[dense]] = values[dense]
         base = query @ self.table
+        terms, values = terms[~dense], values[~dense]
         entries, lengths = spans(self.entries[terms], self.entries[terms + 1])
         factors, block = np.repeat(values, lengths), self.entry_block[entries]
         bounds = base.reshape(-1, BLOCK).max(1) + np.bincount(block, factors * self.entry_most[entries], self.blocks)
@@ -127,15 +129,17 @@ class Index:
             rows, cosines = np.concatenate([rows, hit]), np.concatenate([cosines, scores[hit]])
             best = np.lexsort((rows, -cosines))[:k]
             rows, cosines = rows[best], cosines[best]
-            at, step = at + step, 2 * step
+            at, step = at + step, 4 * step
         return rows, cosines
 
     def score(self, text: str) -> tuple[float, list[dict]]:
         """The share of toxic votes among the nearest examples, and the first of these."""
-        known = [(self.term[w], n) for w, n in Counter(words(text)).items() if w in self.term]
-        if not known:
+        counts = Counter(words(text))
+        terms = np.fromiter((self.term.get(w, -1) for w in counts), np.int64, len(counts))
+        known = terms >= 0
+        if not known.any():
             return self.prior, []
-        rows, cosines = self.nearest(*self.unit(*np.array(known).T))
+        rows, cosines = self.nearest(*self.unit(terms[known], np.fromiter(counts.values(), float, len(counts))[known]))
         votes = cosines * self.votes[rows]
         score = (float(votes @ self.toxic[rows]) + PRIOR_WEIGHT * self.prior) / (float(votes.sum()) + PRIOR_WEIGHT)
         return score, [{"doc_id": int(self.ids[r]), "toxic": bool(self.toxic[r]), "cosine": float(c)} for r, c in zip(rows[:EVIDENCE], cosines)]
