@@ -24,3 +24,15 @@ def connected(edges: DataFrame) -> DataFrame:
         labels = moved.select("node", "component")
         if moved.filter("component <> old").isEmpty():
             return labels
+
+
+def extended(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (node, component), as from ``connected``, after more ``links`` (a, b) between nodes or new ones.
+
+    Links are first carried over to the groups, so those inside one group cost nothing further."""
+    group = lambda c: groups.select(F.col("node").alias(c), F.col("component").alias(f"{c}_group"))
+    merged = connected(links.join(group("a"), "a", "left").join(group("b"), "b", "left").select(
+        F.coalesce("a_group", "a").alias("a"), F.coalesce("b_group", "b").alias("b")))
+    further = merged.select(F.col("node").alias("component"), F.col("component").alias("further"))
+    grown = groups.join(further, "component", "left").select("node", F.coalesce("further", "component").alias("component"))
+    return stored(grown.unionByName(merged.join(groups, "node", "left_anti")), "groups")

@@ -19,13 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.llm.components import connected
+from newsflow.llm.components import connected, extended
 from newsflow.llm.sets import close_pairs, profile, set_id, shingle_sets, verified
 from newsflow.llm.stage import stored
 
 WORDS = 4  # per shingle
 GROUPS = 7  # in each of the two collections
 TOGETHER = 2  # minhashes of a group
+CLOSEST_FIRST = 2  # rounds in which each text is compared with its closest candidate only
 
 _random = np.random.default_rng(7)
 _salts = _random.integers(1, 1 << 63, 2 * GROUPS * TOGETHER, np.uint64)
@@ -77,6 +78,22 @@ def shared_tables(sets: DataFrame) -> DataFrame:
     return rows.join(met, "table")
 
 
+def merged(groups: DataFrame, pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """``groups`` (node, component) after linking those ``pairs`` (a, b, far) of ``sets`` that are similar.
+
+    In a large group of near copies, most sets have many partners, and one link to any of them will do. So each set
+    is compared with its closest partner first, then once more where groups are still apart. Only pairs between groups
+    that this hasn't joined are all compared."""
+    group = lambda c: groups.select(F.col("node").alias(c), F.col("component").alias(f"{c}_group"))
+    for _ in range(CLOSEST_FIRST):
+        closest = [pairs.groupBy(x).agg(F.min(F.struct("far", y)).alias("best")).select(x, f"best.{y}") for x, y in ("ab", "ba")]
+        tried = stored(closest[0].unionByName(closest[1]).distinct(), "closest")
+        groups = extended(groups, verified(tried, sets, texts, WORDS))
+        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti").join(group("a"), "a", "left").join(group("b"), "b", "left").filter(
+            F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b", "far"), "candidates")
+    return extended(groups, verified(pairs.select("a", "b"), sets, texts, WORDS))
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id (the smallest doc_id that links of at
     least 80 % similarity lead to) and kept (whether that is the document itself).
@@ -98,9 +115,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
         "low < high and size > 2").select("region")  # two sets that met alone have been compared
     regions = F.flatten(F.transform("first", lambda u, i: F.transform("second", lambda v, j: F.xxhash64(i, j, u, v)))).alias("regions")
     rows = grouped.join(mixed, "region", "left_semi").join(sets.select("set_id", "n", "profile", regions), "set_id")
-    more = verified(stored(close_pairs(stored(rows, "mixed-tables")), "candidates"), sets, texts, WORDS)
-
-    names = connected(copies.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
+    names = merged(copies, stored(close_pairs(stored(rows, "mixed-tables")), "candidates"), sets, texts)
     of_set = sets.select("set_id", "doc_id").join(names, F.col("set_id") == F.col("node"), "left").select(
         "set_id", "doc_id", F.coalesce("component", "set_id").alias("group"))
     smallest = of_set.groupBy("group").agg(F.min("doc_id").alias("component_id"))

@@ -170,7 +170,8 @@ def parted(crowded: DataFrame) -> DataFrame:
 
 
 def close_pairs(rows: DataFrame) -> DataFrame:
-    """Pairs (a, b) of sets in one region but different groups that sizes and profiles don't rule out as similar.
+    """Pairs (a, b) of sets in one region but different groups that sizes and profiles don't rule out as similar,
+    with ``far``, in how much of both sizes their profiles differ.
 
     ``rows``: region, set_id, group, n (size) and profile; also ``regions``, if a set is in as many of them as any other:
     all of its regions in one order. Then two sets are compared only in the first region that they share. Pairs are compared inside tasks, about ``CROWD`` sets with
@@ -214,7 +215,7 @@ def close_pairs(rows: DataFrame) -> DataFrame:
         if held:
             yield from pairs_within(held)
 
-    return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long").distinct()
+    return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long, far float").distinct()
 
 
 def pairs_within(rows: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -240,7 +241,9 @@ def pairs_within(rows: pa.Table) -> Iterator[pa.RecordBatch]:
             first = (regions[a] == regions[b]).argmax(1) == place[a]
             a, b = a[first], b[first]
         # at the least similarity s, two sets differ in (1 - s) / (1 + s) of their sizes' sum
-        near = np.abs(profiles[a] - profiles[b]).sum(1, dtype=np.int64) * (100 + PERCENT) <= (100 - PERCENT) * (n[a] + n[b])
+        differ = np.abs(profiles[a] - profiles[b]).sum(1, dtype=np.int64)
+        near = differ * (100 + PERCENT) <= (100 - PERCENT) * (n[a] + n[b])
         if near.any():
+            far = (differ[near] / (n[a] + n[b])[near]).astype(np.float32)
             a, b = ids[a[near]], ids[b[near]]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(far)], names=["a", "b", "far"])
