@@ -107,9 +107,10 @@ def file_landings(spark: SparkSession, tables_dir: str, max_delay: int = 240) ->
 
 
 def parsed_file_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each file's kept articles as a tab-separated file with header, then read them back."""
+    """Write each file's kept articles as a tab-separated file with header, then read them back.
+    A file without kept articles gives a file with only the header."""
     target = out_dir or scratch_path(spark, "parsed")
-    write_parsed(kept_lines(spark, tables_dir), target)
+    write_parsed(kept_lines(spark, tables_dir), target, files=read_table(spark, tables_dir, "news_lines").select("file"))
     return read_parsed(spark, target)
 
 

@@ -23,15 +23,19 @@ NEWS_FILE = T.StructType([
     T.StructField("src", T.StringType()),
     T.StructField("url", T.StringType()),
 ])
+_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _TS_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _CSV = {"sep": "\t", "header": "true", "quote": "", "escape": "", "timestampNTZFormat": _TS_FORMAT,
         "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def write_parsed(kept: DataFrame, path: str, lines_per_part: int = 100_000) -> None:
+def write_parsed(kept: DataFrame, path: str, lines_per_part: int = 100_000, files: DataFrame | None = None) -> None:
     """Tab-separated files with header under ``file=<name>``, one folder per input file, its
     kept articles in file order.
 
+    Give all input ``files`` (file) to also get those without kept articles, as a file that holds
+    only the header. The marker ``_SUCCESS`` appears when everything is written.
+
     Rows are hash-partitioned by file and by runs of ``lines_per_part`` line numbers, so a
     very large input file is written by several tasks, each a part file of consecutive
     lines in order. ``path`` must not exist yet; nothing already there is replaced.
@@ -48,7 +52,12 @@ def write_parsed(kept: DataFrame, path: str, lines_per_part: int = 100_000) -> N
     # writers are not merged into fewer tasks by size.
     writers = int(kept.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (rows.repartition(writers, "file", run).sortWithinPartitions("file", "line_no").drop("line_no")
-     .write.mode("errorifexists").partitionBy("file").options(**_CSV).csv(path))
+     .write.mode("errorifexists").partitionBy("file").options(**_CSV).option(_MARKER, str(files is None).lower()).csv(path))
+    if files is not None:
+        written = kept.sparkSession.read.schema(T.StructType([*PARSED_FILE, T.StructField("file", T.StringType())])).options(**_CSV).csv(path)
+        (files.where(F.col("file").isNotNull()).select("file").distinct().join(written.select("file").distinct(), "file", "left_anti")
+         .select("file", F.lit("\t".join(PARSED_HEADER)).alias("value"))
+         .write.mode("append").partitionBy("file").text(path))
 
 
 def read_parsed(spark: SparkSession, path: str) -> DataFrame:

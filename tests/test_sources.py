@@ -67,3 +67,20 @@ def test_parsed_folder_without_rows_is_empty_and_a_missing_one_fails(spark, scra
     assert read_parsed(spark, os.path.join(scratch, "none")).count() == 0
     with pytest.raises(AnalysisException):
         read_parsed(spark, os.path.join(scratch, "no-such-folder")).count()
+
+
+def test_input_without_kept_articles_gives_a_file_with_only_the_header(spark, scratch):
+    # Made-up articles: of three input files, one has any.
+    kept = spark.sql("SELECT '007' AS file, 1L AS line_no, TIMESTAMP_NTZ'2024-03-04 00:00:00' AS batch_ts, 3 AS peer, '20240304000000-1' AS gkgrecordid,"
+                     " 20240304 AS sqldate, 'FR' AS country, 1.5D AS tone")
+    files = spark.createDataFrame([("007",), ("7",), ("a b:c.csv",), ("7",), (None,)], "file string")
+    for name, rows in [("some", kept), ("none", kept.limit(0))]:
+        target = os.path.join(scratch, name)
+        write_parsed(rows, target, files=files)
+        found = {r["f"]: r["lines"] for r in spark.read.option("basePath", scratch).text(f"{target}/*").groupBy(
+            F.url_decode(F.regexp_extract(F.col("_metadata.file_path"), "file=([^/]*)/", 1)).alias("f")).agg(F.collect_list("value").alias("lines")).collect()}
+        header = "dt\tpeer\tgkgrecordid\tsqldate\tActionGeo_CountryCode\tAvgTone"
+        assert {len(v) for k, v in found.items() if "007" not in k} == {1} and all(v[0] == header for v in found.values())
+        assert len(found) == 3 and len(found["007"]) == (2 if name == "some" else 1)
+        assert os.path.exists(os.path.join(target, "_SUCCESS"))
+        assert read_parsed(spark, target).count() == rows.count()
