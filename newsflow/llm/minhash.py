@@ -7,7 +7,7 @@ At a similarity of exactly 0.8, two texts miss each other in all tables in 0.2 %
 
 Texts that meet in a table are candidates. Each is first compared with one text of its table, on full sets of
 shingles, which connects groups of copies without comparing all their pairs. Then only texts of different groups
-that still meet are compared, unless their sizes and profiles rule them out.
+that still meet are compared, each with its closest candidate first, unless their sizes and profiles rule them out.
 """
 
 from __future__ import annotations
