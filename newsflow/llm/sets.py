@@ -11,7 +11,7 @@ some of its sets, and each set is also taken to those neighbours where, by the t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -98,8 +98,28 @@ def profile(shingles: np.ndarray) -> np.ndarray:
     return np.minimum(np.bincount((shingles >> np.uint64(20)).astype(np.int64) % BUCKETS, minlength=BUCKETS), 255).astype(np.uint8)
 
 
-def gathered(ids: DataFrame, sets: DataFrame, texts: DataFrame, words: int = WORDS) -> DataFrame:
-    """The shingles of the ``sets`` (set_id, doc_id) whose ids are in ``ids`` (id), hashed anew from ``texts``: id, shingles.
+def sketch(shingles: np.ndarray) -> bytes:
+    """The size of a set, and for each of 2 to 4 bits a shingle whether an odd number of its shingles fall there.
+
+    Two sets differ in at least as many shingles as their bits do, which is close to their real difference."""
+    bits = max(64, 1 << (2 * len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.int64(len(shingles)).tobytes() + np.packbits(odd.astype(bool), bitorder="little").tobytes()
+
+
+def may_be_similar(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether the sketches ``x`` and ``y`` (as 64-bit words) leave it open that their sets are similar."""
+    total, x, y = int(x[0] + y[0]), x[1:], y[1:]
+    while len(x) != len(y):  # the upper half of the longer one falls on the lower
+        x, y = sorted((x, y), key=len)
+        y = y[:len(y) // 2] ^ y[len(y) // 2:]
+    return int(np.bitwise_count(x ^ y).sum()) * (100 + PERCENT) <= (100 - PERCENT) * total
+
+
+def gathered(ids: DataFrame, sets: DataFrame, texts: DataFrame, words: int = WORDS,
+             form: Callable[[np.ndarray], bytes] = np.ndarray.tobytes) -> DataFrame:
+    """The shingles of the ``sets`` (set_id, doc_id) whose ids are in ``ids`` (id), hashed anew from ``texts``: id, shingles
+    (in the given ``form``).
 
     A bitmap of fixed size tells which documents to hash; a false hit adds a set that no one asked for, no more."""
     wanted = ids.distinct().join(sets.select(F.col("set_id").alias("id"), F.xxhash64("doc_id").alias("doc")), "id")
@@ -114,7 +134,7 @@ def gathered(ids: DataFrame, sets: DataFrame, texts: DataFrame, words: int = WOR
         for batch in batches:
             at = batch.column("doc").to_numpy() % FILTER_BITS
             found = [x for x in shingle_sets(batch.column("text").filter(pa.array(bits[at >> 3] >> (at & 7) & 1 == 1)), words) if len(x)]
-            yield pa.RecordBatch.from_arrays([pa.array([set_id(x) for x in found], pa.int64()), pa.array([x.tobytes() for x in found], pa.binary())],
+            yield pa.RecordBatch.from_arrays([pa.array([set_id(x) for x in found], pa.int64()), pa.array([form(x) for x in found], pa.binary())],
                                              names=["id", "shingles"])
 
     return (texts if blocks else texts.limit(0)).select("text", F.xxhash64("doc_id").alias("doc")).mapInArrow(run, "id long, shingles binary")
@@ -129,18 +149,26 @@ def similar(x: np.ndarray, y: np.ndarray) -> bool:
     return 100 * common >= PERCENT * (len(both) - common)
 
 
-def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int = WORDS) -> DataFrame:
-    """The ``pairs`` (a, b) of set ids whose sets are similar, compared shingle by shingle."""
+def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int = WORDS, form: Callable[[np.ndarray], bytes] = np.ndarray.tobytes,
+             test: Callable[[np.ndarray, np.ndarray], bool] = similar) -> DataFrame:
+    """The ``pairs`` (a, b) of set ids whose sets are similar, compared shingle by shingle, or by another ``test`` of
+    another ``form`` of both sets."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = [similar(*(np.frombuffer(v.as_buffer(), np.uint64) for v in pair)) for pair in zip(batch.column("p"), batch.column("q"))]
+            keep = [test(*(np.frombuffer(v.as_buffer(), np.uint64) for v in pair)) for pair in zip(batch.column("p"), batch.column("q"))]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    found = gathered(pairs.select(F.explode(F.array("a", "b")).alias("id")), sets, texts, words)
+    found = gathered(pairs.select(F.explode(F.array("a", "b")).alias("id")), sets, texts, words, form)
     side = lambda key, value: found.select(F.col("id").alias(key), F.col("shingles").alias(value))
     return pairs.join(side("a", "p"), "a").join(side("b", "q"), "b").select("a", "b", "p", "q").mapInArrow(compare, "a long, b long")
 
 
+def plausible(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int = WORDS) -> DataFrame:
+    """The ``pairs`` (a, b) of set ids that sketches don't rule out as similar. A sketch takes a twentieth of the room of
+    its set, so this comes first where most pairs of long texts are not similar."""
+    return verified(pairs, sets, texts, words, sketch, may_be_similar)
+
+
 def parted(crowded: DataFrame) -> DataFrame:
     """``crowded`` rows with ``cells``: the Voronoi regions, around some sets of their region, that they belong to.
     Rows near a border belong to both sides."""
@@ -171,7 +199,8 @@ def parted(crowded: DataFrame) -> DataFrame:
 
 def close_pairs(rows: DataFrame) -> DataFrame:
     """Pairs (a, b) of sets in one region but different groups that sizes and profiles don't rule out as similar,
-    with ``far``, in how much of both sizes their profiles differ.
+    with ``far``, in how much of both sizes their profiles differ, ``least``, the size of the smaller set, and ``shared``,
+    how often they met: once or more in each region that both are in.
 
     ``rows``: region, set_id, group, n (size) and profile; also ``regions``, if a set is in as many of them as any other:
     all of its regions in one order. Then two sets are compared only in the first region that they share. Pairs are compared inside tasks, about ``CROWD`` sets with
@@ -215,7 +244,8 @@ def close_pairs(rows: DataFrame) -> DataFrame:
         if held:
             yield from pairs_within(held)
 
-    return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long, far float").distinct()
+    return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(
+        run, "a long, b long, far float, least int").groupBy("a", "b", "far", "least").agg(F.count("*").alias("shared"))
 
 
 def pairs_within(rows: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -245,5 +275,7 @@ def pairs_within(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         near = differ * (100 + PERCENT) <= (100 - PERCENT) * (n[a] + n[b])
         if near.any():
             far = (differ[near] / (n[a] + n[b])[near]).astype(np.float32)
+            least = np.minimum(n[a], n[b])[near].astype(np.int32)
             a, b = ids[a[near]], ids[b[near]]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(far)], names=["a", "b", "far"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(far), pa.array(least)],
+                                             names=["a", "b", "far", "least"])

@@ -6,8 +6,9 @@ pivots alone can't part a whole corpus. The join therefore works in two steps:
 1. *Regions.* A few minima of hashed shingles are the pivots of each text. Texts that share a pivot form a region
    and are compared exactly until they are connected. This joins near copies in time about linear in their number.
 2. *Windows.* Two texts within reach of each other must also share one of their first shingles, in one fixed
-   order of all shingles, because only a fifth of them may differ. Each text is taken to the regions of those
-   shingles. Where different groups of step 1 meet there, distances are below 1: crowded regions are parted
+   order of all shingles, because only a fifth of them may differ; with some more first shingles each, they must
+   share several, which keeps long texts with a few phrases in common apart. Each text is taken to the regions of
+   those shingles. Where different groups of step 1 meet there, distances are below 1: crowded regions are parted
    around pivot documents, with the triangle inequality for those near a border (``sets.close_pairs``), again and
    again until they are small. What may still be similar is compared exactly.
 
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.llm.components import connected
-from newsflow.llm.sets import PERCENT, close_pairs, gathered, mix, profile, set_id, shingle_sets, signed, similar, verified
+from newsflow.llm.sets import PERCENT, close_pairs, gathered, mix, plausible, profile, set_id, shingle_sets, signed, similar, verified
 from newsflow.llm.stage import stored
 
 PIVOTS = 3  # per text, in step 1; each is made of two minima, which unrelated texts rarely share
@@ -33,6 +34,7 @@ FREQUENT = 40  # documents with a shingle that make it frequent
 FREQUENT_HERE = 3  # documents of one run that make it worth reporting
 MOST_FREQUENT = 1_000_000  # frequent shingles that the order knows, at most
 RUN = 1_000_000  # shingles counted at a time
+PER_SHARED = 50  # shingles of a set for each first shingle, besides one, that similar sets must share
 
 _salts = np.random.default_rng(6).integers(1, 1 << 63, (PIVOTS, 2), np.uint64)
 
@@ -99,8 +101,13 @@ def first_seen(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, np
         yield out
 
 
+def least_shared(n: int) -> int:
+    """How many first shingles a set of ``n`` has in common with any similar set that is not smaller, at least."""
+    return n // PER_SHARED + 1
+
+
 def windows(texts: DataFrame, common: np.ndarray) -> DataFrame:
-    """Each text's first shingles, as many as may differ and one more: shingle, set_id. Sorted ``common``
+    """Each text's first shingles, as many as may differ and ``least_shared`` more: shingle, set_id. Sorted ``common``
     shingles come last in the order."""
     bits = np.zeros(1 << 20, bool)
     bits[(common >> np.uint64(44)).astype(np.int64)] = True
@@ -114,7 +121,7 @@ def windows(texts: DataFrame, common: np.ndarray) -> DataFrame:
                 if len(late):
                     x = np.concatenate([np.delete(x, late), x[late]])
                 n = len(x)
-                size = n - -(-PERCENT * n // 100) + 1
+                size = n - -(-PERCENT * n // 100) + least_shared(n)
                 shingles.append(x[:size])
                 keys.append(np.full(size, key, np.int64))
             if sets:
@@ -170,11 +177,12 @@ def region_links(sets: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def window_pairs(rows: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of sets in different ``groups`` that share a first shingle and may be similar."""
+    """Pairs (a, b) of sets in different ``groups`` that share enough first shingles and may be similar."""
     rows = rows.join(groups, rows["set_id"] == groups["node"], "left").select(
         F.col("shingle").alias("region"), "set_id", F.coalesce("component", "set_id").alias("group"))
     mixed = rows.groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("region")
-    return close_pairs(stored(rows.join(mixed, "region", "left_semi").join(sets.select("set_id", "n", "profile"), "set_id"), "crowded-windows"))
+    met = close_pairs(stored(rows.join(mixed, "region", "left_semi").join(sets.select("set_id", "n", "profile"), "set_id"), "crowded-windows"))
+    return met.filter(F.col("shared") > F.floor(F.col("least") / PER_SHARED)).select("a", "b")
 
 
 def join_similar(docs: DataFrame) -> DataFrame:
@@ -195,6 +203,7 @@ def join_similar(docs: DataFrame) -> DataFrame:
     groups = connected(region_links(sets, texts))
 
     pairs = stored(window_pairs(stored(shared(windows(texts, common)), "windows"), groups, sets), "window-pairs")
+    pairs = stored(plausible(pairs, sets, texts), "plausible-pairs")
     group_of = lambda c: F.coalesce(F.col(f"{c}.component"), F.col(c + "_id"))
     more = verified(pairs, sets, texts).select(F.col("a").alias("a_id"), F.col("b").alias("b_id")).join(
         groups.alias("a"), F.col("a_id") == F.col("a.node"), "left").join(groups.alias("b"), F.col("b_id") == F.col("b.node"), "left").select(

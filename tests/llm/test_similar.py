@@ -122,3 +122,28 @@ def test_sets_do_not_depend_on_slices(monkeypatch):
     monkeypatch.setattr(sets, "SLICE", 50)
     assert all(np.array_equal(a, b) for a, b in zip(whole, sets.shingle_sets(texts.slice(0)), strict=True))
     assert [len(x) for x in whole] == [len(shingles(t)) for t in texts.to_pylist()]
+
+
+def test_long_texts_somewhat_alike_are_ruled_out_before_the_full_comparison(spark, monkeypatch):
+    """Their shingles would be moved once for each pair."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(1500)]
+    texts = [edited(base, 80, rng) for _ in range(30)] + [edited(base[:1000], 4, rng) for _ in range(2)]
+    compared = []
+    monkeypatch.setattr(similar, "region_links", lambda sets, texts: spark.createDataFrame([], "a long, b long"))
+    monkeypatch.setattr(similar, "verified", lambda pairs, *more: compared.append(pairs.count()) or sets.verified(pairs, *more))
+    found = similar.join_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: min(i, 30) for i in range(32)}
+    assert compared == [1]
+
+
+@pytest.mark.parametrize("size", [1, 7, 60, 900, 5000])
+def test_sketches_rule_out_no_similar_set(size):
+    rng = np.random.default_rng(size)
+    words = lambda x: np.frombuffer(sets.sketch(x), np.uint64)
+    for part in (0.5, 0.8, 0.89, 0.9, 0.95, 1):
+        x = np.unique(rng.integers(1, 1 << 63, size, np.uint64))
+        y = np.unique(np.concatenate([x[:round(size * part)], rng.integers(1, 1 << 63, size - round(size * part), np.uint64)]))
+        assert sets.may_be_similar(words(x), words(y)) or not sets.similar(x, y)
+        if size > 100 and part == 0.8:
+            assert not sets.may_be_similar(words(x), words(y))
