@@ -147,3 +147,15 @@ def test_sketches_rule_out_no_similar_set(size):
         assert sets.may_be_similar(words(x), words(y)) or not sets.similar(x, y)
         if size > 100 and part == 0.8:
             assert not sets.may_be_similar(words(x), words(y))
+
+
+def test_choosing_documents_to_hash_brings_few_rows_to_the_driver(spark, monkeypatch):
+    texts = spark.range(3000).selectExpr("id AS doc_id", "concat('only text ', id) AS text")
+    ids = {sets.set_id(x): i for i, x in enumerate(sets.shingle_sets(pa.array([f"only text {i}" for i in range(3000)])))}
+    known = spark.createDataFrame([(k, i) for k, i in ids.items()], "set_id long, doc_id long")
+    collect, brought = type(texts).collect, []
+    monkeypatch.setattr(type(texts), "collect", lambda df: brought.append(collect(df)) or brought[-1])
+    found = sets.gathered(known.select(known["set_id"].alias("id")), known, texts)
+    assert max(map(len, brought)) <= 512
+    monkeypatch.undo()
+    assert {r["id"] for r in found.collect()} == set(ids)
