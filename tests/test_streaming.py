@@ -82,6 +82,17 @@ def test_landing_split_over_batches_loses_nothing(spark, scratch, kind):
     assert sorted(map(tuple, read_current(spark, targets.quarantine).collect())) == sorted(map(tuple, I.quarantine(verdicts).collect()))
 
 
+@pytest.mark.parametrize("kind", ["count", "tone"])
+def test_small_batch_adds_one_file_to_the_ledger(spark, scratch, kind):
+    name, t = "20240304000000.s00.articles.csv", dt.datetime(2024, 3, 4, 0, 16)
+    batch = spark.createDataFrame([(name, n, t, line(record_id=f"20240304000000-{n}", locations="1#x#UK"))
+                                   for n in range(50)], LINES).coalesce(1)
+    targets = S.IngestTargets(ledger=os.path.join(scratch, "ledger"), table=os.path.join(scratch, "parts"), kind=kind)
+    S.process_batch(spark, batch, spark.createDataFrame(PEERS, "country string, peer int"), targets)
+    ledger = read_current(spark, targets.ledger)
+    assert ledger.count() == 50 and len(ledger.inputFiles()) == 1
+
+
 def test_quantizer_stream_equals_batch_across_restart(spark, scratch):
     t0 = dt.datetime(2024, 3, 4)
     msgs = []
