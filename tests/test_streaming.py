@@ -93,6 +93,22 @@ def test_small_batch_adds_one_file_to_the_ledger(spark, scratch, kind):
     assert ledger.count() == 50 and len(ledger.inputFiles()) == 1
 
 
+@pytest.mark.parametrize("kind", ["count", "tone"])
+def test_lines_of_a_batch_are_kept_once(spark, scratch, kind, monkeypatch):
+    name, t = "20240304000000.s00.articles.csv", dt.datetime(2024, 3, 4, 0, 16)
+    batch = spark.createDataFrame([(name, 1, t, line(record_id="20240304000000-1", locations="1#x#UK"))], LINES)
+    persist, cached = type(batch).persist, []
+
+    def noted(df, *args):
+        cached.append(df.columns)
+        return persist(df, *args)
+
+    monkeypatch.setattr(type(batch), "persist", noted)
+    targets = S.IngestTargets(ledger=os.path.join(scratch, "ledger"), table=os.path.join(scratch, "parts"), kind=kind)
+    S.process_batch(spark, batch, spark.createDataFrame(PEERS, "country string, peer int"), targets)
+    assert len([columns for columns in cached if "line_no" in columns]) == 1
+
+
 def test_quantizer_stream_equals_batch_across_restart(spark, scratch):
     t0 = dt.datetime(2024, 3, 4)
     msgs = []
